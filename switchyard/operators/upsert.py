@@ -17,33 +17,29 @@ _BATCH = "_upsert_batch"
 _ROWS = "_upsert_rows"
 
 
-def upsert_batches(batches: Sequence[DataFrame], key: str) -> DataFrame:
-    """Fold ``batches`` in order into an empty table keyed by ``key``.
+def latest_by_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Keep, per non-NULL ``key``, the row with the greatest ``order`` value.
+
+    ``order`` names the batch each row came from (any orderable column, such
+    as an int or a struct); it is not part of the output.  This is the result
+    of merging the batches one after another into an empty table:
 
-    * Per non-NULL key, the result holds the row of the last batch holding it:
-      matched rows are replaced in every column, unmatched rows inserted,
-      nothing deleted.
-    * Within one batch, exact repeated rows count once; differing rows sharing
-      a non-NULL key are ambiguous and make the job fail (``raise_error``)
-      rather than pick one silently.
-    * NULL keys never match, so every distinct NULL-key row of every batch is
-      kept.
+    * per non-NULL key, the row of the last batch holding it - matched rows
+      replaced in every column, unmatched rows inserted, nothing deleted;
+    * within one batch, exact repeated rows count once; differing rows
+      sharing a non-NULL key are ambiguous and make the job fail
+      (``raise_error``) rather than pick one silently;
+    * NULL keys never match, so every distinct NULL-key row of every batch
+      is kept.
 
     Keys are grouped with a map-side-combined ``collect_set`` of distinct
-    ``(batch, row)`` structs, bounded by the number of batches per key, so a
-    key repeated in a third of the input costs nothing extra.  All batches
-    must share the first batch's column names; they are aligned by name.
+    ``(order, row)`` structs, bounded by the number of batches per key, so a
+    key repeated in a third of the input costs nothing extra.
     """
-    if not batches:
-        raise ValueError("upsert_batches needs at least one batch")
-    columns = batches[0].columns
+    columns = [c for c in rows.columns if c != order]
     if key not in columns:
         raise ValueError(f"key column {key!r} is not in {columns}")
-    tagged = None
-    for number, batch in enumerate(batches):
-        part = batch.select(*[F.col(f"`{c}`") for c in columns]).withColumn(_BATCH, F.lit(number))
-        tagged = part if tagged is None else tagged.unionByName(part)
-
+    tagged = rows.withColumnRenamed(order, _BATCH)
     unkeyed = tagged.filter(F.col(key).isNull()).distinct().select(*columns)
 
     others = [c for c in columns if c != key]
@@ -64,6 +60,20 @@ def upsert_batches(batches: Sequence[DataFrame], key: str) -> DataFrame:
     return keyed.unionByName(unkeyed)
 
 
+def upsert_batches(batches: Sequence[DataFrame], key: str) -> DataFrame:
+    """Fold ``batches`` in list order into an empty table keyed by ``key``
+    (see ``latest_by_key``).  Batches are aligned by name to the first
+    batch's columns."""
+    if not batches:
+        raise ValueError("upsert_batches needs at least one batch")
+    columns = batches[0].columns
+    tagged = None
+    for number, batch in enumerate(batches):
+        part = batch.select(*[F.col(f"`{c}`") for c in columns]).withColumn(_BATCH, F.lit(number))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return latest_by_key(tagged, key, _BATCH)
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``: ``target`` rows whose key is
     NULL or absent from ``source`` are kept, every ``source`` row is inserted.

@@ -66,8 +66,9 @@ def fraud_calls_hourly_by_location(calls: DataFrame) -> DataFrame:
     a readable start time are left out."""
     return (calls.withColumn("event_time", parse_utc_timestamp("start_time"))
             .filter(F.col("event_time").isNotNull())
-            .groupBy("location", F.window("event_time", "1 hour").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("calls")))
+            .groupBy("location", F.window("event_time", "1 hour").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("calls"))
+            .select("location", F.col("hour.start").alias("window_start"), "calls"))
 
 
 def call_duration_quantiles_by_reason(calls: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import cleaning as C
-from switchyard.plans import accounts, adhoc, fraud, profiles, reports, silver
-from switchyard.plans.tables import qualified, read_raw
-from switchyard.sources.sinks import table_publish
+from switchyard.plans import accounts, adhoc, bronze, churn, fraud, incremental, profiles, refresh, reports, silver
+from switchyard.plans.tables import BATCH_DATASETS, STREAM_TABLE, parquet_landing, qualified, read_raw
+from switchyard.session import new_run_dir
+from switchyard.sources.sinks import ctas_if_absent, table_publish
+from switchyard.streaming import calls as streams
 
 
 def _raw(spark, data_dir, *names):
@@ -146,7 +148,6 @@ def multi_device_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the silver views and save ``ad_hoc.customers_with_multiple_devices``
     once; returns the statement's result."""
     _bound(spark, data_dir)
-    from switchyard.sources.sinks import ctas_if_absent
     ctas_if_absent(adhoc.multi_device_customers(spark), adhoc.ADHOC_TABLES["multi_device_customers"])
     return adhoc.multi_device_customers(spark)
 
@@ -155,7 +156,6 @@ def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the silver views and save ``ad_hoc.customer_billing_summary`` once;
     returns the statement's result."""
     _bound(spark, data_dir)
-    from switchyard.sources.sinks import ctas_if_absent
     ctas_if_absent(adhoc.billing_summary(spark), adhoc.ADHOC_TABLES["billing_summary"])
     return adhoc.billing_summary(spark)
 
@@ -286,3 +286,136 @@ def validate_phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strings_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.strings_to_number(_raw(spark, data_dir, "billing")["billing"], ["bill_amount"], fill=0.0)
+
+
+# ---- incremental billing ------------------------------------------------
+
+def _billing_and_increments(spark, data_dir):
+    raw = _raw(spark, data_dir, "billing", "billing_increments")
+    return raw["billing"], raw["billing_increments"]
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge increment batch 1 into the typed base billing; the result is
+    written to a new folder and returned from there."""
+    base, increments = _billing_and_increments(spark, data_dir)
+    batch = increments.filter(F.col("batch") == 1).drop("batch")
+    return incremental.write_snapshot(incremental.upsert_increment(base, batch),
+                                      new_run_dir(spark, "upsert") + "/billing")
+
+
+def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the base billing, then increment batches 1, 2, 3 in one pass."""
+    base, increments = _billing_and_increments(spark, data_dir)
+    return incremental.write_snapshot(incremental.upsert_batches(base, increments),
+                                      new_run_dir(spark, "upsert_batches") + "/billing")
+
+
+def billing_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the increments and then the base into ``merge_db.billing_merge``,
+    count it and export it as CSV; returns the merged table."""
+    base, increments = _billing_and_increments(spark, data_dir)
+    run = new_run_dir(spark, "billing_consolidate")
+    merged, _count = incremental.consolidate_billing(spark, base, increments, f"{run}/billing_merge",
+                                                     f"{run}/billing_export")
+    return merged
+
+
+# ---- landing, bronze and batch cleaning ---------------------------------
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five raw datasets as bronze tables; ``(table_name, row_count)``."""
+    return bronze.bronze_load(spark, parquet_landing(data_dir, BATCH_DATASETS))
+
+
+def batch_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the five datasets Parquet to Parquet; per-name write status."""
+    raw = _raw(spark, data_dir, *BATCH_DATASETS)
+    return refresh.batch_clean_job(raw, new_run_dir(spark, "batch_clean_job"))
+
+
+# ---- streams --------------------------------------------------------------
+
+CALL_FILES = "calls*.parquet"
+
+
+def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the call files of ``data_dir`` into the raw call table."""
+    run = new_run_dir(spark, "call_stream_ingest")
+    streams.ingest_calls(spark, data_dir, f"{run}/{STREAM_TABLE}", f"{run}/_checkpoint", glob=CALL_FILES)
+    return spark.read.parquet(f"{run}/{STREAM_TABLE}")
+
+
+def fraud_customer_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match arriving calls to the silver customers, appending the pairs."""
+    run = new_run_dir(spark, "fraud_customer_match_stream")
+    customers = _silver(spark, data_dir, "customers")["customers"]
+    feed = streams.call_stream(spark, data_dir, CALL_FILES)
+    streams.append_stream(streams.match_stream(feed, customers), f"{run}/pairs", f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/pairs")
+
+
+def _maintained(spark, data_dir, job, report):
+    run = new_run_dir(spark, job)
+    feed = streams.call_stream(spark, data_dir, CALL_FILES)
+    streams.maintain_report(feed, report, f"{run}/result", f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/result")
+
+
+def fraud_calls_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintained(spark, data_dir, "fraud_calls_by_location_stream", fraud.fraud_calls_by_location)
+
+
+def call_duration_by_reason_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintained(spark, data_dir, "call_duration_by_reason_stream", fraud.call_duration_by_reason)
+
+
+def fraud_calls_hourly_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _maintained(spark, data_dir, "fraud_calls_hourly_by_location",
+                       fraud.fraud_calls_hourly_by_location)
+
+
+def fraud_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the call feed and keep the three fraud tables current;
+    ``(layer, table_name, row_count)``."""
+    customers = _silver(spark, data_dir, "customers")["customers"]
+    return refresh.refresh_fraud_stream(spark, data_dir, new_run_dir(spark, "fraud_stream_refresh"),
+                                        customers, glob=CALL_FILES)
+
+
+# ---- churn model ----------------------------------------------------------
+
+def _churn_features(spark, data_dir):
+    s = _silver(spark, data_dir, "customers", "ratings", "billing", "devices")
+    return reports.churn_features(s["customers"], s["ratings"], s["billing"], s["devices"])
+
+
+def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the churn model; returns its fit summary."""
+    features = _churn_features(spark, data_dir)
+    model = churn.train_churn_model(features, new_run_dir(spark, "churn_model") + "/model")
+    return churn.model_summary(model, features)
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the churn model, reload it and score every customer."""
+    from pyspark.ml import PipelineModel
+
+    features = _churn_features(spark, data_dir)
+    path = new_run_dir(spark, "churn_model") + "/model"
+    churn.train_churn_model(features, path)
+    return churn.score_customers(PipelineModel.load(path), features)
+
+
+# ---- whole refreshes ----------------------------------------------------
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven gold tables from the silver frames."""
+    s = _silver(spark, data_dir, *BATCH_DATASETS)
+    return refresh.refresh_gold(spark, s)
+
+
+def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh bronze, silver, gold and the fraud tables from the landing folder."""
+    landing = parquet_landing(data_dir)
+    return refresh.refresh_medallion(spark, landing, new_run_dir(spark, "medallion_refresh"))
