@@ -14,10 +14,17 @@ import shutil
 import zipfile
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The extraction code runs in Python workers; ship it by value so executors
+# need only pyspark, pandas and pyarrow installed, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARCHIVE_MEMBERS_SCHEMA = "archive string, member string, path string, size bigint"
 
 
