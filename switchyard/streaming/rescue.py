@@ -22,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from switchyard.functions.names import normalize_name
 
 RESCUE_COLUMN = "_rescued_data"
+# The fixed schema of Spark's binaryFile source; only ``path`` is read.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _as_text(col, dtype: T.DataType, session_tz: str):
@@ -105,7 +107,8 @@ def ingest_with_rescue(spark: SparkSession, landing: str, target_path: str, chec
     at ``schema_path``; later files never change it.  Read the result with
     ``read_rescued``.
     """
-    paths = (spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+    paths = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+             .option("pathGlobFilter", glob)
              .option("maxFilesPerTrigger", max_files_per_trigger).load(landing).select("path"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
