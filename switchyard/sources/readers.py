@@ -7,6 +7,7 @@ over CSV/JSON and turns ids and phones such as ``'0201...'`` into numbers.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,10 @@ def increment_scan(spark: SparkSession, folder: str, schema: StructType | str,
     column.
     """
     df = csv_scan(spark, folder, schema, pathGlobFilter=glob, **options)
-    files = sorted(df.inputFiles())
+    files = sorted(urlparse(f).path for f in df.inputFiles())
     order = F.array(*[F.lit(f) for f in files])
-    return (df.select("*", F.col("_metadata.file_path").alias("_file"))
+    # compare paths without scheme and authority ('file:/x' vs 'file:///x')
+    path_only = F.regexp_replace(F.col("_metadata.file_path"), "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return (df.select("*", path_only.alias("_file"))
             .withColumn(batch_column, F.array_position(order, F.col("_file")).cast("int"))
             .drop("_file"))
