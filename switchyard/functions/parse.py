@@ -16,7 +16,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Plain decimal numbers with an optional sign: no exponent, no thousands separators.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Call times written yyyy-MM-dd HH:mm:ss (UTC).
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,16 +45,18 @@ def parse_number(c: str | Column, fill: float | None = None, trim: bool = True)
 def parse_utc_timestamp(c: str | Column) -> Column:
     """Text exactly ``yyyy-MM-dd HH:mm:ss``, read as UTC, becomes a TIMESTAMP.
 
-    The fields are taken apart and rebuilt with an explicit ``'UTC'`` zone, so
-    the result does not depend on the session time zone.  Impossible dates
-    and any other shape give NULL.
+    Once the shape is checked, the fields sit at fixed positions; they are
+    cut out and rebuilt with an explicit ``'UTC'`` zone, so the result does
+    not depend on the session time zone.  Impossible dates and any other
+    shape give NULL.
     """
     text = _col(c)
-    parts = [F.regexp_extract(text, TIMESTAMP_PATTERN, i) for i in range(1, 7)]
-    ints = [p.try_cast("int") for p in parts[:5]]
+    # (position, length) of year, month, day, hour, minute, second
+    fields = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    parts = [F.substring(text, pos, length).try_cast("int") for pos, length in fields]
     return F.when(
         text.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp(*ints, parts[5].try_cast("decimal(8,6)"), F.lit("UTC")),
+        F.try_make_timestamp(*parts[:5], parts[5].cast("decimal(8,6)"), F.lit("UTC")),
     )
 
 

@@ -5,18 +5,23 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 few aggregations and joins by vertex, and the number of rounds grows with the
 logarithm of the graph size, not its diameter, so long call chains converge
 fast.  Vertex ids may be any orderable type; the component id is the
-smallest vertex of the component.  Each round's edge set is checkpointed to
-the cluster's checkpoint folder, so lineage stays short and a lost executor
-only repeats the current round.
+smallest vertex of the component.  Each round's edge set is written as
+Parquet under the cluster's checkpoint folder and read back, so lineage
+stays short, a lost executor only repeats the current round, and each round
+is computed once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import logging
+import time
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from switchyard.session import checkpoint_root
+from switchyard.session import new_run_dir
+
+log = logging.getLogger(__name__)
 
 
 def _directed(edges: DataFrame) -> DataFrame:
@@ -36,7 +41,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     repetition of edges do not matter.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
+    work = new_run_dir(spark, "connected_components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     if vertices is None:
@@ -47,24 +56,26 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     # Normalised undirected edges: a > b, no loops, no repeats.
     current = (ends.filter(F.col("a") != F.col("b"))
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-               .distinct()
-               .checkpoint())
+               .distinct())
+    current = materialise(current, "round_0")
+    # A round never empties a non-empty edge set, so one check suffices.
+    rounds = range(1, max_rounds + 1) if not current.isEmpty() else range(0)
 
-    for _ in range(max_rounds):
+    for round_number in rounds:
+        started = time.perf_counter()
         directed = _directed(current)
         stats = (directed.groupBy("u")
                  .agg(F.min("v").alias("mn"),
                       F.count_if(F.col("v") < F.col("u")).alias("n_smaller"),
-                      F.count_if(F.col("v") > F.col("u")).alias("n_larger"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        # Converged when the edges form stars around each component's minimum:
-        # every vertex is a centre (only larger neighbours) or a leaf (exactly
-        # one smaller neighbour and no larger one).
-        unfinished = stats.filter((F.col("n_smaller") > 1) |
-                                  ((F.col("n_smaller") >= 1) & (F.col("n_larger") >= 1)))
-        if unfinished.isEmpty():
-            stats.unpersist()
-            break
+                      F.count_if(F.col("v") > F.col("u")).alias("n_larger")))
+        # The edges have converged when they form stars around each
+        # component's minimum: every vertex is a centre (only larger
+        # neighbours) or a leaf (exactly one smaller neighbour, no larger
+        # one).  Stars are a fixed point of both steps, so the check is
+        # counted by the round's own job instead of a separate pass.
+        unfinished = (F.col("n_smaller") > 1) | ((F.col("n_smaller") >= 1) & (F.col("n_larger") >= 1))
+        observation = Observation(f"components_round_{round_number}")
+        stats = stats.observe(observation, F.count_if(unfinished).alias("unfinished"))
         # Large star: every larger neighbour v of u links to u's smallest
         # closed neighbour.
         large = (directed.filter(F.col("v") > F.col("u"))
@@ -79,10 +90,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                  .filter(F.col("a") != F.col("m"))
                  .select("a", F.col("m").alias("b"))
                  .distinct())
-        current = small.checkpoint()
-        stats.unpersist()
+        current = materialise(small, f"round_{round_number}")
+        log.info("connected components: round %d took %.1f s", round_number,
+                 time.perf_counter() - started)
+        if observation.get["unfinished"] == 0:
+            break
     else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
     return (vertices.join(current.select(F.col("a").alias(vertex), F.col("b").alias("component")),
                           vertex, "left")

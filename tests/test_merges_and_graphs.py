@@ -145,3 +145,9 @@ def test_component_size_helper(spark):
     df = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "vertex string, component string")
     got = {r.vertex: r.size for r in with_component_size(df).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_components_without_edges(spark):
+    edges = spark.createDataFrame([("a", None), ("b", "b")], "src string, dst string")
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert got == {"a": "a", "b": "b"}
