@@ -46,11 +46,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     def materialise(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
-    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     if vertices is None:
-        vertices = (ends.select(F.col("a").alias(vertex))
-                    .unionByName(ends.select(F.col("b").alias(vertex))))
+        vertices = (pairs.select(F.col("a").alias(vertex))
+                    .unionByName(pairs.select(F.col("b").alias(vertex))))
+    ends = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
     vertices = vertices.select(vertex).filter(F.col(vertex).isNotNull()).distinct()
 
     # Normalised undirected edges: a > b, no loops, no repeats.
