@@ -81,7 +81,9 @@ def duplicate_rows(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Every row whose value in a key column occurs in more than one row, tagged
     with ``dup_key``; a row can appear once per key.  NULL never repeats.
 
-    Sorted by ``dup_key`` and then by the key's value.
+    Sorted by ``dup_key`` and then by the key's value.  The remaining columns
+    break ties, so the range partitioning of the sort can split a value held
+    by a large share of rows across tasks.
     """
     parts = []
     for key in keys:
@@ -90,7 +92,8 @@ def duplicate_rows(df: DataFrame, keys: Iterable[str]) -> DataFrame:
         parts.append(df.join(repeated, key, "left_semi")
                      .select(F.lit(key).alias("dup_key"), _q(key).cast("string").alias("_key_value"),
                              *[_q(c) for c in df.columns]))
-    return _union(parts).orderBy("dup_key", "_key_value").drop("_key_value")
+    ties = [_q(c).asc_nulls_first() for c in df.columns]
+    return _union(parts).orderBy("dup_key", "_key_value", *ties).drop("_key_value")
 
 
 def length_histogram(df: DataFrame, column: str, length_name: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import parse_date
 from switchyard.operators.upsert import latest_by_key, upsert
-from switchyard.sources.sinks import csv_sink, ensure_database
+from switchyard.sources.sinks import csv_sink, typed_table_create
 
 KEY = "billing_id"
 TYPED_BILLING_DDL = ("billing_id string, customer_id string, billing_date date, due_date date, "
@@ -73,8 +73,7 @@ def consolidate_billing(spark: SparkSession, base: DataFrame, increments: DataFr
     exported as CSV with a header to ``export_path`` (a new path, never one
     being read).  Returns the table and the merged row count.
     """
-    ensure_database(spark, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({TYPED_BILLING_DDL}) USING parquet")
+    typed_table_create(spark, table, TYPED_BILLING_DDL)
     rows = ordered_batches(base, increments, base_last)
     if include_current:
         current = spark.table(table).withColumn("_order", F.struct(F.lit(-2), F.lit(0)))

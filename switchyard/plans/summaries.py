@@ -75,15 +75,9 @@ def plans_by_tier(plans: DataFrame) -> DataFrame:
 
 def customer_groups(customers: DataFrame, keys: list[str]) -> DataFrame:
     """Customer rows grouped by ``keys`` (which include ``customer_id``), with
-    the number of rows and of suspended rows in each group.
-
-    The rows are hash-partitioned by ``customer_id`` alone: that satisfies the
-    grouping and leaves the groups partitioned like the per-customer
-    summaries, so the joins that follow need no further exchange of this
-    side.  (A customer id has only a handful of rows, so there is nothing for
-    a map-side combine to save.)
-    """
-    return customers.repartition("customer_id").groupBy(*keys).agg(
+    the number of rows and of suspended rows in each group.  Map-side
+    combined, so an id repeated in a large share of rows stays cheap."""
+    return customers.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("c_rows"),
         F.count_if(F.col("system_status") == "Suspended").alias("c_suspended"),
     )
