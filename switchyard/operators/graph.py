@@ -39,6 +39,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``vertices`` (a one-column frame named ``vertex``) lists vertices that may
     have no edge; when omitted, the edge ends are the vertices.  Direction and
     repetition of edges do not matter.
+
+    Vertices are first numbered in ascending order (a range-partitioned sort
+    and ``monotonically_increasing_id``, which grows with the sort order), so
+    the rounds aggregate 64-bit ids instead of text; the smallest id of a
+    component is its smallest vertex.
     """
     spark = edges.sparkSession
     work = new_run_dir(spark, "connected_components")
@@ -46,16 +51,21 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     def materialise(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
+
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     if vertices is None:
         vertices = (pairs.select(F.col("a").alias(vertex))
                     .unionByName(pairs.select(F.col("b").alias(vertex))))
-    ends = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    vertices = vertices.select(vertex).filter(F.col(vertex).isNotNull()).distinct()
-
-    # Normalised undirected edges: a > b, no loops, no repeats.
-    current = (ends.filter(F.col("a") != F.col("b"))
-               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    ends = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+    names = (vertices.select(vertex).unionByName(ends.select(F.col("a").alias(vertex)))
+             .filter(F.col(vertex).isNotNull()).distinct()
+             .orderBy(vertex).withColumn("_id", F.monotonically_increasing_id()))
+    names = materialise(names, "vertex_ids")
+    a_ids = names.select(F.col(vertex).alias("a"), F.col("_id").alias("a_id"))
+    b_ids = names.select(F.col(vertex).alias("b"), F.col("_id").alias("b_id"))
+    # Normalised undirected edges over ids: a > b, no loops, no repeats.
+    current = (ends.join(a_ids, "a").join(b_ids, "b")
+               .select(F.greatest("a_id", "b_id").alias("a"), F.least("a_id", "b_id").alias("b"))
                .distinct())
     current = materialise(current, "round_0")
     # A round never empties a non-empty edge set, so one check suffices.
@@ -77,11 +87,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         observation = Observation(f"components_round_{round_number}")
         stats = stats.observe(observation, F.count_if(unfinished).alias("unfinished"))
         # Large star: every larger neighbour v of u links to u's smallest
-        # closed neighbour.
+        # closed neighbour.  (Repeated pairs are harmless: the small star
+        # takes minima and ends with a distinct.)
         large = (directed.filter(F.col("v") > F.col("u"))
                  .join(stats.select("u", F.least("u", "mn").alias("m")), "u")
-                 .select(F.col("v").alias("a"), F.col("m").alias("b"))
-                 .distinct())
+                 .select(F.col("v").alias("a"), F.col("m").alias("b")))
         # Small star: a vertex and its smaller neighbours all link to the
         # smallest of them.
         centre = large.groupBy("a").agg(F.min("b").alias("m"))
@@ -99,9 +109,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         if rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
-    return (vertices.join(current.select(F.col("a").alias(vertex), F.col("b").alias("component")),
-                          vertex, "left")
-            .select(vertex, F.coalesce("component", vertex).alias("component")))
+    labelled = (names.join(current.select(F.col("a").alias("_id"), F.col("b").alias("_root")), "_id", "left")
+                .select(vertex, F.coalesce("_root", "_id").alias("_root")))
+    roots = names.select(F.col("_id").alias("_root"), F.col(vertex).alias("component"))
+    return labelled.join(roots, "_root").select(vertex, "component")
 
 
 def with_component_size(components: DataFrame, component: str = "component",
