@@ -84,6 +84,7 @@ def constraint_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- gold reports -------------------------------------------------------
 
 def monthly_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly billing totals (``telecom.monthly_billing_totals``), sorted by month."""
     s = _silver(spark, data_dir, "billing")
     out = _gold(reports.monthly_billing_totals(s["billing"]), "monthly_billing_totals",
                 "Aggregated billing per month")
@@ -91,18 +92,21 @@ def monthly_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish lifetime value per customer record over its bills."""
     s = _silver(spark, data_dir, "customers", "billing")
     return _gold(reports.customer_lifetime_value(s["customers"], s["billing"]),
                  "customer_lifetime_value", "Customer lifetime value")
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the churn model inputs (``telecom.churn_prediction``)."""
     s = _silver(spark, data_dir, "customers", "ratings", "billing", "devices")
     return _gold(reports.churn_features(s["customers"], s["ratings"], s["billing"], s["devices"]),
                  "churn_features", "Churn model inputs")
 
 
 def customer_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the satisfaction inputs per customer record."""
     s = _silver(spark, data_dir, "customers", "ratings", "billing", "plans", "devices")
     return _gold(reports.customer_satisfaction(s["customers"], s["ratings"], s["billing"],
                                                s["plans"], s["devices"]),
@@ -110,29 +114,34 @@ def customer_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish distinct customers, devices, bills and payment dates per device brand."""
     s = _silver(spark, data_dir, "devices", "billing")
     return _gold(reports.brand_preference(s["devices"], s["billing"]), "brand_preference",
                  "Customer brand preference")
 
 
 def approx_brand_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand preference with HyperLogLog estimates, for very large histories."""
     s = _silver(spark, data_dir, "devices", "billing")
     return reports.approx_brand_preference(s["devices"], s["billing"])
 
 
 def customer_device_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the amount billed per customer record, device OS and brand."""
     s = _silver(spark, data_dir, "customers", "billing", "devices")
     return _gold(reports.customer_device_spend(s["customers"], s["billing"], s["devices"]),
                  "customer_device_spend", "Amount billed per customer, OS and brand")
 
 
 def tier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the average rating and total billed per tier."""
     s = _silver(spark, data_dir, "customers", "ratings", "billing")
     return _gold(reports.tier_ratings(s["customers"], s["ratings"], s["billing"]), "tier_ratings",
                  "Tier by ratings with total amount")
 
 
 def bill_amount_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate bill-amount percentiles per billing month."""
     return reports.bill_amount_quantiles_by_month(_silver(spark, data_dir, "billing")["billing"])
 
 
@@ -161,15 +170,18 @@ def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_os_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device counts per brand on five named operating systems."""
     _bound(spark, data_dir)
     return adhoc.brand_os_pivot(spark)
 
 
 def billing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running average and previous amount of each customer's bills."""
     return adhoc.billing_trend(_silver(spark, data_dir, "billing")["billing"])
 
 
 def frequent_billers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with more bills than the average billed customer."""
     _bound(spark, data_dir)
     return adhoc.frequent_billers(spark)
 
@@ -198,42 +210,51 @@ def fraud_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_duration_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mean call duration per detection reason."""
     return _publish(fraud.call_duration_by_reason(_calls(spark, data_dir)),
                     fraud.FRAUD_TABLES["call_duration_by_reason"], "Duration of call by suspected reason")
 
 
 def fraud_calls_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fraud call count per network location."""
     return _publish(fraud.fraud_calls_by_location(_calls(spark, data_dir)),
                     fraud.FRAUD_TABLES["fraud_calls_by_location"], "Fraud calls by location")
 
 
 def customer_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls placed and received and distinct reasons per subscriber id."""
     s = _silver(spark, data_dir, "customers")
     return fraud.customer_fraud_exposure(_calls(spark, data_dir), s["customers"])
 
 
 def fraud_reason_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched fraud calls per value segment and detection reason."""
     s = _silver(spark, data_dir, "customers")
     return fraud.fraud_reason_by_segment(_calls(spark, data_dir), s["customers"])
 
 
 def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 busiest calling numbers with their reach and reasons."""
     return fraud.top_callers(_calls(spark, data_dir))
 
 
 def approx_distinct_callers_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct calling numbers per location."""
     return fraud.approx_distinct_callers_by_location(_calls(spark, data_dir))
 
 
 def call_duration_quantiles_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate call-duration percentiles per detection reason."""
     return fraud.call_duration_quantiles_by_reason(_calls(spark, data_dir))
 
 
 def call_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call rings: numbers connected through calls, with ring sizes."""
     return fraud.call_graph_components(_calls(spark, data_dir))
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked through shared emails or phones."""
     return accounts.linked_customer_accounts(_silver(spark, data_dir, "customers")["customers"])
 
 
@@ -244,47 +265,58 @@ def _review_raw(spark, data_dir):
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for every column of the five raw datasets."""
     return profiles.profile_nulls(_review_raw(spark, data_dir))
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated-value counts of the checked key columns."""
     return profiles.profile_duplicates(_raw(spark, data_dir, "billing", "customers"))
 
 
 def profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of the reviewed categorical and text columns."""
     return profiles.profile_distinct(_raw(spark, data_dir, "customers", "ratings", "devices"))
 
 
 def profile_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded-value counts of the reviewed text columns."""
     return profiles.profile_whitespace(_raw(spark, data_dir, "customers", "ratings"))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows whose id or email repeats."""
     return profiles.duplicate_customers(_raw(spark, data_dir, "customers"))
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer phone values by length."""
     return profiles.phone_length_histogram(_raw(spark, data_dir, "customers"))
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema and row count of the five raw datasets."""
     return profiles.table_overview(_review_raw(spark, data_dir))
 
 
 def data_quality_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole data-quality review as one long table."""
     return profiles.data_quality_review(_review_raw(spark, data_dir))
 
 
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer text with surrounding spaces removed."""
     return profiles.trim_customer_text(_raw(spark, data_dir, "customers"))
 
 
 def validate_phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer phones masked unless they hold exactly ten digits."""
     customers = _raw(spark, data_dir, "customers")["customers"]
     return C.validate_phone_digits(customers, "customer_phone").select("customer_id", "customer_phone")
 
 
 def strings_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw billing with amounts as numbers, unreadable ones 0.0."""
     return C.strings_to_number(_raw(spark, data_dir, "billing")["billing"], ["bill_amount"], fill=0.0)
 
 
@@ -363,14 +395,17 @@ def _maintained(spark, data_dir, job, report):
 
 
 def fraud_calls_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud calls per location, kept current from the call stream."""
     return _maintained(spark, data_dir, "fraud_calls_by_location_stream", fraud.fraud_calls_by_location)
 
 
 def call_duration_by_reason_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean call duration per reason, kept current from the call stream."""
     return _maintained(spark, data_dir, "call_duration_by_reason_stream", fraud.call_duration_by_reason)
 
 
 def fraud_calls_hourly_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud calls per location and UTC hour, kept current from the stream."""
     return _maintained(spark, data_dir, "fraud_calls_hourly_by_location",
                        fraud.fraud_calls_hourly_by_location)
 
