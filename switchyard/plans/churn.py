@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NUMERIC_FEATURES = ["avg_rating", "total_transactions", "total_devices_used", "days_active"]
@@ -53,11 +53,23 @@ def score_customers(model: PipelineModel, features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def model_summary(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Area under ROC and row counts of the fitted model on ``features``."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+def model_summary(model: PipelineModel, features: DataFrame, bins: int = 10000) -> DataFrame:
+    """Fit summary on ``features``: area under the ROC curve, rows, churned rows.
 
-    scored = model.transform(training_frame(features))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
-    return (scored.agg(F.count(F.lit(1)).alias("rows"), F.sum("label").cast("bigint").alias("churned"))
-            .select(F.lit(float(auc)).alias("area_under_roc"), "rows", "churned"))
+    The AUC is computed from a histogram of predicted probabilities
+    (``bins`` buckets, pairs within one bucket counted as ties), so only the
+    bounded histogram - never the scored rows - is ordered in one place.
+    """
+    scored = model.transform(training_frame(features)).select(
+        "label", vector_to_array("probability")[1].alias("churn_probability"))
+    histogram = (scored.groupBy(F.least(F.floor(F.col("churn_probability") * bins), F.lit(bins - 1))
+                                .alias("bucket"))
+                 .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")))
+    below = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = histogram.select(
+        "pos", "neg", F.coalesce(F.sum("neg").over(below), F.lit(0.0)).alias("neg_below"))
+    return pairs.agg(
+        F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))),
+                     F.sum("pos") * F.sum("neg")).alias("area_under_roc"),
+        (F.sum("pos") + F.sum("neg")).cast("bigint").alias("rows"),
+        F.sum("pos").cast("bigint").alias("churned"))
