@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from switchyard.operators import cleaning as C
 from switchyard.plans import fraud, incremental, reports, silver
 from switchyard.plans.bronze import bronze_load
+from switchyard.plans.summaries import Summaries
+from switchyard.session import new_run_dir
 from switchyard.plans.tables import BRONZE_TABLES, DATABASE, SILVER_TABLES, STREAM_TABLE, qualified
 from switchyard.sources.readers import Source
 from switchyard.sources.sinks import parquet_multi_sink, table_publish
@@ -26,17 +28,20 @@ GOLD_COMMENTS = {
 }
 
 
-def gold_frames(s: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven gold reports over silver frames, by report name."""
+def gold_frames(s: Mapping[str, DataFrame], summaries: Summaries | None = None) -> dict[str, DataFrame]:
+    """The seven gold reports over silver frames, by report name; the
+    customer reports share ``summaries`` when given."""
     return {
         "monthly_billing_totals": reports.monthly_billing_totals(s["billing"]),
-        "customer_lifetime_value": reports.customer_lifetime_value(s["customers"], s["billing"]),
-        "churn_features": reports.churn_features(s["customers"], s["ratings"], s["billing"], s["devices"]),
+        "customer_lifetime_value": reports.customer_lifetime_value(s["customers"], s["billing"], summaries),
+        "churn_features": reports.churn_features(s["customers"], s["ratings"], s["billing"], s["devices"],
+                                                 summaries),
         "customer_satisfaction": reports.customer_satisfaction(s["customers"], s["ratings"], s["billing"],
-                                                               s["plans"], s["devices"]),
+                                                               s["plans"], s["devices"], summaries),
         "brand_preference": reports.brand_preference(s["devices"], s["billing"]),
-        "customer_device_spend": reports.customer_device_spend(s["customers"], s["billing"], s["devices"]),
-        "tier_ratings": reports.tier_ratings(s["customers"], s["ratings"], s["billing"]),
+        "customer_device_spend": reports.customer_device_spend(s["customers"], s["billing"], s["devices"],
+                                                               summaries),
+        "tier_ratings": reports.tier_ratings(s["customers"], s["ratings"], s["billing"], summaries),
     }
 
 
@@ -52,9 +57,21 @@ def _counts(spark: SparkSession, layer: str, tables: Mapping[str, str]) -> DataF
 
 def refresh_gold(spark: SparkSession, s: Mapping[str, DataFrame], database: str = DATABASE) -> DataFrame:
     """Recompute and publish the seven gold tables (``quality = gold``);
-    returns ``(layer, table_name, row_count)``."""
+    returns ``(layer, table_name, row_count)``.
+
+    The per-customer summaries are computed once, written to a run folder
+    under the checkpoint folder and shared by the five customer reports, so
+    each child table is read and shuffled once for the whole refresh.
+    """
+    work = new_run_dir(spark, "gold_summaries")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    summaries = Summaries.of(s["ratings"], s["billing"], s["devices"], s["plans"], materialise)
     published = {}
-    for name, df in gold_frames(s).items():
+    for name, df in gold_frames(s, summaries).items():
         published[name] = table_publish(df, qualified(reports.GOLD_TABLES[name], database),
                                         GOLD_COMMENTS[name], "gold")
     return _counts(spark, "gold", published)

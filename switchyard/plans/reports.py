@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.plans.summaries import (
+    Summaries,
     at_least_one,
     bills_by_customer,
     customer_groups,
@@ -45,7 +46,8 @@ def monthly_billing_totals(billing: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("billing_year"), F.asc_nulls_first("billing_month")))
 
 
-def customer_lifetime_value(customers: DataFrame, billing: DataFrame) -> DataFrame:
+def customer_lifetime_value(customers: DataFrame, billing: DataFrame,
+                            summaries: Summaries | None = None) -> DataFrame:
     """Per (customer_id, full_name, value_segment) over customers inner-joined
     to their bills: total billed, number of (customer row, bill) pairs, days
     from first bill to last payment, average per pair and revenue per day.
@@ -54,7 +56,7 @@ def customer_lifetime_value(customers: DataFrame, billing: DataFrame) -> DataFra
     customer row repeats its bills, as in the join.
     """
     groups = customer_groups(customers, ["customer_id", "full_name", "value_segment"])
-    bills = bills_by_customer(billing)
+    bills = summaries.bills if summaries else bills_by_customer(billing)
     j = groups.join(bills, "customer_id")
     total = (F.col("c_rows") * F.col("b_amount")).cast("double")
     pairs = F.col("c_rows") * F.col("b_rows")
@@ -70,15 +72,17 @@ def customer_lifetime_value(customers: DataFrame, billing: DataFrame) -> DataFra
 
 
 def churn_features(customers: DataFrame, ratings: DataFrame, billing: DataFrame,
-                   devices: DataFrame) -> DataFrame:
+                   devices: DataFrame, summaries: Summaries | None = None) -> DataFrame:
     """Churn model inputs per (customer_id, tier, system_status) over customers
     left-joined to ratings, bills and devices: average rating (truncated),
     and counts of bills, devices, paid bills and suspended rows over the
     joined combinations."""
     g = customer_groups(customers, ["customer_id", "value_segment", "system_status"])
-    j = (g.join(ratings_by_customer(ratings), "customer_id", "left")
-         .join(bills_by_customer(billing), "customer_id", "left")
-         .join(devices_by_customer(devices), "customer_id", "left"))
+    sm = summaries or Summaries(ratings_by_customer(ratings), bills_by_customer(billing),
+                                devices_by_customer(devices), None)
+    j = (g.join(sm.ratings, "customer_id", "left")
+         .join(sm.bills, "customer_id", "left")
+         .join(sm.devices, "customer_id", "left"))
     r1, b1, d1 = at_least_one("r_rows"), at_least_one("b_rows"), at_least_one("d_rows")
     c = F.col("c_rows")
     return j.select(
@@ -92,16 +96,18 @@ def churn_features(customers: DataFrame, ratings: DataFrame, billing: DataFrame,
 
 
 def customer_satisfaction(customers: DataFrame, ratings: DataFrame, billing: DataFrame,
-                          plans: DataFrame, devices: DataFrame) -> DataFrame:
+                          plans: DataFrame, devices: DataFrame,
+                          summaries: Summaries | None = None) -> DataFrame:
     """Satisfaction inputs per (customer_id, full_name, value_segment) over
     customers left-joined to ratings, bills, the plan rows of their tier and
     devices.  Counts are over every joined combination; the rating ratios are
     shares of joined rows, a missing rating counting as not qualifying."""
     g = customer_groups(customers, ["customer_id", "full_name", "value_segment"])
-    j = (g.join(ratings_by_customer(ratings), "customer_id", "left")
-         .join(bills_by_customer(billing), "customer_id", "left")
-         .join(devices_by_customer(devices), "customer_id", "left")
-         .join(plans_by_tier(plans), F.col("value_segment") == F.col("tier"), "left"))
+    sm = summaries or Summaries.of(ratings, billing, devices, plans)
+    j = (g.join(sm.ratings, "customer_id", "left")
+         .join(sm.bills, "customer_id", "left")
+         .join(sm.devices, "customer_id", "left")
+         .join(sm.plans, F.col("value_segment") == F.col("tier"), "left"))
     r1, b1, d1, p1 = (at_least_one(c) for c in ("r_rows", "b_rows", "d_rows", "p_rows"))
     c = F.col("c_rows")
     return j.select(
@@ -172,12 +178,13 @@ def approx_brand_preference(devices: DataFrame, billing: DataFrame, lg_k: int =
                     .alias("days_active")))
 
 
-def customer_device_spend(customers: DataFrame, billing: DataFrame, devices: DataFrame) -> DataFrame:
+def customer_device_spend(customers: DataFrame, billing: DataFrame, devices: DataFrame,
+                          summaries: Summaries | None = None) -> DataFrame:
     """Amount billed per customer record and device OS and brand, over
     customers inner-joined to bills and devices: (customer rows) x (device
     rows with that OS and brand) x (the id's billed sum)."""
     g = customer_groups(customers, ["customer_id", "full_name", "value_segment"])
-    bills = bills_by_customer(billing).select("customer_id", "b_amount")
+    bills = (summaries.bills if summaries else bills_by_customer(billing)).select("customer_id", "b_amount")
     devs = devices.groupBy("customer_id", "os_name", "brand_name").agg(
         F.count(F.lit(1)).alias("d_rows"))
     j = g.join(bills, "customer_id").join(devs, "customer_id")
@@ -189,13 +196,14 @@ def customer_device_spend(customers: DataFrame, billing: DataFrame, devices: Dat
         .alias("total_amount_paid"))
 
 
-def tier_ratings(customers: DataFrame, ratings: DataFrame, billing: DataFrame) -> DataFrame:
+def tier_ratings(customers: DataFrame, ratings: DataFrame, billing: DataFrame,
+                 summaries: Summaries | None = None) -> DataFrame:
     """Per tier, over customers inner-joined to their ratings and bills:
     average rating (each rating weighted by its customer's bill and customer
     rows) and total billed (each bill weighted by rating and customer rows)."""
     g = customer_groups(customers, ["customer_id", "value_segment"])
-    j = (g.join(ratings_by_customer(ratings), "customer_id")
-         .join(bills_by_customer(billing), "customer_id"))
+    j = (g.join(summaries.ratings if summaries else ratings_by_customer(ratings), "customer_id")
+         .join(summaries.bills if summaries else bills_by_customer(billing), "customer_id"))
     c = F.col("c_rows")
     return (j.groupBy(F.col("value_segment").alias("tier"))
             .agg(F.try_divide(F.sum(product(c, F.col("b_rows"), F.col("r_sum"))).cast("double"),

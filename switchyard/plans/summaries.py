@@ -16,6 +16,9 @@ on partitioning or task order; they are turned into doubles at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +91,25 @@ def product(*cols: Column) -> Column:
     for c in cols[1:]:
         out = out * c
     return out
+
+
+@dataclass
+class Summaries:
+    """Per-customer summaries computed once and shared by several reports.
+
+    A whole gold refresh reads each child table once instead of once per
+    report; ``materialise`` (for example, a write to the checkpoint folder
+    and a read back) fixes each summary so later reports reuse it.
+    """
+
+    ratings: DataFrame
+    bills: DataFrame
+    devices: DataFrame
+    plans: DataFrame | None
+
+    @classmethod
+    def of(cls, ratings: DataFrame, billing: DataFrame, devices: DataFrame, plans: DataFrame,
+           materialise: Callable[[DataFrame, str], DataFrame] | None = None) -> "Summaries":
+        keep = materialise or (lambda df, name: df)
+        return cls(keep(ratings_by_customer(ratings), "ratings"), keep(bills_by_customer(billing), "bills"),
+                   keep(devices_by_customer(devices), "devices"), keep(plans_by_tier(plans), "plans"))

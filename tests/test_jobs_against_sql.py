@@ -98,3 +98,14 @@ def test_duplicate_rows_sorted_by_key(spark):
     rows = jobs.duplicate_rows(spark, data_dir("sf0.01")).collect()
     keys = [(r.dup_key, r.customer_id if r.dup_key == "customer_id" else r.customer_email) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_gold_refresh_publishes_the_same_reports(spark):
+    folder = data_dir("sf0.01")
+    counts = {r.table_name: r.row_count for r in jobs.gold_refresh(spark, folder).collect()}
+    assert len(counts) == 7
+    for report, table in reports.GOLD_TABLES.items():
+        _, sql = CASES[report]
+        published = spark.table(f"telecom.{table}")
+        assert counts[f"telecom.{table}"] == published.count()
+        assert diff(published, sql, folder) is None, report
