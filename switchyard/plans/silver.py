@@ -41,21 +41,23 @@ SILVER_SPEC = {
 }
 
 
-def silver_billing(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def silver_billing(raw: DataFrame, observation: Observation | None = None,
+                   constrain: bool = True) -> DataFrame:
     """Bills with a billing id; three typed dates, the amount as a double
     (unreadable amounts NULL, never 0, so averages stay honest) and a missing
     customer id shown as 'Not Available'."""
-    df = expect_or_drop(raw, VALID_BILLING_ID, observation)
+    df = expect_or_drop(raw, VALID_BILLING_ID, observation) if constrain else raw
     df = C.strings_to_date(df, ["billing_date", "due_date", "payment_date"])
     df = C.cast_or_null(df, ["bill_amount"])
     df = C.fill_not_available(df, ["customer_id"])
     return df.select(*BILLING_COLUMNS)
 
 
-def silver_customers(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def silver_customers(raw: DataFrame, observation: Observation | None = None,
+                     constrain: bool = True) -> DataFrame:
     """Customer records with an id: typed birth date, blanks filled, phones
     longer than ten characters and invalid emails masked.  Repeated ids stay."""
-    df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation)
+    df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation) if constrain else raw
     df = C.strings_to_date(df, ["dob"])
     df = C.numbers_to_string(df, ["customer_phone"])
     df = C.fill_not_available(df, ["full_name", "customer_email", "customer_phone",
@@ -65,24 +67,27 @@ def silver_customers(raw: DataFrame, observation: Observation | None = None) ->
     return df.select(*CUSTOMER_COLUMNS)
 
 
-def silver_ratings(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def silver_ratings(raw: DataFrame, observation: Observation | None = None,
+                   constrain: bool = True) -> DataFrame:
     """Ratings with a customer id; missing feedback filled, nothing trimmed."""
-    df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation)
+    df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation) if constrain else raw
     return C.fill_not_available(df, ["feedback"]).select(*RATING_COLUMNS)
 
 
-def silver_plans(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def silver_plans(raw: DataFrame, observation: Observation | None = None,
+                 constrain: bool = True) -> DataFrame:
     """Plan tiers with a name; missing service flags filled.  Flag columns are
     matched case-insensitively ('OTT' is ott)."""
-    df = expect_or_drop(raw, VALID_TIER, observation)
+    df = expect_or_drop(raw, VALID_TIER, observation) if constrain else raw
     df = C.fill_not_available(df, PLAN_FLAGS)
     return df.select(*[C.resolve_columns(df, [c], "silver_plans")[0] for c in PLAN_COLUMNS]).toDF(
         *PLAN_COLUMNS)
 
 
-def silver_devices(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def silver_devices(raw: DataFrame, observation: Observation | None = None,
+                   constrain: bool = True) -> DataFrame:
     """Devices with a customer id; missing code, brand, model and OS filled."""
-    df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation)
+    df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation) if constrain else raw
     df = C.fill_not_available(df, ["imei_tac", "brand_name", "model_name", "os_name", "os_vendor"])
     return df.select(*DEVICE_COLUMNS)
 
@@ -111,8 +116,11 @@ def publish_silver(raw: Mapping[str, DataFrame], database: str = DATABASE,
                    names=tuple(BUILDERS)) -> SilverRun:
     """Write the silver tables, partitioned, tagged ``quality = silver``.
 
-    Rows failing a constraint are dropped before the single write and counted
-    by that same write.  Returns the table names and the constraint counts.
+    Rows are rebalanced on the partition column, then checked, counted and
+    dropped inside the tasks that write them: the counts come from the same
+    pass as the write, and from its final stage, whose tasks report their
+    metrics exactly once even when lost executors force stages to rerun.
+    Returns the table names and the constraint counts.
     """
     spark: SparkSession | None = None
     observed = []
@@ -120,10 +128,12 @@ def publish_silver(raw: Mapping[str, DataFrame], database: str = DATABASE,
     for name in names:
         constraint, partition = SILVER_SPEC[name]
         observation = Observation(f"silver_{name}")
-        df = BUILDERS[name](raw[name], observation)
+        cleaned = BUILDERS[name](raw[name], constrain=False).hint("rebalance", partition)
+        df = expect_or_drop(cleaned, constraint, observation)
         spark = df.sparkSession
         table = qualified(SILVER_TABLES[name], database)
-        table_publish(df, table, f"silver {name}: cleaned and validated", "silver", partition)
+        table_publish(df, table, f"silver {name}: cleaned and validated", "silver", partition,
+                      rebalance=False)
         observed.append((SILVER_TABLES[name], constraint, observation))
         written[name] = table
     return SilverRun(written, constraint_report(spark, observed))

@@ -37,14 +37,15 @@ def ctas_if_absent(df: DataFrame, table: str) -> DataFrame:
 
 
 def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None = None,
-                           merge_schema: bool = True) -> None:
+                           merge_schema: bool = True, rebalance: bool = True) -> None:
     """Overwrite ``table`` partitioned by one column.
 
     With ``merge_schema``, columns the old table had but the frame lacks are
     kept (as NULL), so the table's schema only grows.  Rows are rebalanced on
     the partition column before writing, so each partition value is written
     by few tasks (few files) while adaptive execution still splits a hot value
-    across tasks.
+    across tasks.  Pass ``rebalance=False`` when the frame is already
+    rebalanced on the partition column.
     """
     spark = df.sparkSession
     ensure_database(spark, table)
@@ -55,7 +56,7 @@ def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None =
             df = df.unionByName(spark.createDataFrame([], StructType(missing)),
                                 allowMissingColumns=True)
     writer = df
-    if partition_by:
+    if partition_by and rebalance:
         writer = df.hint("rebalance", partition_by)
     w = writer.write.mode("overwrite").format("parquet")
     if partition_by:
@@ -75,10 +76,11 @@ def set_table_metadata(spark: SparkSession, table: str, comment: str | None = No
 
 
 def table_publish(df: DataFrame, table: str, comment: str, quality: str,
-                  partition_by: str | None = None) -> str:
+                  partition_by: str | None = None, rebalance: bool = True) -> str:
     """Write ``df`` as ``table``, tagged with its layer (``quality`` property:
     bronze, silver or gold) and a comment.  Returns the table name."""
-    partitioned_table_sink(df, table, partition_by, merge_schema=partition_by is not None)
+    partitioned_table_sink(df, table, partition_by, merge_schema=partition_by is not None,
+                           rebalance=rebalance)
     set_table_metadata(df.sparkSession, table, comment, {"quality": quality})
     return table
 
