@@ -140,6 +140,11 @@ def tier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
                  "Tier by ratings with total amount")
 
 
+def billing_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills, payments, days to pay and late and unpaid shares per billing month."""
+    return reports.billing_payment_delay(_silver(spark, data_dir, "billing")["billing"])
+
+
 def bill_amount_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate bill-amount percentiles per billing month."""
     return reports.bill_amount_quantiles_by_month(_silver(spark, data_dir, "billing")["billing"])

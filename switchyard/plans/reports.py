@@ -294,3 +294,30 @@ SELECT sc.value_segment AS tier, avg(sr.rating) AS avg_rating,
        CAST(sum(CAST(sb.bill_amount AS DECIMAL(38,6))) AS DOUBLE) AS total_amount
 FROM sc JOIN sr ON sc.customer_id = sr.customer_id JOIN sb ON sc.customer_id = sb.customer_id
 GROUP BY sc.value_segment"""
+
+
+def billing_payment_delay(billing: DataFrame) -> DataFrame:
+    """Collections view per (year, month) of billing date: bills, paid bills,
+    mean days from billing to payment over paid bills, and the shares of
+    bills paid after their due date and of bills still unpaid.  Bills
+    without a billing date form one group with both keys NULL."""
+    paid = F.col("payment_date").isNotNull()
+    return (billing.groupBy(F.year("billing_date").alias("billing_year"),
+                            F.month("billing_date").alias("billing_month"))
+            .agg(F.count(F.lit(1)).alias("bills"),
+                 F.count_if(paid).alias("paid_bills"),
+                 F.avg(F.datediff("payment_date", "billing_date")).alias("avg_days_to_pay"),
+                 F.count_if(F.col("payment_date") > F.col("due_date")).alias("_late"),
+                 F.count_if(~paid).alias("_unpaid"))
+            .select("billing_year", "billing_month", "bills", "paid_bills", "avg_days_to_pay",
+                    (F.col("_late") / F.col("bills")).alias("late_share"),
+                    (F.col("_unpaid") / F.col("bills")).alias("unpaid_share")))
+
+
+BILLING_PAYMENT_DELAY_SQL = SILVER_CTES_SQL + """
+SELECT CAST(year(billing_date) AS INTEGER) AS billing_year, CAST(month(billing_date) AS INTEGER) AS billing_month,
+       count(*) AS bills, count(payment_date) AS paid_bills,
+       avg(date_diff('day', billing_date, payment_date)) AS avg_days_to_pay,
+       count(*) FILTER (WHERE payment_date > due_date) / count(*) AS late_share,
+       count(*) FILTER (WHERE payment_date IS NULL) / count(*) AS unpaid_share
+FROM sb GROUP BY ALL"""
