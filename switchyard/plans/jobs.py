@@ -145,6 +145,12 @@ def billing_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.billing_payment_delay(_silver(spark, data_dir, "billing")["billing"])
 
 
+def device_model_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners and suspended owners per device brand and model."""
+    s = _silver(spark, data_dir, "devices", "customers")
+    return reports.device_model_churn(s["devices"], s["customers"])
+
+
 def bill_amount_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate bill-amount percentiles per billing month."""
     return reports.bill_amount_quantiles_by_month(_silver(spark, data_dir, "billing")["billing"])

@@ -321,3 +321,30 @@ SELECT CAST(year(billing_date) AS INTEGER) AS billing_year, CAST(month(billing_d
        count(*) FILTER (WHERE payment_date > due_date) / count(*) AS late_share,
        count(*) FILTER (WHERE payment_date IS NULL) / count(*) AS unpaid_share
 FROM sb GROUP BY ALL"""
+
+
+def device_model_churn(devices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per device brand and model: distinct owners (customer ids with a
+    customer record), how many of them have a suspended record, and that
+    share - which handsets precede suspension.
+
+    Owners come from distinct (brand, model, customer) triples and each
+    customer's status is folded to one row first, so neither a popular model
+    nor a repeated customer multiplies rows.
+    """
+    status = customers.groupBy("customer_id").agg(
+        F.max((F.col("system_status") == "Suspended").cast("int")).alias("suspended"))
+    owners = devices.select("brand_name", "model_name", "customer_id").distinct()
+    return (owners.join(status, "customer_id")
+            .groupBy("brand_name", "model_name")
+            .agg(F.count(F.lit(1)).alias("owners"), F.sum("suspended").cast("bigint").alias("suspended_owners"))
+            .withColumn("suspended_share", F.col("suspended_owners") / F.col("owners")))
+
+
+DEVICE_MODEL_CHURN_SQL = SILVER_CTES_SQL + """
+, st AS (SELECT customer_id, max(CASE WHEN system_status = 'Suspended' THEN 1 ELSE 0 END) AS suspended
+         FROM sc GROUP BY customer_id),
+ow AS (SELECT DISTINCT brand_name, model_name, customer_id FROM sd)
+SELECT brand_name, model_name, count(*) AS owners, CAST(sum(suspended) AS BIGINT) AS suspended_owners,
+       sum(suspended) / count(*) AS suspended_share
+FROM ow JOIN st USING (customer_id) GROUP BY brand_name, model_name"""

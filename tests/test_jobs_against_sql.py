@@ -22,6 +22,7 @@ CASES = {
     "customer_device_spend": (jobs.customer_device_spend, reports.CUSTOMER_DEVICE_SPEND_SQL),
     "tier_ratings": (jobs.tier_ratings, reports.TIER_RATINGS_SQL),
     "billing_payment_delay": (jobs.billing_payment_delay, reports.BILLING_PAYMENT_DELAY_SQL),
+    "device_model_churn": (jobs.device_model_churn, reports.DEVICE_MODEL_CHURN_SQL),
     "multi_device_customers": (jobs.multi_device_customers, adhoc.MULTI_DEVICE_CUSTOMERS_SQL),
     "billing_summary": (jobs.billing_summary, adhoc.BILLING_SUMMARY_SQL),
     "brand_os_pivot": (jobs.brand_os_pivot, adhoc.BRAND_OS_PIVOT_SQL),
