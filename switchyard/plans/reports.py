@@ -18,7 +18,6 @@ from switchyard.plans.summaries import (
     customer_groups,
     devices_by_customer,
     money,
-    plans_by_tier,
     product,
     ratings_by_customer,
     zero_if_null,
