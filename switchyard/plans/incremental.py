@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import parse_date
 from switchyard.operators.upsert import latest_by_key, upsert
+from switchyard.sources.readers import csv_scan, increment_scan
 from switchyard.sources.sinks import csv_sink, typed_table_create
 
 KEY = "billing_id"
@@ -87,6 +88,22 @@ def consolidate_billing(spark: SparkSession, base: DataFrame, increments: DataFr
     return merged, count
 
 
+RAW_BILLING_DDL = ("billing_id string, customer_id string, billing_date string, due_date string, "
+                   "payment_date string, bill_amount string")
+
+
+def consolidate_billing_files(spark: SparkSession, increments_folder: str, base_path: str,
+                              snapshot_path: str, export_path: str, table: str = MERGE_TABLE,
+                              base_last: bool = True) -> tuple[DataFrame, int]:
+    """``consolidate_billing`` for landing files: every CSV in
+    ``increments_folder`` is one batch, in file-name order, and ``base_path``
+    is the base billing CSV.  All files are read as text with a header; the
+    increments in one scan."""
+    increments = increment_scan(spark, increments_folder, RAW_BILLING_DDL)
+    base = csv_scan(spark, base_path, RAW_BILLING_DDL)
+    return consolidate_billing(spark, base, increments, snapshot_path, export_path, table, base_last)
+
+
 # DuckDB statements over the raw tables: the latest batch per key.
 _TYPED = ("billing_id, customer_id, "
           + ", ".join(f"CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "

@@ -151,3 +151,25 @@ def test_components_without_edges(spark):
     edges = spark.createDataFrame([("a", None), ("b", "b")], "src string, dst string")
     got = {r.vertex: r.component for r in connected_components(edges).collect()}
     assert got == {"a": "a", "b": "b"}
+
+
+def test_consolidation_from_landing_files(spark, tmp_path):
+    # Made-up billing files: two correction batches and a base file.
+    folder = tmp_path / "increments"
+    folder.mkdir()
+    header = "billing_id,customer_id,billing_date,due_date,payment_date,bill_amount\n"
+    (folder / "batch_1.csv").write_text(header + "B1,C1,2024-01-01,,,11\nB2,C1,2024-01-02,,,20\n")
+    (folder / "batch_2.csv").write_text(header + "B1,C1,2024-01-01,,,12\n,C9,2024/01/03,,,5\n")
+    (tmp_path / "base.csv").write_text(header + "B1,C1,2024-01-01,,,10\nB3,C2,2024-01-05,,2024-01-06,30\n")
+    merged, count = incremental.consolidate_billing_files(
+        spark, str(folder), str(tmp_path / "base.csv"), str(tmp_path / "snap"), str(tmp_path / "out"),
+        table="merge_files_test.billing_merge")
+    rows = [(r.billing_id, r.bill_amount, r.billing_date) for r in merged.collect()]
+    assert count == 4
+    assert sorted(rows, key=repr) == sorted([
+        ("B1", "10", dt.date(2024, 1, 1)), ("B2", "20", dt.date(2024, 1, 2)),
+        ("B3", "30", dt.date(2024, 1, 5)), (None, "5", None)], key=repr)
+    corrections_last, _ = incremental.consolidate_billing_files(
+        spark, str(folder), str(tmp_path / "base.csv"), str(tmp_path / "snap2"), str(tmp_path / "out2"),
+        table="merge_files_test.billing_merge", base_last=False)
+    assert {r.billing_id: r.bill_amount for r in corrections_last.collect() if r.billing_id}["B1"] == "12"
