@@ -380,6 +380,7 @@ def batch_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streams --------------------------------------------------------------
 
 CALL_FILES = "calls*.parquet"
+PHONE_INDEX_TABLE = "customer_phone_index"
 
 
 def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +393,8 @@ def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_customer_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving calls to the silver customers, appending the pairs."""
     run = new_run_dir(spark, "fraud_customer_match_stream")
-    customers = _silver(spark, data_dir, "customers")["customers"]
+    customers = streams.publish_phone_index(_silver(spark, data_dir, "customers")["customers"],
+                                            qualified(PHONE_INDEX_TABLE))
     feed = streams.call_stream(spark, data_dir, CALL_FILES)
     streams.append_stream(streams.match_stream(feed, customers), f"{run}/pairs", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/pairs")

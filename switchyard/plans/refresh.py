@@ -140,7 +140,8 @@ def refresh_fraud_stream(spark: SparkSession, landing: str, work_dir: str, custo
     streams.ingest_calls(spark, landing, raw_path, f"{base}/_checkpoints/ingest", glob=glob)
     feed = spark.readStream.schema(spark.read.parquet(raw_path).schema).parquet(raw_path)
     targets = {name: f"{base}/{table}" for name, table in fraud.FRAUD_TABLES.items()}
-    streams.append_stream(streams.match_stream(feed, customers), targets["fraud_customer_match"],
+    phones = streams.publish_phone_index(customers, qualified("customer_phone_index"))
+    streams.append_stream(streams.match_stream(feed, phones), targets["fraud_customer_match"],
                           f"{base}/_checkpoints/match")
     streams.maintain_report(feed, fraud.call_duration_by_reason, targets["call_duration_by_reason"],
                             f"{base}/_checkpoints/duration")

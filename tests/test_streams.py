@@ -69,10 +69,11 @@ def test_match_stream_appends_each_pair_once(spark):
     landing, files, calls = split_calls(spark, 3)
     run = tempfile.mkdtemp(prefix="match-run-")
     customers = silver_customers(spark.read.parquet(f"{data_dir('sf0.01')}/customers.parquet"))
+    phones = streams.publish_phone_index(customers, "stream_test.phones", 4)
     for i in range(len(files)):
         land(landing, files[i:i + 1])
         feed = streams.call_stream(spark, landing)
-        streams.append_stream(streams.match_stream(feed, customers), f"{run}/pairs", f"{run}/cp")
+        streams.append_stream(streams.match_stream(feed, phones), f"{run}/pairs", f"{run}/cp")
     assert rows(spark.read.parquet(f"{run}/pairs")) == rows(fraud.fraud_customer_match(calls, customers))
 
 
