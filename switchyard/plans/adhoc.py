@@ -110,7 +110,7 @@ def frequent_billers(spark: SparkSession) -> DataFrame:
     return spark.sql(FREQUENT_BILLERS)
 
 
-def billing_trend(billing: DataFrame, chunks: int | None = None) -> DataFrame:
+def billing_trend(billing: DataFrame, chunks: int | None = None, keep_id: bool = False) -> DataFrame:
     """Per bill, in (billing_date NULLs first, billing_id, bill_amount) order
     within each customer: the mean of the known amounts of all earlier bills
     (the bill's own amount when there is none) and the previous bill's amount.
@@ -162,7 +162,21 @@ def billing_trend(billing: DataFrame, chunks: int | None = None) -> DataFrame:
                      .alias("previous_bill_amount"),
                      "billing_id")
             .orderBy(F.asc_nulls_first("customer_id"), *order)
-            .drop("billing_id"))
+            .drop(*([] if keep_id else ["billing_id"])))
+
+
+def bill_amount_anomalies(billing: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Bills more than ``factor`` times the mean of the customer's earlier
+    known amounts (positive means only), for dispute review: ``customer_id,
+    billing_id, billing_date, bill_amount, avg_bill_amount, ratio``, sorted
+    like the billing trend."""
+    trend = billing_trend(billing, keep_id=True)
+    # A bill without earlier amounts carries its own amount as the mean, so
+    # its ratio is 1 and it never qualifies.
+    ratio = F.col("bill_amount") / F.col("avg_bill_amount")
+    return (trend.filter((F.col("avg_bill_amount") > 0) & (ratio > factor))
+            .select("customer_id", "billing_id", "billing_date", "bill_amount", "avg_bill_amount",
+                    ratio.alias("ratio")))
 
 
 def run_adhoc_reports(spark: SparkSession, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -220,3 +234,13 @@ FREQUENT_BILLERS_SQL = SILVER_CTES_SQL + """
   FROM sb GROUP BY customer_id)
 SELECT customer_id, bill_count, avg_bill_amount FROM per_customer
 WHERE bill_count > (SELECT avg(bill_count) FROM per_customer) ORDER BY customer_id"""
+
+BILL_AMOUNT_ANOMALIES_SQL = SILVER_CTES_SQL + """
+, w AS (
+  SELECT customer_id, billing_id, billing_date, bill_amount,
+         CAST(sum(CAST(bill_amount AS DECIMAL(38,6))) OVER p AS DOUBLE) / nullif(count(bill_amount) OVER p, 0) AS running
+  FROM sb
+  WINDOW o AS (PARTITION BY customer_id ORDER BY billing_date NULLS FIRST, billing_id NULLS FIRST, bill_amount NULLS FIRST),
+         p AS (o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT customer_id, billing_id, billing_date, bill_amount, running AS avg_bill_amount, bill_amount / running AS ratio
+FROM w WHERE running > 0 AND bill_amount / running > 3.0"""

@@ -191,6 +191,11 @@ def billing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return adhoc.billing_trend(_silver(spark, data_dir, "billing")["billing"])
 
 
+def bill_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills over three times the customer's mean of earlier bills."""
+    return adhoc.bill_amount_anomalies(_silver(spark, data_dir, "billing")["billing"])
+
+
 def frequent_billers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with more bills than the average billed customer."""
     _bound(spark, data_dir)

@@ -28,6 +28,7 @@ CASES = {
     "brand_os_pivot": (jobs.brand_os_pivot, adhoc.BRAND_OS_PIVOT_SQL),
     "billing_trend": (jobs.billing_trend, adhoc.BILLING_TREND_SQL),
     "frequent_billers": (jobs.frequent_billers, adhoc.FREQUENT_BILLERS_SQL),
+    "bill_amount_anomalies": (jobs.bill_amount_anomalies, adhoc.BILL_AMOUNT_ANOMALIES_SQL),
     "fraud_customer_match": (jobs.fraud_customer_match, fraud.FRAUD_CUSTOMER_MATCH_SQL),
     "call_duration_by_reason": (jobs.call_duration_by_reason, fraud.CALL_DURATION_BY_REASON_SQL),
     "fraud_calls_by_location": (jobs.fraud_calls_by_location, fraud.FRAUD_CALLS_BY_LOCATION_SQL),
