@@ -21,18 +21,43 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a table's files live in: ``<database location>/<name>``.
+
+    Tables are written to this explicit folder (as external tables), so a
+    session whose catalog does not remember an earlier session's table - an
+    in-memory catalog, for example - can still overwrite or re-register it
+    instead of failing on the existing folder.
+    """
+    ensure_database(spark, table)
+    database, name = table.rsplit(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+
+
+def path_has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one entry."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0)
+
+
 def typed_table_create(spark: SparkSession, table: str, schema_ddl: str) -> None:
     """Create the database and an empty typed Parquet table, if absent."""
-    ensure_database(spark, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet")
+    location = table_location(spark, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet LOCATION '{location}'")
 
 
 def ctas_if_absent(df: DataFrame, table: str) -> DataFrame:
     """Save a query result as ``table`` once; later runs leave it untouched
-    (``CREATE TABLE IF NOT EXISTS ... AS SELECT``).  Returns the table."""
+    (``CREATE TABLE IF NOT EXISTS ... AS SELECT``).  Files saved by an
+    earlier session are registered again, not rewritten.  Returns the table."""
     spark = df.sparkSession
-    ensure_database(spark, table)
-    df.write.mode("ignore").format("parquet").saveAsTable(table)
+    location = table_location(spark, table)
+    if not spark.catalog.tableExists(table):
+        if path_has_files(spark, location):
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+        else:
+            df.write.mode("ignore").format("parquet").option("path", location).saveAsTable(table)
     return spark.table(table)
 
 
@@ -58,7 +83,7 @@ def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None =
     writer = df
     if partition_by and rebalance:
         writer = df.hint("rebalance", partition_by)
-    w = writer.write.mode("overwrite").format("parquet")
+    w = writer.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
     if partition_by:
         w = w.partitionBy(partition_by)
     w.saveAsTable(table)
