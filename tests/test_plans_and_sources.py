@@ -119,3 +119,16 @@ def test_top_callers_ties_and_bound(spark):
         ",".join(f"{c} string" for c in fraud.CALL_COLUMNS))
     got = [tuple(r) for r in fraud.top_callers(calls, k=1).collect()]
     assert got == [(1, "a", 2, 1, ["r2"])]
+
+
+def test_tables_survive_a_forgotten_catalog_entry(spark):
+    # A catalog that forgot a table (e.g. a new session on an in-memory
+    # catalog) must still let the table be rewritten or re-registered.
+    sinks.table_publish(spark.createDataFrame([(1,)], "x int"), "forget_test.t", "c", "gold")
+    spark.sql("DROP TABLE forget_test.t")
+    sinks.table_publish(spark.createDataFrame([(2,)], "x int"), "forget_test.t", "c", "gold")
+    assert [r.x for r in spark.table("forget_test.t").collect()] == [2]
+    sinks.ctas_if_absent(spark.createDataFrame([(1,)], "x int"), "forget_test.once")
+    spark.sql("DROP TABLE forget_test.once")
+    again = sinks.ctas_if_absent(spark.createDataFrame([(9,)], "x int"), "forget_test.once")
+    assert [r.x for r in again.collect()] == [1]
