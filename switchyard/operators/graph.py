@@ -52,6 +52,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    def discard(name: str) -> None:
+        # An earlier round's edges, written by this call and no longer read.
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     if vertices is None:
         vertices = (pairs.select(F.col("a").alias(vertex))
@@ -101,6 +106,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                  .select("a", F.col("m").alias("b"))
                  .distinct())
         current = materialise(small, f"round_{round_number}")
+        discard(f"round_{round_number - 1}")
         log.info("connected components: round %d took %.1f s", round_number,
                  time.perf_counter() - started)
         if observation.get["unfinished"] == 0:
