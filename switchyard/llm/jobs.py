@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.llm import byte_bpe, packing, quality_classifier, quality_rules, simhash
+from switchyard.llm import byte_bpe, line_dedup, packing, quality_classifier, quality_rules, simhash, topk_search, warc
 from switchyard.llm import token_counts as counts
 from switchyard.llm.pretokens import tokenizer_file
 
@@ -44,3 +44,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     return quality_rules.quality_verdicts(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product for every 50th vector id."""
+    vectors = topk_search.quantised(read(spark, data_dir, "embeddings"))
+    return topk_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, with repeated payloads stored once."""
+    return warc.archive_round_trip(read(spark, data_dir, "pages"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or up to one word."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.deduplicate_lines(docs)
