@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.llm import byte_bpe, line_dedup, packing, quality_classifier, quality_rules, simhash, topk_search, warc
+from switchyard.llm import byte_bpe, line_dedup, ngram_lm, packing, quality_classifier, quality_rules, simhash, topk_search, warc
 from switchyard.llm import token_counts as counts
 from switchyard.llm.pretokens import tokenizer_file
 
@@ -61,3 +61,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or up to one word."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.deduplicate_lines(docs)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a bigram model of the corpus."""
+    return ngram_lm.corpus_scores(read(spark, data_dir, "documents"))

@@ -89,12 +89,22 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -500, 500)))
 
 
-def fit(examples: DataFrame, label: str = "label", shrinkage: float = 0.1) -> QuadraticDiscriminant:
+@dataclass
+class OneClass:
+    """Stands in where the labels hold one class or none: every text gets the same score."""
+
+    value: float
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return np.full(len(x), self.value)
+
+
+def fit(examples: DataFrame, label: str = "label", shrinkage: float = 0.1) -> QuadraticDiscriminant | OneClass:
     """Fit on ``examples (x, label)`` with labels 0 and 1; other labels are ignored.
 
     Only class sums leave the cluster.  ``shrinkage`` is the weight of the
-    pooled covariance in each class's own.  Raises ``ValueError`` if a class
-    has no example.
+    pooled covariance in each class's own.  With examples of one class only,
+    that class is the answer for every text; without any, 0.5 is.
     """
     d = len(TYPICAL)
     at = lambda i: F.col("x")[i]
@@ -103,7 +113,7 @@ def fit(examples: DataFrame, label: str = "label", shrinkage: float = 0.1) -> Qu
     rows = {row[label]: row for row in examples.filter(F.col(label).isin(0, 1)).groupBy(label)
             .agg(F.count(F.lit(1)).alias("n"), *sums, *products).collect()}
     if set(rows) != {0, 1}:
-        raise ValueError("quality labels of both classes are needed")
+        return OneClass(float(next(iter(rows), 0.5)))
     n = np.array([rows[k]["n"] for k in (0, 1)], float)
     mean = np.array([[rows[k][f"s{i}"] for i in range(d)] for k in (0, 1)]) / n[:, None]
     second = np.array([[[rows[k][f"p{max(i, j)}_{min(i, j)}"] for j in range(d)] for i in range(d)] for k in (0, 1)])
@@ -121,17 +131,17 @@ def training_rows(id: str = "doc_id") -> Column:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-                   quality: str = "quality") -> DataFrame:
+                   quality: str = "quality", examples: DataFrame | None = None) -> DataFrame:
     """``(id, held_out, score, predicted)`` for every row of ``docs``.
 
-    ``labels (id, quality)`` teaches the classifier, except for the third of
-    the ids that is held out for measuring it.  ``score`` is the probability
+    ``labels (id, quality)`` teaches the classifier on ``examples`` (by default
+    ``docs``), except for the third of the ids that is held out for measuring it.  ``score`` is the probability
     of quality 1; null and empty texts are scored by the same statistics.  A
     null id counts as held out; repeated rows each get a row.
     """
     x = materialise(document_statistics(docs, id, text), "document_statistics")
     known = labels.select(F.col(id), F.col(quality).alias("label")).filter(training_rows(id))
-    model = fit(x.join(known, id))
+    model = fit((document_statistics(examples, id, text) if examples is not None else x).join(known, id))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
