@@ -37,15 +37,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         alphabet, model = byte_alphabet(), self.tokenizer.model
 
-        def compute(word: str) -> bytes:
-            tokens = model.tokenize(word.encode().decode("latin-1").translate(alphabet))
-            return b"".join(token.id.to_bytes(ID_BYTES, "little") for token in tokens)
+        as_bytes = [i.to_bytes(ID_BYTES, "little") for i in range(self.tokenizer.get_vocab_size())]
 
-        self.ids = WordMemory(compute, limit=700_000)
+        def encode_word(word: str) -> bytes:
+            visible = word if word.isascii() else word.encode().decode("latin-1").translate(alphabet)
+            return b"".join([as_bytes[token.id] for token in model.tokenize(visible)])
+
+        # Words recur with the punctuation around them, so whole space-separated runs are remembered too.
+        words = WordMemory(encode_word, limit=700_000)
+        self.runs = WordMemory(lambda run: b"".join(map(words.__getitem__, WORDS.findall(run))), limit=1_200_000)
 
     def encode(self, text: str) -> bytes:
         if is_common(text):
-            return b"".join(map(self.ids.__getitem__, WORDS.findall(text.lower())))
+            return b"".join(map(self.runs.__getitem__, text.lower().split()))
         return b"".join(np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
                         for part in cut_long(text))
 
