@@ -2,7 +2,7 @@
 
 Two histograms describe a text: its characters by class, and its words by
 common word of four languages (all others count together).  A language's
-reference is the same histogram over all documents of that language.  A text
+reference is the mean histogram of all documents of that language.  A text
 is kept if, for some language, both Jensen-Shannon distances stay within
 limits that widen for short texts, whose histograms are rough.  Everything is
 a DataFrame expression; a text is read and split once.
@@ -85,15 +85,16 @@ def text_measures(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
         F.concat("common", F.array(F.col("n_words") - total)).alias("common"))
 
 
-def language_references(measures: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """Per language of ``COMMON_WORDS`` that occurs: both histograms over all its documents, as shares."""
+def language_references(measures: DataFrame, min_words: int = 50) -> dict[str, dict[str, list[float]]]:
+    """Per language of ``COMMON_WORDS`` that occurs: the mean of both histograms, as shares, over
+    all its documents of at least ``min_words`` words.  Each counts once, whatever its length."""
     sizes = {"characters": 5, "common": len(VOCABULARY) + 1}
-    sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
+    totals = {"characters": F.col("word_chars") + F.get("characters", F.lit(3)), "common": F.col("n_words")}
+    sums = [F.sum(F.get(name, F.lit(i)) / totals[name]).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
     references = {}
-    for row in measures.filter(F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(*sums).collect():
+    for row in measures.filter(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") >= min_words)).groupBy("lang").agg(*sums).collect():
         counts = {name: [row[f"{name}{i}"] for i in range(n)] for name, n in sizes.items()}
-        if all(map(sum, counts.values())):
-            references[row.lang] = {name: [x / sum(xs) for x in xs] for name, xs in counts.items()}
+        references[row.lang] = {name: [x / sum(xs) for x in xs] for name, xs in counts.items()}
     return references
 
 
@@ -120,7 +121,7 @@ def quality_verdicts(docs: DataFrame, id: str = "doc_id", text: str = "text", la
     language has a reference, the base rules decide alone.
     """
     measures = materialise(text_measures(docs, id, text, lang), "text_measures")
-    references = language_references(measures)
+    references = language_references(measures, max(1, min_words))
     limit = lambda constant, slack: constant + slack / F.sqrt(F.greatest("n_words", F.lit(1)))
     close = F.lit(not references)
     for reference in references.values():
