@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.cleaning import rename_columns
 from switchyard.plans.tables import BRONZE_TABLES, DATABASE, qualified
 from switchyard.sources.readers import Source, csv_scan
-from switchyard.sources.sinks import csv_sink, ensure_database, set_table_metadata, table_location
+from switchyard.sources.sinks import csv_sink, ensure_database, partitioned_table_sink, set_table_metadata
 
 BRONZE_COMMENTS = {
     "billing": "Raw billing extract",
@@ -41,9 +41,7 @@ def bronze_load(spark: SparkSession, sources: Mapping[str, Source],
     for name, df in read_landing(spark, sources).items():
         table = qualified(BRONZE_TABLES[name], database)
         observation = Observation(f"bronze_{name}")
-        (df.observe(observation, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
-         .saveAsTable(table))
+        partitioned_table_sink(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, merge_schema=False)
         set_table_metadata(spark, table, BRONZE_COMMENTS[name], {"quality": "bronze"})
         rows.append((BRONZE_TABLES[name], int(observation.get["rows"])))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -11,6 +11,8 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from switchyard.session import new_run_dir
 from switchyard.sources.sinks import ctas_if_absent, table_publish
 from switchyard.streaming import calls as streams
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark, data_dir, *names):
     return read_raw(spark, data_dir, names)
@@ -137,7 +141,7 @@ def tier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the average rating and total billed per tier."""
     s = _silver(spark, data_dir, "customers", "ratings", "billing")
     return _gold(reports.tier_ratings(s["customers"], s["ratings"], s["billing"]), "tier_ratings",
-                 "Tier by ratings with total amount")
+                 "Mean rating and billed total per service tier")
 
 
 def billing_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +232,7 @@ def fraud_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_duration_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mean call duration per detection reason."""
     return _publish(fraud.call_duration_by_reason(_calls(spark, data_dir)),
-                    fraud.FRAUD_TABLES["call_duration_by_reason"], "Duration of call by suspected reason")
+                    fraud.FRAUD_TABLES["call_duration_by_reason"], "Mean length of suspected-fraud calls per detection reason")
 
 
 def fraud_calls_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,8 +368,9 @@ def billing_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     count it and export it as CSV; returns the merged table."""
     base, increments = _billing_and_increments(spark, data_dir)
     run = new_run_dir(spark, "billing_consolidate")
-    merged, _count = incremental.consolidate_billing(spark, base, increments, f"{run}/billing_merge",
+    merged, count = incremental.consolidate_billing(spark, base, increments, f"{run}/billing_merge",
                                                      f"{run}/billing_export")
+    log.info("billing_consolidate: the merged table has %d rows", count)
     return merged
 
 
@@ -443,18 +448,29 @@ def _churn_features(spark, data_dir):
     return reports.churn_features(s["customers"], s["ratings"], s["billing"], s["devices"])
 
 
+def _stored_churn_features(spark, data_dir):
+    """The churn features, written once: each step of fitting reads them again."""
+    path = new_run_dir(spark, "churn_features") + "/features"
+    _churn_features(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the churn model; returns its fit summary."""
-    features = _churn_features(spark, data_dir)
-    model = churn.train_churn_model(features, new_run_dir(spark, "churn_model") + "/model")
-    return churn.model_summary(model, features)
+    from pyspark.ml import PipelineModel
+
+    features = _stored_churn_features(spark, data_dir)
+    path = new_run_dir(spark, "churn_model") + "/model"
+    churn.train_churn_model(features, path)
+    # A freshly fitted model holds its training session and cannot be sent to tasks; the saved one can.
+    return churn.model_summary(PipelineModel.load(path), features)
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the churn model, reload it and score every customer."""
     from pyspark.ml import PipelineModel
 
-    features = _churn_features(spark, data_dir)
+    features = _stored_churn_features(spark, data_dir)
     path = new_run_dir(spark, "churn_model") + "/model"
     churn.train_churn_model(features, path)
     return churn.score_customers(PipelineModel.load(path), features)

@@ -14,7 +14,7 @@ from switchyard.plans.summaries import Summaries
 from switchyard.session import new_run_dir
 from switchyard.plans.tables import BRONZE_TABLES, DATABASE, SILVER_TABLES, STREAM_TABLE, qualified
 from switchyard.sources.readers import Source
-from switchyard.sources.sinks import parquet_multi_sink, table_publish
+from switchyard.sources.sinks import parquet_multi_sink, read_table, table_publish
 from switchyard.streaming import calls as streams
 
 GOLD_COMMENTS = {
@@ -24,7 +24,7 @@ GOLD_COMMENTS = {
     "customer_satisfaction": "Customer satisfaction inputs",
     "brand_preference": "Customer brand preference",
     "customer_device_spend": "Amount billed per customer, OS and brand",
-    "tier_ratings": "Tier by ratings with total amount",
+    "tier_ratings": "Mean rating and billed total per service tier",
 }
 
 
@@ -46,7 +46,7 @@ def gold_frames(s: Mapping[str, DataFrame], summaries: Summaries | None = None)
 
 
 def _counts(spark: SparkSession, layer: str, tables: Mapping[str, str]) -> DataFrame:
-    parts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [read_table(spark, t).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count")
              for t in tables.values()]
     out = parts[0]
@@ -82,7 +82,7 @@ def read_silver_tables(spark: SparkSession, database: str = DATABASE) -> dict[st
     order = {"billing": silver.BILLING_COLUMNS, "customers": silver.CUSTOMER_COLUMNS,
              "ratings": silver.RATING_COLUMNS, "plans": silver.PLAN_COLUMNS,
              "devices": silver.DEVICE_COLUMNS}
-    return {name: spark.table(qualified(t, database)).select(*order[name])
+    return {name: read_table(spark, qualified(t, database)).select(*order[name])
             for name, t in SILVER_TABLES.items()}
 
 
@@ -114,7 +114,7 @@ def refresh_medallion(spark: SparkSession, landing: Mapping[str, Source], work_d
     bronze_sources = {k: v for k, v in bronze_sources.items() if k in BRONZE_TABLES}
     bronze_load(spark, bronze_sources, database)
 
-    bronze = {name: spark.table(qualified(t, database)) for name, t in BRONZE_TABLES.items()}
+    bronze = {name: read_table(spark, qualified(t, database)) for name, t in BRONZE_TABLES.items()}
     silver.publish_silver(bronze, database)
     gold = refresh_gold(spark, read_silver_tables(spark, database), database)
 
@@ -170,7 +170,6 @@ def batch_clean(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     b = C.fill_not_available(b, ["customer_id"])
     c = C.drop_null_rows(raw["customers"], "customer_id")
     c = C.strings_to_date(c, ["dob"])
-    c = C.numbers_to_string(c, ["customer_phone"])
     c = C.fill_not_available(c, ["full_name", "customer_email", "customer_phone", "system_status",
                                  "connection_type", "value_segment"])
     c = C.validate_email(c, "customer_email")

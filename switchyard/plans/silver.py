@@ -59,7 +59,6 @@ def silver_customers(raw: DataFrame, observation: Observation | None = None,
     longer than ten characters and invalid emails masked.  Repeated ids stay."""
     df = expect_or_drop(raw, VALID_CUSTOMER_ID, observation) if constrain else raw
     df = C.strings_to_date(df, ["dob"])
-    df = C.numbers_to_string(df, ["customer_phone"])
     df = C.fill_not_available(df, ["full_name", "customer_email", "customer_phone",
                                    "system_status", "connection_type", "value_segment"])
     df = C.validate_phone_length(df, "customer_phone")

@@ -62,7 +62,7 @@ def _extract(batches: Iterator[pd.DataFrame], target: str) -> Iterator[pd.DataFr
                     relative = safe_member_path(info.filename)
                     written = None
                     if relative is not None:
-                        written = posixpath.join(target_root.rstrip("/"), relative)
+                        written = posixpath.join(target_root.rstrip("/"), posixpath.splitext(archive_name)[0], relative)
                         target_fs.create_dir(posixpath.dirname(written), recursive=True)
                         with zf.open(info) as src, target_fs.open_output_stream(written) as dst:
                             shutil.copyfileobj(src, dst, 1 << 20)
@@ -74,6 +74,9 @@ def archive_ingest(spark: SparkSession, archives: str, target: str,
                    glob: str = "*.zip") -> DataFrame:
     """Unpack every ZIP under ``archives`` (a folder or glob) into ``target``.
 
+    Each archive gets a sub-folder named after it, so members of equal names
+    in different archives are all kept.
+
     Returns one row per file member: ``archive`` (file name), ``member`` (path
     inside the archive), ``path`` (where it was written; NULL when the member
     would escape ``target`` and was rejected) and ``size`` (uncompressed

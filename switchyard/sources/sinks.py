@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +43,32 @@ def path_has_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0)
 
 
+# While a table is pointed at new files it is briefly absent from the catalog.
+_REPOINTING = threading.RLock()
+
+
+def point_table(spark: SparkSession, table: str, folder: str, schema: StructType,
+                partition_by: str | None = None) -> None:
+    """Make ``table`` read the finished Parquet files of ``folder``.
+
+    The files it read before stay, so queries that are still reading them
+    finish undisturbed.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    with _REPOINTING:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioned} LOCATION '{folder}'")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {table}")
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """``table`` as last published, also while another thread is publishing it."""
+    with _REPOINTING:
+        return spark.table(table)
+
+
 def typed_table_create(spark: SparkSession, table: str, schema_ddl: str) -> None:
     """Create the database and an empty typed Parquet table, if absent."""
     location = table_location(spark, table)
@@ -63,7 +91,10 @@ def ctas_if_absent(df: DataFrame, table: str) -> DataFrame:
 
 def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None = None,
                            merge_schema: bool = True, rebalance: bool = True) -> None:
-    """Overwrite ``table`` partitioned by one column.
+    """Replace the rows of ``table``, partitioned by one column.
+
+    Every call writes a folder of its own and then points the table at it, so
+    jobs that publish or read the same table at once do not disturb each other.
 
     With ``merge_schema``, columns the old table had but the frame lacks are
     kept (as NULL), so the table's schema only grows.  Rows are rebalanced on
@@ -74,8 +105,9 @@ def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None =
     """
     spark = df.sparkSession
     ensure_database(spark, table)
-    if merge_schema and spark.catalog.tableExists(table):
-        old = spark.table(table).schema
+    with _REPOINTING:
+        old = spark.table(table).schema if merge_schema and spark.catalog.tableExists(table) else None
+    if old:
         missing = [f for f in old.fields if f.name not in df.columns]
         if missing:
             df = df.unionByName(spark.createDataFrame([], StructType(missing)),
@@ -83,21 +115,22 @@ def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None =
     writer = df
     if partition_by and rebalance:
         writer = df.hint("rebalance", partition_by)
-    w = writer.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.saveAsTable(table)
+    folder = f"{table_location(spark, table)}-{uuid.uuid4().hex}"
+    w = writer.write.partitionBy(partition_by) if partition_by else writer.write
+    w.parquet(folder)
+    point_table(spark, table, folder, df.schema, partition_by)
 
 
 def set_table_metadata(spark: SparkSession, table: str, comment: str | None = None,
                        properties: Mapping[str, str] | None = None) -> None:
     """Attach a comment and table properties (such as ``quality``)."""
-    if properties:
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
-    if comment is not None:
-        escaped = comment.replace("'", "\\'")
-        spark.sql(f"COMMENT ON TABLE {table} IS '{escaped}'")
+    with _REPOINTING:
+        if properties:
+            props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
+        if comment is not None:
+            escaped = comment.replace("'", "\\'")
+            spark.sql(f"COMMENT ON TABLE {table} IS '{escaped}'")
 
 
 def table_publish(df: DataFrame, table: str, comment: str, quality: str,

@@ -3,9 +3,11 @@
 import os
 import tempfile
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 
 
 from switchyard.operators import profiling as P
+from switchyard.functions.parse import parse_number, parse_utc_timestamp
 from switchyard.plans import fraud, reports
 from switchyard.plans.silver import silver_frames
 from switchyard.plans.tables import read_raw
@@ -112,6 +114,31 @@ def test_archive_ingest_rejects_escaping_members(spark):
     assert not os.path.exists(f"{base}/evil.csv")
 
 
+def test_archives_with_equal_member_names_keep_all_files(spark):
+    base = tempfile.mkdtemp(prefix="zip-")
+    os.makedirs(f"{base}/in")
+    for name in ("a", "b"):
+        with zipfile.ZipFile(f"{base}/in/{name}.zip", "w") as z:
+            z.writestr("customers.csv", name)
+    paths = {r.archive: r.path for r in archive.archive_ingest(spark, f"{base}/in", f"{base}/landing").collect()}
+    assert {name: open(path).read() for name, path in paths.items()} == {"a.zip": "a", "b.zip": "b"}
+
+
+def test_two_jobs_can_publish_one_table_at_once(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS parallel_test")
+    rows = spark.range(2000).selectExpr("id", "CAST(id % 7 AS STRING) AS part")
+    publish = lambda _: sinks.table_publish(rows, "parallel_test.t", "c", "silver", partition_by="part")
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(publish, range(4))) == ["parallel_test.t"] * 4
+    assert spark.table("parallel_test.t").selectExpr("sum(id)", "count(part)").first()[:] == (1999000, 2000)
+
+
+def test_parsers_reject_trailing_breaks_and_second_sixty(spark):
+    row = spark.createDataFrame([("12.5\n", "2024-01-01 10:00:60", "2024-01-01 10:00:00\n")], "n string, a string, b string").select(
+        parse_number("n"), parse_utc_timestamp("a"), parse_utc_timestamp("b")).first()
+    assert tuple(row) == (None, None, None)
+
+
 def test_top_callers_ties_and_bound(spark):
     calls = spark.createDataFrame(
         [("b", "x", None, None, "r1", None), ("a", "y", None, None, "r2", None), ("a", "y", None, None, None, None),

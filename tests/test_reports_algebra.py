@@ -2,13 +2,14 @@
 join definitions - including repeated customer rows, missing children and
 NULL amounts - and hand-computed cases."""
 
+import collections
 import datetime as dt
+import itertools
 import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from switchyard.plans import adhoc, reports
 from tests.helpers import normalise
@@ -46,75 +47,105 @@ def make_tables(spark, seed):
             spark.createDataFrame(plans, PLAN))
 
 
-def money_sum(c):
-    return F.sum(F.col(c).cast("decimal(38,6)")).cast("double")
+def combine(rows, *sides):
+    """Every tuple of a customer row with one matching row of each side.  A side is
+    ``(rows, matches, keep)``; with ``keep``, None stands in where nothing matches."""
+    for row in rows:
+        found = [[r for r in side if matches(row, r)] or ([None] if keep else []) for side, matches, keep in sides]
+        for chosen in itertools.product(*found):
+            yield (row, *chosen)
 
 
-def plain_churn(ci, cr, bi, di):
-    return (ci.join(cr, "customer_id", "left").join(bi, "customer_id", "left").join(di, "customer_id", "left")
-            .groupBy("customer_id", "value_segment", "system_status")
-            .agg(F.avg("rating").cast("int").alias("avg_rating"), F.count("billing_id").alias("total_transactions"),
-                 F.count("imei_tac").alias("total_devices_used"), F.count("payment_date").alias("days_active"),
-                 F.count_if(F.col("system_status") == "Suspended").alias("suspended_status_count"))
-            .withColumnRenamed("value_segment", "tier"))
+def by(key, tuples):
+    groups = collections.defaultdict(list)
+    for t in tuples:
+        groups[key(t)].append(t)
+    return groups.items()
 
 
-def plain_satisfaction(ci, cr, bi, pi, di):
-    j = (ci.join(cr, "customer_id", "left").join(bi, "customer_id", "left")
-         .join(pi, ci.value_segment == pi.tier, "left").join(di, "customer_id", "left"))
-    return j.groupBy("customer_id", "full_name", "value_segment").agg(
-        F.avg("rating").alias("avg_rating"),
-        F.count_if(F.col("voice_service") == "Yes").alias("voice_service_count"),
-        F.count_if(F.col("mobile_data") == "Yes").alias("mobile_data_count"),
-        F.count("billing_id").alias("total_transactions"), money_sum("bill_amount").alias("total_billing_amount"),
-        F.datediff(F.max("payment_date"), F.min("billing_date")).alias("customer_tenure"),
-        F.count("imei_tac").alias("total_devices_used"), F.count("payment_date").alias("days_active"),
-        F.count_if(F.col("system_status") == "Suspended").alias("suspended_status_count"),
-        F.avg(F.when(F.col("rating") <= 2, 1).otherwise(0)).alias("low_rating_ratio"),
-        F.avg(F.when(F.col("rating") >= 4, 1).otherwise(0)).alias("high_rating_ratio"))
+def values(group, side, name):
+    """The non-null values of one column over a group of combinations."""
+    return [t[side][name] for t in group if t[side] is not None and t[side][name] is not None]
 
 
-def plain_clv(ci, bi):
-    j = ci.join(bi, "customer_id").groupBy("customer_id", "full_name", "value_segment").agg(
-        money_sum("bill_amount").alias("t"), F.count("billing_id").alias("n"),
-        F.datediff(F.max("payment_date"), F.min("billing_date")).alias("d"))
-    return j.select("customer_id", "full_name", "value_segment", F.col("t").alias("total_billing_amount"),
-                    F.col("n").alias("total_transactions"), F.col("d").alias("days_active"),
-                    (F.col("t") / F.col("n")).alias("avg_transaction_amount"),
-                    F.when(F.col("d") != 0, F.col("t") / F.col("d")).alias("daily_revenue"))
+def mean(xs):
+    return sum(xs) / len(xs) if xs else None
 
 
-def plain_device_spend(ci, bi, di):
-    return (ci.join(bi, "customer_id").join(di, "customer_id")
-            .groupBy("customer_id", "full_name", "value_segment", "os_name", "brand_name")
-            .agg(money_sum("bill_amount").alias("total_amount_paid")))
+def total(xs):
+    return sum(xs) if xs else None
 
 
-def plain_tier(ci, cr, bi):
-    return (ci.join(cr, "customer_id").join(bi, "customer_id").groupBy("value_segment")
-            .agg(F.avg("rating").alias("avg_rating"), money_sum("bill_amount").alias("total_amount")))
+def days(paid, billed):
+    return (max(paid) - min(billed)).days if paid and billed else None
 
 
-def plain_brand(di, bi):
-    return (di.join(bi, "customer_id", "left").groupBy("brand_name")
-            .agg(F.count_distinct("customer_id"), F.count_distinct("imei_tac"),
-                 F.count_distinct("billing_id"), F.count_distinct("payment_date")))
+def own(c, r):
+    return c["customer_id"] == r["customer_id"]
 
 
-def same(a, b):
-    return normalise([tuple(r) for r in a.collect()]) == normalise([tuple(r) for r in b.collect()])
+def own_plan(c, p):
+    return c["value_segment"] == p["tier"]
+
+
+def expected_churn(customers, ratings, bills, devices):
+    everything = combine(customers, (ratings, own, True), (bills, own, True), (devices, own, True))
+    for key, g in by(lambda t: (t[0]["customer_id"], t[0]["value_segment"], t[0]["system_status"]), everything):
+        rating = mean(values(g, 1, "rating"))
+        yield (*key, None if rating is None else int(rating), len(values(g, 2, "billing_id")), len(values(g, 3, "imei_tac")),
+               len(values(g, 2, "payment_date")), len(g) if key[2] == "Suspended" else 0)
+
+
+def expected_satisfaction(customers, ratings, bills, plans, devices):
+    everything = combine(customers, (ratings, own, True), (bills, own, True), (plans, own_plan, True), (devices, own, True))
+    for key, g in by(lambda t: (t[0]["customer_id"], t[0]["full_name"], t[0]["value_segment"]), everything):
+        scores, paid = values(g, 1, "rating"), values(g, 2, "payment_date")
+        yield (*key, mean(scores), values(g, 3, "voice_service").count("Yes"), values(g, 3, "mobile_data").count("Yes"),
+               len(values(g, 2, "billing_id")), total(values(g, 2, "bill_amount")), days(paid, values(g, 2, "billing_date")),
+               len(values(g, 4, "imei_tac")), len(paid), values(g, 0, "system_status").count("Suspended"),
+               sum(x <= 2 for x in scores) / len(g), sum(x >= 4 for x in scores) / len(g))
+
+
+def expected_lifetime(customers, bills):
+    for key, g in by(lambda t: (t[0]["customer_id"], t[0]["full_name"], t[0]["value_segment"]), combine(customers, (bills, own, False))):
+        amount, span = total(values(g, 1, "bill_amount")), days(values(g, 1, "payment_date"), values(g, 1, "billing_date"))
+        yield (*key, amount, len(g), span, None if amount is None else amount / len(g),
+               amount / span if span and amount is not None else None)
+
+
+def expected_device_spend(customers, bills, devices):
+    pairs = combine(customers, (bills, own, False), (devices, own, False))
+    for key, g in by(lambda t: (t[0]["customer_id"], t[0]["full_name"], t[0]["value_segment"], t[2]["os_name"], t[2]["brand_name"]), pairs):
+        yield (*key, total(values(g, 1, "bill_amount")))
+
+
+def expected_tiers(customers, ratings, bills):
+    for tier, g in by(lambda t: t[0]["value_segment"], combine(customers, (ratings, own, False), (bills, own, False))):
+        yield tier, mean(values(g, 1, "rating")), total(values(g, 2, "bill_amount"))
+
+
+def expected_brands(devices, bills):
+    for brand, g in by(lambda t: t[0]["brand_name"], combine(devices, (bills, own, True))):
+        distinct = [(0, "customer_id"), (0, "imei_tac"), (1, "billing_id"), (1, "payment_date")]
+        yield brand, *(len(set(values(g, side, name))) for side, name in distinct)
+
+
+def same(report, expected):
+    return normalise([tuple(r) for r in report.collect()]) == normalise(list(expected))
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=10_000))
-def test_reports_equal_plain_joins(spark, seed):
-    ci, bi, cr, di, pi = make_tables(spark, seed)
-    assert same(reports.churn_features(ci, cr, bi, di), plain_churn(ci, cr, bi, di))
-    assert same(reports.customer_satisfaction(ci, cr, bi, pi, di), plain_satisfaction(ci, cr, bi, pi, di))
-    assert same(reports.customer_lifetime_value(ci, bi), plain_clv(ci, bi))
-    assert same(reports.customer_device_spend(ci, bi, di), plain_device_spend(ci, bi, di))
-    assert same(reports.tier_ratings(ci, cr, bi), plain_tier(ci, cr, bi))
-    assert same(reports.brand_preference(di, bi), plain_brand(di, bi))
+def test_reports_equal_loops_over_all_combinations(spark, seed):
+    frames = make_tables(spark, seed)
+    customers, bills, ratings, devices, plans = frames
+    c, b, r, d, p = (f.collect() for f in frames)
+    assert same(reports.churn_features(customers, ratings, bills, devices), expected_churn(c, r, b, d))
+    assert same(reports.customer_satisfaction(customers, ratings, bills, plans, devices), expected_satisfaction(c, r, b, p, d))
+    assert same(reports.customer_lifetime_value(customers, bills), expected_lifetime(c, b))
+    assert same(reports.customer_device_spend(customers, bills, devices), expected_device_spend(c, b, d))
+    assert same(reports.tier_ratings(customers, ratings, bills), expected_tiers(c, r, b))
+    assert same(reports.brand_preference(devices, bills), expected_brands(d, b))
 
 
 def test_churn_hand_case(spark):
