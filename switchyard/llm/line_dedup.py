@@ -95,7 +95,8 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
              .select("doc", "lines", F.explode("line_nos").alias("line_no"))
              .select("doc", "line_no", F.get("lines", F.col("line_no")).alias("line")))
     lines = materialise(lines, "lines_with_partners")
-    variants = materialise(_variants(lines), "line_variants")
+    # Dealt by document, the lines are shuffled as text; their words then stay in place.
+    variants = materialise(_variants(lines.repartition("doc")), "line_variants")
     first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("at")))
     groups = (variants.groupBy("variant")
               .agg(first("same").alias("same"), first("longer").alias("longer"), first("whole").alias("whole"),
