@@ -110,49 +110,45 @@ def frequent_billers(spark: SparkSession) -> DataFrame:
     return spark.sql(FREQUENT_BILLERS)
 
 
-def billing_trend(billing: DataFrame, chunks: int | None = None, keep_id: bool = False) -> DataFrame:
+def billing_trend(billing: DataFrame, keep_id: bool = False) -> DataFrame:
     """Per bill, in (billing_date NULLs first, billing_id, bill_amount) order
     within each customer: the mean of the known amounts of all earlier bills
     (the bill's own amount when there is none) and the previous bill's amount.
     Sorted by customer and that order.
 
     A per-customer window would put a whole account - possibly a large share
-    of all bills - in one task.  Instead the bills are range-partitioned on
-    the full sort key, so a large account spans several contiguous chunks;
-    running figures are computed inside each (chunk, customer) piece and
-    offset by the totals of the customer's earlier chunks (a second, small
-    window over chunk totals).
+    of all bills - in one task.  Instead running figures are computed inside
+    each (customer, billing month) piece and offset by the totals of the
+    customer's earlier months (a second, small window over month totals).
     """
-    spark = billing.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.asc_nulls_first("billing_date"), F.asc_nulls_first("billing_id"),
              F.asc_nulls_first("bill_amount")]
-    base = billing.select("customer_id", "billing_date", "billing_id", "bill_amount")
-    ranged = (base.repartitionByRange(n, F.asc_nulls_first("customer_id"), *order)
-              .withColumn("_chunk", F.spark_partition_id()))
+    # Bills without a date come first, as month 0.
+    month = F.coalesce(F.year("billing_date") * 12 + F.month("billing_date"), F.lit(0))
+    bills = billing.select("customer_id", "billing_date", "billing_id", "bill_amount", month.alias("_month"))
     amount = F.col("bill_amount").cast(MONEY)
 
-    piece = Window.partitionBy("_chunk", "customer_id").orderBy(*order)
+    piece = Window.partitionBy("customer_id", "_month").orderBy(*order)
     before = piece.rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(
+    local = bills.select(
         "*",
         F.sum(amount).over(before).alias("_sum"),
         F.count("bill_amount").over(before).alias("_n"),
         F.lag("bill_amount").over(piece).alias("_prev"),
         F.row_number().over(piece).alias("_pos"))
 
-    totals = ranged.groupBy("_chunk", "customer_id").agg(
-        F.sum(amount).alias("_chunk_sum"), F.count("bill_amount").alias("_chunk_n"),
-        F.max_by("bill_amount", F.struct("billing_date", "billing_id", "bill_amount"))
-        .alias("_chunk_last"))
-    earlier = Window.partitionBy("customer_id").orderBy("_chunk")
+    totals = bills.groupBy("customer_id", "_month").agg(
+        F.sum(amount).alias("_month_sum"), F.count("bill_amount").alias("_month_n"),
+        F.max_by("bill_amount", F.struct("billing_date", "billing_id", "bill_amount")).alias("_month_last"))
+    months = Window.partitionBy("customer_id").orderBy("_month")
+    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        "_chunk", "customer_id",
-        F.sum("_chunk_sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_c_sum"),
-        F.sum("_chunk_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_c_n"),
-        F.lag("_chunk_last").over(earlier).alias("_c_last"))
+        F.col("customer_id").alias("_customer"), F.col("_month").alias("_of"),
+        F.sum("_month_sum").over(earlier).alias("_c_sum"),
+        F.sum("_month_n").over(earlier).alias("_c_n"),
+        F.lag("_month_last").over(months).alias("_c_last"))
 
-    j = local.join(carry, ["_chunk", "customer_id"], "left")
+    j = local.join(carry, F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_month") == F.col("_of")))
     total = F.coalesce("_c_sum", F.lit(0)) + F.coalesce("_sum", F.lit(0))
     count = F.coalesce("_c_n", F.lit(0)) + F.coalesce("_n", F.lit(0))
     mean = F.when(count > 0, total.cast("double") / count)

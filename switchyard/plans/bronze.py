@@ -52,14 +52,16 @@ def landing_harmonize(spark: SparkSession, sources: Mapping[str, Source], out_di
     """Normalise the headers of the landing datasets and rewrite customers and
     plans as CSV with a header under ``out_dir/<name>`` for the bronze layer.
 
-    The CSV round trip trims surrounding spaces and turns empty values into
-    NULL.  Returns the rewritten customers, read back as text (phones keep
+    Surrounding spaces are trimmed and empty values become NULL; tabs, line
+    breaks and inner spaces stay.  Returns the rewritten customers, read back as text (phones keep
     their leading zeros; quoted line breaks are kept).
     """
     frames = read_landing(spark, sources)
     base = out_dir.rstrip("/")
     for name in rewrite:
-        csv_sink(frames[name], f"{base}/{name}")
+        df = frames[name]
+        trimmed = df.select(*[F.nullif(F.trim(F.col(c)), F.lit("")).alias(c) for c in df.columns])
+        csv_sink(trimmed, f"{base}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     customers = frames["customers"]
     schema = ", ".join(f"`{c}` string" for c in customers.columns)
     return csv_scan(spark, f"{base}/customers", schema, multiline=True)

@@ -78,12 +78,20 @@ def refresh_gold(spark: SparkSession, s: Mapping[str, DataFrame], database: str
 
 
 def read_silver_tables(spark: SparkSession, database: str = DATABASE) -> dict[str, DataFrame]:
-    """The published silver tables, columns in their documented order."""
+    """The published silver tables, columns in their documented order.
+
+    Partition folders store empty text as NULL.  Cleaned text in a partition
+    column is never NULL, so it is read back as empty.
+    """
     order = {"billing": silver.BILLING_COLUMNS, "customers": silver.CUSTOMER_COLUMNS,
              "ratings": silver.RATING_COLUMNS, "plans": silver.PLAN_COLUMNS,
              "devices": silver.DEVICE_COLUMNS}
-    return {name: read_table(spark, qualified(t, database)).select(*order[name])
-            for name, t in SILVER_TABLES.items()}
+    frames = {}
+    for name, table in SILVER_TABLES.items():
+        partition = silver.SILVER_SPEC[name][1]
+        df = read_table(spark, qualified(table, database)).select(*order[name])
+        frames[name] = df.fillna("", [partition]) if dict(df.dtypes)[partition] == "string" else df
+    return frames
 
 
 def refresh_medallion(spark: SparkSession, landing: Mapping[str, Source], work_dir: str,

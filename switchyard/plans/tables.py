@@ -58,16 +58,25 @@ def parquet_landing(data_dir: str, names=tuple(RAW_SCHEMAS)) -> dict[str, Source
 
 
 def production_landing(base: str) -> dict[str, Source]:
-    """Sources for the landing layout of the production feeds: billing,
-    customers and ratings as multi-line CSV, plans as CSV, devices as JSON
-    Lines, all read as text with the raw schemas."""
+    """Sources for the landing layout of the production feeds, one folder per dataset.
+
+    Billing, customers and ratings are multi-line CSV, plans CSV, devices JSON
+    Lines, billing increments CSV files of one batch each (in name order) and
+    calls Parquet.  Columns are found by header name, in any order and case.
+    """
     base = base.rstrip("/")
+
+    def source(name: str, format: str, **how) -> Source:
+        return Source(f"{base}/{name}", format, columns=RAW_SCHEMAS[name], **how)
+
     return {
-        "billing": Source(f"{base}/billing", "csv", RAW_SCHEMAS["billing"], multiline=True),
-        "customers": Source(f"{base}/customers", "csv", RAW_SCHEMAS["customers"], multiline=True),
-        "ratings": Source(f"{base}/ratings", "csv", RAW_SCHEMAS["ratings"], multiline=True),
-        "plans": Source(f"{base}/plans", "csv", RAW_SCHEMAS["plans"]),
-        "devices": Source(f"{base}/devices", "json", RAW_SCHEMAS["devices"]),
+        "billing": source("billing", "csv", multiline=True),
+        "billing_increments": source("billing_increments", "csv_batches"),
+        "customers": source("customers", "csv", multiline=True),
+        "ratings": source("ratings", "csv", multiline=True),
+        "plans": source("plans", "csv"),
+        "devices": source("devices", "json", options={"primitivesAsString": "true"}),
+        "calls": Source(f"{base}/calls/*.parquet"),
     }
 
 

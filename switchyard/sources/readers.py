@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from switchyard.operators.cleaning import rename_columns
+
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True, multiline: bool = False, **options: str) -> DataFrame:
@@ -29,9 +31,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """Read JSON Lines (one object per line)."""
-    reader = spark.read
+    reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -42,27 +44,48 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def select_by_name(df: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema`` (``name type, ...``), found by normalised
+    header name whatever their order.  A column that the files lack and a
+    value of another type are NULL; other columns are left out."""
+    df = rename_columns(df)
+    wanted = [column.split() for column in schema.split(",")]
+    return df.select(*[(F.col(name).try_cast(kind) if name in df.columns else F.lit(None).cast(kind)).alias(name)
+                       for name, kind in wanted])
+
+
 @dataclass(frozen=True)
 class Source:
-    """Where and how one landing dataset is read."""
+    """Where and how one landing dataset is read.
+
+    ``schema`` names the columns of a file by position; ``columns`` instead
+    picks them by header name (see ``select_by_name``).
+    """
 
     path: str
-    format: str = "parquet"          # parquet, csv or json
+    format: str = "parquet"          # parquet, csv, json or csv_batches (each CSV file a numbered batch)
     schema: StructType | str | None = None
     multiline: bool = False
     options: dict[str, str] = field(default_factory=dict)
+    columns: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        df = self._read_files(spark)
+        return select_by_name(df, self.columns) if self.columns else df
+
+    def _read_files(self, spark: SparkSession) -> DataFrame:
         if self.format == "csv":
             return csv_scan(spark, self.path, self.schema, multiline=self.multiline, **self.options)
         if self.format == "json":
-            return json_scan(spark, self.path, self.schema)
+            return json_scan(spark, self.path, self.schema, **self.options)
+        if self.format == "csv_batches":
+            return increment_scan(spark, self.path, self.schema, **self.options)
         if self.format == "parquet":
             return parquet_scan(spark, self.path)
         raise ValueError(f"unsupported format {self.format!r}")
 
 
-def increment_scan(spark: SparkSession, folder: str, schema: StructType | str,
+def increment_scan(spark: SparkSession, folder: str, schema: StructType | str | None,
                    glob: str = "*.csv", batch_column: str = "batch", **options: str) -> DataFrame:
     """Read every CSV file in ``folder`` as its own batch, in file-name order.
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def csv_sink(df: DataFrame, path: str, header: bool = True) -> None:
-    """Overwrite a CSV folder, with a header line.  Never point ``path`` at a
+def csv_sink(df: DataFrame, path: str, header: bool = True, **options: str | bool) -> None:
+    """Overwrite a CSV folder, with a header line and further writer ``options``.  Never point ``path`` at a
     folder the same plan reads: the overwrite deletes it before reading."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    df.write.mode("overwrite").options(header=header, **options).csv(path)
 
 
 def ensure_database(spark: SparkSession, table: str) -> None:

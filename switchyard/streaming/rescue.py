@@ -37,21 +37,25 @@ def _as_text(col, dtype: T.DataType, session_tz: str):
 def conform(df: DataFrame, target: T.StructType) -> DataFrame:
     """Conform one file's rows to ``target`` (all text columns).
 
-    Columns are matched by normalised name; a missing target column is NULL;
+    Columns are matched by normalised name, an exactly named one first; a missing target column is NULL;
     timestamps become ``yyyy-MM-dd HH:mm:ss`` text in UTC; every other column
-    goes into ``_rescued_data`` as a JSON object (NULL when there is none).
+    goes into ``_rescued_data`` as a JSON object (NULL when there is none),
+    under its own name where another column has the same normalised one.
     """
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    by_name = {normalize_name(f.name): f for f in df.schema.fields}
-    wanted = {f.name for f in target.fields}
+    by_name = {}
+    for field in sorted(df.schema.fields, key=lambda f: f.name != normalize_name(f.name)):
+        by_name.setdefault(normalize_name(field.name), field)
+    matched = {by_name[f.name].name for f in target.fields if f.name in by_name}
     cols = []
     for field in target.fields:
         src = by_name.get(field.name)
         cols.append((_as_text(F.col(f"`{src.name}`"), src.dataType, tz) if src else F.lit(None))
                     .cast(field.dataType).alias(field.name))
-    extra = [f for name, f in by_name.items() if name not in wanted]
+    extra = {f.name: normalize_name(f.name) if by_name[normalize_name(f.name)] is f else f.name
+             for f in df.schema.fields if f.name not in matched}
     if extra:
-        rescued = F.to_json(F.struct(*[F.col(f"`{f.name}`").alias(normalize_name(f.name)) for f in extra]),
+        rescued = F.to_json(F.struct(*[F.col(f"`{name}`").alias(label) for name, label in extra.items()]),
                             {"ignoreNullFields": "false"})
     else:
         rescued = F.lit(None).cast("string")

@@ -179,7 +179,7 @@ def test_clv_same_day_payment_and_repeated_customer(spark):
             r.daily_revenue) == (20.0, 2, 0, 10.0, None)
 
 
-def test_billing_trend_ties_and_chunks(spark):
+def test_billing_trend_ties(spark):
     d = dt.date(2024, 1, 1)
     bi = spark.createDataFrame([("B1", "C1", d, None, None, 10.0), ("B2", "C1", d, None, None, 20.0),
                                 ("B3", "C1", d, None, None, 60.0)], BILL)
@@ -187,13 +187,20 @@ def test_billing_trend_ties_and_chunks(spark):
     assert [(r.avg_bill_amount, r.previous_bill_amount) for r in rows] == [(10.0, None), (10.0, 10.0), (15.0, 20.0)]
 
 
-@pytest.mark.parametrize("chunks", [1, 3, 7])
-def test_billing_trend_same_for_any_chunking(spark, chunks):
-    rnd = random.Random(chunks)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_billing_trend_equals_running_over_each_account(spark, reuse):
+    rnd = random.Random(5)
     d = dt.date(2024, 1, 1)
-    rows = [(f"B{i:03d}", rnd.choice(["C1", "C1", "C1", "C2", None]), rnd.choice([None, d + dt.timedelta(rnd.randrange(9))]),
+    rows = [(f"B{i:03d}", rnd.choice(["C1", "C1", "C1", "C2", None]), rnd.choice([None, d + dt.timedelta(rnd.randrange(150))]),
              None, None, rnd.choice([None, float(rnd.randrange(100))])) for i in range(120)]
-    bi = spark.createDataFrame(rows, BILL).fillna({"customer_id": "Not Available"})
-    one = adhoc.billing_trend(bi, chunks=1).collect()
-    many = adhoc.billing_trend(bi, chunks=chunks).collect()
-    assert [tuple(r) for r in one] == [tuple(r) for r in many]
+    expected, seen, last = [], {}, {}
+    for bill, customer, date, _, _, amount in sorted(rows, key=lambda r: (r[1] or "", r[2] or dt.date.min, r[0])):
+        known = seen.setdefault(customer, [])
+        expected.append((customer, date, amount, sum(known) / len(known) if known else amount, last.get(customer)))
+        last[customer] = amount
+        known += [amount] if amount is not None else []
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        assert [tuple(r) for r in adhoc.billing_trend(spark.createDataFrame(rows, BILL)).collect()] == expected
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
