@@ -4,23 +4,24 @@ Each job takes ``(spark, data_dir)``, where ``data_dir`` holds one
 ``<dataset>.parquet`` per raw dataset (customers, billing,
 billing_increments, ratings, devices, plans, calls), builds the layers it
 needs lazily, performs the job's writes (gold, ad-hoc and layer tables go to
-the ``telecom`` and ``ad_hoc`` databases of the session catalog; streams and
-merges to a fresh run folder under the cluster's checkpoint folder) and
-returns the job's result as a DataFrame.
+the ``telecom`` and ``ad_hoc`` databases of the session catalog; merges to a
+fresh run folder under the cluster's checkpoint folder, streams to one that
+the next run over the same landing folder resumes) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import cleaning as C
 from switchyard.plans import accounts, adhoc, bronze, churn, fraud, incremental, profiles, refresh, reports, silver
 from switchyard.plans.tables import BATCH_DATASETS, STREAM_TABLE, parquet_landing, qualified, read_raw
-from switchyard.session import new_run_dir
-from switchyard.sources.sinks import ctas_if_absent, table_publish
+from switchyard.session import new_run_dir, resumable_dir
+from switchyard.sources.sinks import ctas_if_absent, ensure_database, point_table, read_table, table_publish
 from switchyard.streaming import calls as streams
 
 log = logging.getLogger(__name__)
@@ -391,30 +392,40 @@ def batch_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CALL_FILES = "calls*.parquet"
 PHONE_INDEX_TABLE = "customer_phone_index"
+CHURN_MODEL_TABLE = "churn_model"
+
+
+def _streamed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Point ``table`` at the output a stream keeps in ``path`` and read it."""
+    out = spark.read.parquet(path)
+    ensure_database(spark, qualified(table))
+    point_table(spark, qualified(table), path, out.schema)
+    return out
 
 
 def call_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the call files of ``data_dir`` into the raw call table."""
-    run = new_run_dir(spark, "call_stream_ingest")
-    streams.ingest_calls(spark, data_dir, f"{run}/{STREAM_TABLE}", f"{run}/_checkpoint", glob=CALL_FILES)
-    return spark.read.parquet(f"{run}/{STREAM_TABLE}")
+    """Append the call files that arrived in ``data_dir`` since the last run to
+    the raw call table, ``telecom.customer_stream_raw``."""
+    state = resumable_dir(spark, "call_stream_ingest", data_dir)
+    streams.ingest_calls(spark, data_dir, f"{state}/{STREAM_TABLE}", f"{state}/_checkpoint", glob=CALL_FILES)
+    return _streamed(spark, f"{state}/{STREAM_TABLE}", STREAM_TABLE)
 
 
 def fraud_customer_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match arriving calls to the silver customers, appending the pairs."""
-    run = new_run_dir(spark, "fraud_customer_match_stream")
+    """Match the calls that arrived since the last run to the silver customers, appending the pairs."""
+    state = resumable_dir(spark, "fraud_customer_match_stream", data_dir)
     customers = streams.publish_phone_index(_silver(spark, data_dir, "customers")["customers"],
                                             qualified(PHONE_INDEX_TABLE))
     feed = streams.call_stream(spark, data_dir, CALL_FILES)
-    streams.append_stream(streams.match_stream(feed, customers), f"{run}/pairs", f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/pairs")
+    streams.append_stream(streams.match_stream(feed, customers), f"{state}/pairs", f"{state}/_checkpoint")
+    return spark.read.parquet(f"{state}/pairs")
 
 
 def _maintained(spark, data_dir, job, report):
-    run = new_run_dir(spark, job)
+    state = resumable_dir(spark, job, data_dir)
     feed = streams.call_stream(spark, data_dir, CALL_FILES)
-    streams.maintain_report(feed, report, f"{run}/result", f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/result")
+    streams.maintain_report(feed, report, f"{state}/result", f"{state}/_checkpoint")
+    return spark.read.parquet(f"{state}/result")
 
 
 def fraud_calls_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,10 +445,10 @@ def fraud_calls_hourly_by_location(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def fraud_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the call feed and keep the three fraud tables current;
+    """Ingest newly arrived calls and bring the three fraud tables up to date;
     ``(layer, table_name, row_count)``."""
     customers = _silver(spark, data_dir, "customers")["customers"]
-    return refresh.refresh_fraud_stream(spark, data_dir, new_run_dir(spark, "fraud_stream_refresh"),
+    return refresh.refresh_fraud_stream(spark, data_dir, resumable_dir(spark, "fraud_stream_refresh", data_dir),
                                         customers, glob=CALL_FILES)
 
 
@@ -455,25 +466,36 @@ def _stored_churn_features(spark, data_dir):
     return spark.read.parquet(path)
 
 
-def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the churn model; returns its fit summary."""
-    from pyspark.ml import PipelineModel
-
-    features = _stored_churn_features(spark, data_dir)
+def _train_and_register(spark, features):
+    """Fit the churn model, save it and register its folder as the current one."""
     path = new_run_dir(spark, "churn_model") + "/model"
     churn.train_churn_model(features, path)
+    table_publish(spark.createDataFrame([(path,)], "path string"), qualified(CHURN_MODEL_TABLE),
+                  "Folder of the current churn model", "gold")
     # A freshly fitted model holds its training session and cannot be sent to tasks; the saved one can.
-    return churn.model_summary(PipelineModel.load(path), features)
+    return PipelineModel.load(path)
 
 
-def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the churn model, reload it and score every customer."""
-    from pyspark.ml import PipelineModel
+def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the churn model on four fifths of the customers and save it;
+    returns its fit on the others."""
+    features = _stored_churn_features(spark, data_dir)
+    held_out = F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0
+    return churn.model_summary(_train_and_register(spark, features.filter(~held_out)), features.filter(held_out))
+
 
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a churn probability per customer (``telecom.churn_risk_scores``),
+    scored with the saved model; without one, the model is trained first."""
     features = _stored_churn_features(spark, data_dir)
-    path = new_run_dir(spark, "churn_model") + "/model"
-    churn.train_churn_model(features, path)
-    return churn.score_customers(PipelineModel.load(path), features)
+    if spark.catalog.tableExists(qualified(CHURN_MODEL_TABLE)):
+        model = PipelineModel.load(read_table(spark, qualified(CHURN_MODEL_TABLE)).first().path)
+    else:
+        model = _train_and_register(spark, features)
+    # A customer with several records or tiers counts with the highest risk among them.
+    scores = (churn.score_customers(model, features).groupBy("customer_id")
+              .agg(F.max("churn_probability").alias("churn_probability")))
+    return _publish(scores, "churn_risk_scores", "Churn probability per customer")
 
 
 # ---- whole refreshes ----------------------------------------------------

@@ -14,7 +14,7 @@ from switchyard.plans.summaries import Summaries
 from switchyard.session import new_run_dir
 from switchyard.plans.tables import BRONZE_TABLES, DATABASE, SILVER_TABLES, STREAM_TABLE, qualified
 from switchyard.sources.readers import Source
-from switchyard.sources.sinks import parquet_multi_sink, read_table, table_publish
+from switchyard.sources.sinks import ensure_database, parquet_multi_sink, point_table, read_table, table_publish
 from switchyard.streaming import calls as streams
 
 GOLD_COMMENTS = {
@@ -142,7 +142,8 @@ def refresh_fraud_stream(spark: SparkSession, landing: str, work_dir: str, custo
                          glob: str = "*.parquet") -> DataFrame:
     """Run the call ingest and keep the three fraud tables current from the
     ingested feed, every query restartable from its checkpoint under
-    ``work_dir``.  Returns ``(layer, table_name, row_count)``."""
+    ``work_dir``, and point the catalog's tables at them.  Returns
+    ``(layer, table_name, row_count)``."""
     base = work_dir.rstrip("/")
     raw_path = f"{base}/{STREAM_TABLE}"
     streams.ingest_calls(spark, landing, raw_path, f"{base}/_checkpoints/ingest", glob=glob)
@@ -155,6 +156,9 @@ def refresh_fraud_stream(spark: SparkSession, landing: str, work_dir: str, custo
                             f"{base}/_checkpoints/duration")
     streams.maintain_report(feed, fraud.fraud_calls_by_location, targets["fraud_calls_by_location"],
                             f"{base}/_checkpoints/location")
+    ensure_database(spark, qualified(STREAM_TABLE))
+    for table, path in [(STREAM_TABLE, raw_path), *((fraud.FRAUD_TABLES[n], p) for n, p in targets.items())]:
+        point_table(spark, qualified(table), path, spark.read.parquet(path).schema)
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit("fraud").alias("layer"), F.lit(fraud.FRAUD_TABLES[n]).alias("table_name"),
                      "row_count")

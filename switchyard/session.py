@@ -8,6 +8,7 @@ is a folder below the SQL warehouse used instead.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def resumable_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The shared folder in which ``job`` keeps its progress over ``source``.
+
+    It is the same in every session, so a later run resumes where the last
+    one stopped.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark).rpartition("/")[0]
+    return f"{root.rstrip('/')}/switchyard/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` in shared storage."""
     return f"{checkpoint_root(spark)}/switchyard/{job}/{uuid.uuid4().hex}"

@@ -4,7 +4,8 @@ import random
 
 from pyspark.ml import PipelineModel
 
-from switchyard.plans import churn
+from switchyard.plans import churn, jobs
+from tests.helpers import data_dir
 
 FEATURES = ("customer_id string, tier string, system_status string, avg_rating int, total_transactions bigint, "
             "total_devices_used bigint, days_active bigint, suspended_status_count bigint")
@@ -34,3 +35,12 @@ def test_held_out_auc_and_scores(spark, tmp_path):
     scores = churn.score_customers(model, test)
     assert scores.count() == 200
     assert scores.filter("churn_probability < 0 OR churn_probability > 1").count() == 0
+
+
+def test_every_customer_gets_one_score_from_the_saved_model(spark):
+    folder = data_dir("sf0.001")
+    summary = jobs.churn_model_train(spark, folder).first()
+    path = spark.table("telecom.churn_model").first().path
+    scores = jobs.churn_risk_scores(spark, folder)
+    assert spark.table("telecom.churn_model").first().path == path
+    assert summary.rows > 0 and scores.count() == scores.select("customer_id").distinct().count() > 0

@@ -5,10 +5,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from switchyard.functions import NOT_AVAILABLE
 from switchyard.plans import bronze, refresh
+from switchyard.plans.tables import production_landing, read_raw
 from switchyard.sources.readers import Source
+from tests.helpers import data_dir
 
 
 def write(path, text):
@@ -84,3 +87,36 @@ def test_batch_clean_rules(spark, landing):
     assert [r.tier for r in cleaned["plans"].collect()] == ["Gold"]
     status = {r.name: r.status for r in refresh.batch_clean_job(raw, f"{base}/clean").collect()}
     assert set(status.values()) == {"written"}
+
+
+def test_refresh_of_the_production_landing_with_reordered_headers(spark):
+    base = tempfile.mkdtemp(prefix="production-")
+    raw = read_raw(spark, data_dir("sf0.001"))
+    for name, df in raw.items():
+        df = df.drop("batch") if name == "billing_increments" else df
+        renamed = df.select(*[F.col(c).alias(c.replace("_", " ").title()) for c in reversed(df.columns)])
+        if name == "calls":
+            df.write.parquet(f"{base}/{name}")
+        elif name == "devices":
+            renamed.write.json(f"{base}/{name}")
+        elif name == "billing_increments":
+            renamed.dropDuplicates(["Billing Id"]).coalesce(1).write.csv(f"{base}/{name}", header=True)
+        else:
+            renamed.write.csv(f"{base}/{name}", header=True)
+    landing = production_landing(base)
+    read = {name: source.read(spark) for name, source in landing.items()}
+    assert {name: df.columns for name, df in read.items()} == {name: df.columns for name, df in raw.items()}
+    for name, key in (("customers", "customer_id"), ("devices", "imei_tac"), ("billing", "due_date")):
+        values = lambda df: df.filter(F.trim(key) != "").groupBy(F.trim(key).alias("v")).count()
+        assert values(read[name]).exceptAll(values(raw[name])).isEmpty()
+    counts = {(r.layer, r.table_name): r.row_count
+              for r in refresh.refresh_medallion(spark, landing, f"{base}/work").collect()}
+    assert len(counts) == 21 and min(counts.values()) > 0
+
+
+def test_harmonised_values_keep_tabs_and_line_breaks(spark):
+    base = tempfile.mkdtemp(prefix="tabs-")
+    write(f"{base}/customers/part.csv", 'Customer Id,Full Name\n" C1 ","\tAnn\n"\nC2,\n')
+    sources = {"customers": Source(f"{base}/customers", "csv", multiline=True)}
+    out = bronze.landing_harmonize(spark, sources, f"{base}/out", rewrite=("customers",))
+    assert sorted(map(tuple, out.collect())) == [("C1", "\tAnn\n"), ("C2", None)]

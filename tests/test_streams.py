@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from switchyard.plans import fraud
+from switchyard.plans import fraud, jobs
 from switchyard.plans.silver import silver_customers
 from switchyard.streaming import calls as streams
 from switchyard.streaming import rescue
@@ -102,3 +102,29 @@ def test_schema_rescue_keeps_every_row(spark):
         F.date_format(F.try_to_timestamp("start_time", F.lit("yyyy-MM-dd HH:mm:ss")),
                       "yyyy-MM-dd HH:mm:ss").alias("s"))
     assert rows(late.select(F.col("start_time").alias("s"))) == rows(expected_start)
+
+
+def test_columns_with_colliding_names_are_rescued(spark):
+    target = spark.createDataFrame([], "start_time string").schema
+    row = spark.createDataFrame([("a", "b", "c")], "`Start Time` string, start_time string, `Net Op` string")
+    out = rescue.conform(row, target).first()
+    assert (out.start_time, out._rescued_data) == ("b", '{"Start Time":"a","net_op":"c"}')
+
+
+def test_stream_jobs_resume_over_a_growing_landing_folder(spark):
+    landing, files, calls = split_calls(spark, 2)
+    spark.read.parquet(f"{data_dir('sf0.01')}/customers.parquet").write.parquet(f"{landing}/customers.parquet")
+    reports = {jobs.fraud_calls_by_location_stream: fraud.fraud_calls_by_location,
+               jobs.call_duration_by_reason_stream: fraud.call_duration_by_reason}
+    for name in files:
+        land(landing, [name])
+        jobs.call_stream_ingest(spark, landing)
+        jobs.fraud_stream_refresh(spark, landing)
+        for job in reports:
+            job(spark, landing)
+    assert rows(jobs.call_stream_ingest(spark, landing)) == rows(calls)
+    assert rows(spark.table("telecom.customer_stream_raw")) == rows(calls)
+    for job, report in reports.items():
+        assert rows(job(spark, landing)) == rows(report(calls))
+    customers = silver_customers(spark.read.parquet(f"{landing}/customers.parquet"))
+    assert spark.table("telecom.fraudIdentification").count() == fraud.fraud_customer_match(calls, customers).count()
