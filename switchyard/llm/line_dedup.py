@@ -74,6 +74,22 @@ def _variants(lines: DataFrame) -> DataFrame:
             .select("e.variant", "e.kind", "at"))
 
 
+def _mark_likely(rows: DataFrame, wanted: DataFrame, keys: list[str], wanted_keys: list[str]) -> DataFrame:
+    """``rows`` with a column ``_likely``, true for each row whose keys are in ``wanted`` and for few others.
+
+    Each wanted key sets one of 2^25 bits, kept as at most 2^19 rows of 64
+    bits whatever the size of the corpus, so the bits can be broadcast and the
+    text of the other rows need not be shuffled.
+    """
+    word = lambda columns: F.shiftrightunsigned(F.xxhash64(*columns), 45)
+    bit = lambda columns: F.xxhash64(*columns).bitwiseAND(F.lit(63)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit(wanted_keys))
+    bits = wanted.groupBy(word(wanted_keys).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    likely = F.coalesce(F.bit_get("_bits", bit(keys)) == 1, F.lit(False))
+    return (rows.withColumn("_word", word(keys)).join(F.broadcast(bits), "_word", "left")
+            .withColumn("_likely", likely).drop("_word", "_bits"))
+
+
 def within_one_edit(a: str, b: str) -> Column:
     """Whether two lines differ by at most one word substituted, inserted or deleted."""
     x, y = F.split(a, " "), F.split(b, " ")
@@ -89,11 +105,11 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
     """``(at, kept)``: distinct lines that have an earlier line within one edit, and the earliest such line."""
     anchors = distinct.select("at", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    wanted = (anchors.join(shared, "anchor").select("at.doc", "at.line_no").distinct()
-              .groupBy("doc").agg(F.collect_list("line_no").alias("line_nos")))
-    lines = (docs.select(F.col(id).alias("doc"), F.split(text, "\n").alias("lines")).join(wanted, "doc")
-             .select("doc", "lines", F.explode("line_nos").alias("line_no"))
-             .select("doc", "line_no", F.get("lines", F.col("line_no")).alias("line")))
+    wanted = materialise(anchors.join(shared, "anchor").select("at.doc", "at.line_no").distinct(), "candidate_lines")
+    every_line = docs.select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    place = ["doc", "line_no"]
+    # An inner join stays behind the filter; a semi join would be moved before it and shuffle every line.
+    lines = _mark_likely(every_line, wanted, place, place).filter("_likely").drop("_likely").join(wanted, place)
     lines = materialise(lines, "lines_with_partners")
     # Dealt by document, the lines are shuffled as text; their words then stay in place.
     variants = materialise(_variants(lines.repartition("doc")), "line_variants")
@@ -136,9 +152,14 @@ def deduplicate_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     ``n_lines`` and ``n_removed``.  A text that only repeats earlier lines
     becomes empty; a null text stays null.
     """
-    removed = (repeated_lines(docs, id, text, min_words).groupBy(id).agg(F.collect_list("line_no").alias("_removed"))
-               .withColumnRenamed(id, "_doc"))
-    joined = docs.join(removed, docs[id] == F.col("_doc"), "left").drop("_doc")
+    removed = (repeated_lines(docs, id, text, min_words).groupBy(F.col(id).alias("_doc"))
+               .agg(F.collect_list("line_no").alias("_removed")))
+    removed = materialise(removed, "removed_lines")
+    marked = _mark_likely(docs, removed, [id], ["_doc"])
+    # Only documents that lose lines are shuffled to meet their list.
+    joined = (marked.filter("_likely").join(removed, F.col(id) == F.col("_doc"), "left").drop("_doc")
+              .unionByName(marked.filter("NOT _likely").withColumn("_removed", F.lit(None).cast("array<int>")))
+              .drop("_likely"))
     lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
