@@ -113,6 +113,10 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
     lines = materialise(lines, "lines_with_partners")
     # Dealt by document, the lines are shuffled as text; their words then stay in place.
     variants = materialise(_variants(lines.repartition("doc")), "line_variants")
+    # Most variants occur once.  They are found by their hashes alone, so only the others are shuffled with their lines.
+    repeated = materialise(variants.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("variant"),
+                           "repeated_variants")
+    variants = _mark_likely(variants, repeated, ["variant"], ["variant"]).filter("_likely").drop("_likely")
     first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("at")))
     groups = (variants.groupBy("variant")
               .agg(first("same").alias("same"), first("longer").alias("longer"), first("whole").alias("whole"),
@@ -138,10 +142,12 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
     table = materialise(line_table(docs, id, text, min_words), "lines")
     groups = table.groupBy("key").agg(F.min("at").alias("at"), F.first("anchors").alias("anchors"), F.count(F.lit(1)).alias("n"))
     groups = materialise(groups, "distinct_lines")
-    near = _near_links(docs, groups, id, text)
-    origin = (groups.join(near, "at", "left").filter("n > 1 OR kept IS NOT NULL")
-              .select("key", F.coalesce("kept", "at").alias("kept")))
-    return (table.select("at", "key").join(origin, "key").filter("at != kept")
+    near = materialise(_near_links(docs, groups, id, text), "near_lines")
+    # Only lines with a copy or a near copy are shuffled to meet the line that is kept for them.
+    origin = (_mark_likely(groups, near, ["at"], ["at"]).filter("n > 1 OR _likely").join(near, "at", "left")
+              .filter("n > 1 OR kept IS NOT NULL").select("key", F.coalesce("kept", "at").alias("kept")))
+    origin = materialise(origin, "kept_lines")
+    return (_mark_likely(table.select("at", "key"), origin, ["key"], ["key"]).filter("_likely").join(origin, "key").filter("at != kept")
             .select(F.col("at.doc").alias(id), "at.line_no", F.col("kept.doc").alias("kept_id"), F.col("kept.line_no").alias("kept_line_no")))
 
 
