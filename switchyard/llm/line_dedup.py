@@ -90,6 +90,18 @@ def _mark_likely(rows: DataFrame, wanted: DataFrame, keys: list[str], wanted_key
             .withColumn("_likely", likely).drop("_word", "_bits"))
 
 
+def _likely_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, and few others.
+
+    Most keys occur once.  Counting short hashes of the keys finds them without
+    shuffling whole rows.
+    """
+    short = rows.withColumn("_short", F.hash(key))
+    repeated = short.groupBy("_short").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_short")
+    repeated = materialise(repeated, f"repeated_{key}")
+    return _mark_likely(short, repeated, ["_short"], ["_short"]).filter("_likely").drop("_likely", "_short")
+
+
 def within_one_edit(a: str, b: str) -> Column:
     """Whether two lines differ by at most one word substituted, inserted or deleted."""
     x, y = F.split(a, " "), F.split(b, " ")
@@ -103,7 +115,7 @@ def within_one_edit(a: str, b: str) -> Column:
 
 def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> DataFrame:
     """``(at, kept)``: distinct lines that have an earlier line within one edit, and the earliest such line."""
-    anchors = distinct.select("at", F.explode("anchors").alias("anchor"))
+    anchors = _likely_repeated(distinct.select("at", F.explode("anchors").alias("anchor")), "anchor")
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     wanted = materialise(anchors.join(shared, "anchor").select("at.doc", "at.line_no").distinct(), "candidate_lines")
     every_line = docs.select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
@@ -113,10 +125,7 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
     lines = materialise(lines, "lines_with_partners")
     # Dealt by document, the lines are shuffled as text; their words then stay in place.
     variants = materialise(_variants(lines.repartition("doc")), "line_variants")
-    # Most variants occur once.  They are found by their hashes alone, so only the others are shuffled with their lines.
-    repeated = materialise(variants.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("variant"),
-                           "repeated_variants")
-    variants = _mark_likely(variants, repeated, ["variant"], ["variant"]).filter("_likely").drop("_likely")
+    variants = _likely_repeated(variants, "variant")
     first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("at")))
     groups = (variants.groupBy("variant")
               .agg(first("same").alias("same"), first("longer").alias("longer"), first("whole").alias("whole"),
@@ -124,8 +133,11 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
     partner = (F.when(F.col("kind") == "same", F.col("same")).when(F.col("kind") == "longer", F.col("whole"))
                .otherwise(F.col("longer")))
     pairs = variants.join(groups, "variant").select("at", partner.alias("kept")).filter("kept < at").distinct()
-    one, other = lines.select(F.struct("doc", "line_no").alias("at"), "line"), lines.select(
-        F.struct("doc", "line_no").alias("kept"), F.col("line").alias("kept_line"))
+    pairs = materialise(pairs, "line_pairs")
+    lines = lines.select(F.struct("doc", "line_no").alias("at"), "line")
+    one = _mark_likely(lines, pairs, ["at"], ["at"]).filter("_likely").drop("_likely")
+    other = (_mark_likely(lines, pairs, ["at"], ["kept"]).filter("_likely")
+             .select(F.col("at").alias("kept"), F.col("line").alias("kept_line")))
     return (pairs.join(one, "at").join(other, "kept").filter(within_one_edit("line", "kept_line"))
             .groupBy("at").agg(F.min("kept").alias("kept")))
 
