@@ -163,21 +163,27 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
             .select(F.col("at.doc").alias(id), "at.line_no", F.col("kept.doc").alias("kept_id"), F.col("kept.line_no").alias("kept_line_no")))
 
 
-def deduplicate_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 10,
+                      broadcast_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` with every repeated line (see ``repeated_lines``) cut out of ``text``.
 
     Every row stays, with its other columns; two columns are added:
     ``n_lines`` and ``n_removed``.  A text that only repeats earlier lines
-    becomes empty; a null text stays null.
+    becomes empty; a null text stays null.  The numbers of the lines to cut are
+    broadcast if they take at most ``broadcast_bytes``; beyond that, the
+    documents that lose lines are shuffled to meet them.
     """
     removed = (repeated_lines(docs, id, text, min_words).groupBy(F.col(id).alias("_doc"))
                .agg(F.collect_list("line_no").alias("_removed")))
     removed = materialise(removed, "removed_lines")
-    marked = _mark_likely(docs, removed, [id], ["_doc"])
-    # Only documents that lose lines are shuffled to meet their list.
-    joined = (marked.filter("_likely").join(removed, F.col(id) == F.col("_doc"), "left").drop("_doc")
-              .unionByName(marked.filter("NOT _likely").withColumn("_removed", F.lit(None).cast("array<int>")))
-              .drop("_likely"))
+    row_bytes = 64 + F.octet_length(F.col("_doc").cast("string")) + 4 * F.size("_removed")
+    if (removed.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+        joined = docs.join(F.broadcast(removed), F.col(id) == F.col("_doc"), "left").drop("_doc")
+    else:
+        marked = _mark_likely(docs, removed, [id], ["_doc"])
+        joined = (marked.filter("_likely").join(removed, F.col(id) == F.col("_doc"), "left").drop("_doc")
+                  .unionByName(marked.filter("NOT _likely").withColumn("_removed", F.lit(None).cast("array<int>")))
+                  .drop("_likely"))
     lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")

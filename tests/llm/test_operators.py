@@ -167,6 +167,8 @@ def test_repeated_lines_equal_brute_force(spark, empty):
     assert result[1].text is None and result[2].text == "" and result[0].line == "clash"
     for i, text, _ in rows:
         assert result[3 * i].text == "\n".join(t for n, t in enumerate(text.split("\n")) if (i, n) not in want)
+    shuffled = line_dedup.deduplicate_lines(df, broadcast_bytes=0)
+    assert {r.doc_id: r for r in shuffled.select(*next(iter(result.values())).__fields__).collect()} == result
     assert line_dedup.deduplicate_lines(empty).count() == 0
 
 
