@@ -35,16 +35,18 @@ def _anchors() -> Column:
 
 
 def line_table(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """``(at, key, anchors)`` for every line of at least ``min_words`` words.
+    """``(at, key, anchors)`` for every line that is not blank.
 
     ``at`` is (document id, line number), by which lines are ordered; ``key``
-    are two independent 64-bit hashes that stand for the line's text.
+    are two independent 64-bit hashes that stand for the line's text.  Lines
+    under ``min_words`` words have no anchors, so only exact copies meet them.
     """
     lines = docs.select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return (lines.withColumn("n_words", F.size(F.split("line", " "))).filter(F.col("n_words") >= min_words)
+    anchors = F.when(F.col("n_words") >= min_words, _anchors()).otherwise(F.array().cast("array<bigint>"))
+    return (lines.filter(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("n_words", F.size(F.split("line", " ")))
             .select(F.struct("doc", "line_no").alias("at"),
                     F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("key"),
-                    _anchors().alias("anchors")))
+                    anchors.alias("anchors")))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -145,15 +147,16 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
     """``(id, line_no, kept_id, kept_line_no)`` for every line that repeats an earlier one.
 
-    Lines are ordered by document id and position.  A line of at least
-    ``min_words`` space-separated words is repeated if an earlier line equals
-    it or is one word edit away; the named line is the earliest such one.
-    Shorter lines, blank ones included, are never repeated: they recur by
-    chance.  Null texts have no lines.  Ids are distinct.
+    Lines are ordered by document id and position.  A line is repeated if an
+    earlier line equals it or, where both have at least ``min_words``
+    space-separated words, is one word edit away; the named line is the
+    earliest such one.  Blank lines are never repeated: they only set
+    paragraphs apart.  Null texts have no lines.  Ids are distinct.
     """
     table = materialise(line_table(docs, id, text, min_words), "lines")
     groups = table.groupBy("key").agg(F.min("at").alias("at"), F.first("anchors").alias("anchors"), F.count(F.lit(1)).alias("n"))
-    groups = materialise(groups, "distinct_lines")
+    # A line that occurs once and is too short for near copies has no part in what follows.
+    groups = materialise(groups.filter("n > 1 OR size(anchors) > 0"), "distinct_lines")
     near = materialise(_near_links(docs, groups, id, text), "near_lines")
     # Only lines with a copy or a near copy are shuffled to meet the line that is kept for them.
     origin = (_mark_likely(groups, near, ["at"], ["at"]).filter("n > 1 OR _likely").join(near, "at", "left")

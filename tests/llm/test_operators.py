@@ -159,7 +159,8 @@ def test_repeated_lines_equal_brute_force(spark, empty):
     found = {(r.doc_id // 3, r.line_no): (r.kept_id // 3, r.kept_line_no) for r in line_dedup.repeated_lines(df).collect()}
     want = {}
     for i, line in enumerate(lines):
-        earlier = next((j for j in range(i) if len(line) >= 10 and len(lines[j]) >= 10 and one_edit(line, lines[j])), None)
+        near = lambda other: len(line) >= 10 and len(other) >= 10 and one_edit(line, other)
+        earlier = next((j for j in range(i) if line == lines[j] or near(lines[j])), None)
         if earlier is not None:
             want[divmod(i, 5)] = divmod(earlier, 5)
     assert set(found) == set(want)
@@ -172,6 +173,16 @@ def test_repeated_lines_equal_brute_force(spark, empty):
     assert line_dedup.deduplicate_lines(empty).count() == 0
 
 
+def test_short_lines_lose_exact_copies_only(spark):
+    # Made-up lines: a short notice, one without spaces, near copies of both, and blank lines of several kinds.
+    first = "All rights reserved.\n\n这是一个没有空格的段落。\n \t\n\u3000\nAll rights reserved."
+    second = "All rights kept.\n\n这是一个没有空格的段落。\n \t\n\u3000\nAll rights reserved.\n这是一个没有空格的段落！"
+    df = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    result = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.deduplicate_lines(df).collect()}
+    assert result == {1: ("All rights reserved.\n\n这是一个没有空格的段落。\n \t\n\u3000", 1),
+                      2: ("All rights kept.\n\n \t\n\u3000\n这是一个没有空格的段落！", 2)}
+
+
 def test_quality_measures_equal_brute_force(docs, texts, empty):
     rows = {r.doc_id: r for r in quality_rules.quality_verdicts(docs).collect()}
     for i, text in enumerate(texts):
