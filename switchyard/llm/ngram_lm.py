@@ -1,12 +1,13 @@
-"""Interpolated modified Kneser-Ney bigram model over a whole corpus.
-
-Counting runs in two shuffles.  Tasks first merge the bigrams of their own
-texts and deal them out by the hash of the first word; each of those shards
-then holds all followers of its words, and deals what it knows about each
-second word (its count and number of distinct predecessors) out by that
-word's hash.  Either shard stores its share as sorted arrays of word hashes in
-the shared folder.  Workers map these files into memory and look up many
-words at a time in sorted order, so a batch touches every file once.
+"""Interpolated modified Kneser-Ney n-gram model over a whole corpus.
+
+Counting runs in one shuffle per order.  Tasks first merge the n-grams of
+their own texts and deal them out by the hash of the context, the words before
+the last; each of those shards then holds all followers of its contexts, and
+deals what it knows about each n-gram without its first word (its count and
+number of distinct predecessors) out in the same way, down to single words.
+Every shard stores its share as sorted arrays of hashes in the shared folder.
+Workers map these files into memory and look up many words at a time in sorted
+order, so a batch touches every file once.
 """
 
 from __future__ import annotations
@@ -28,16 +29,20 @@ from switchyard.session import new_run_dir
 # White space is never part of a word, so these two cannot clash with one.
 START, END = np.uint64(xxh64_intdigest(b" ")), np.uint64(xxh64_intdigest(b"\n"))
 
-# Arrays of a follower file: words with followers, how many of these occurred twice, where the lists of
-# followers seen once and more often end; then both lists (32-bit hashes, sorted per word) and the counts.
-FOLLOWERS = ("<u8", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4")
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+# Arrays of a follower file: contexts, the sums of their counts, and contexts seen only once in all; for the
+# first, how many followers occurred twice and where the lists of followers seen once and more often end; then
+# both lists (32-bit hashes, sorted per context), the counts, and the one follower of each context seen once.
+FOLLOWERS = ("<u8", "<u8", "<u8", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4")
 # Arrays of a word file: words, occurrences, distinct predecessors.
 WORDS = ("<u8", "<i8", "<u4")
-PARTS = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("runs", pa.binary()), ("others", pa.binary()),
-                   ("counts", pa.binary()), ("path", pa.string()), ("sizes", pa.list_(pa.int64())), ("stats", pa.list_(pa.int64()))])
-PARTS_SQL = ("shard int, words binary, runs binary, others binary, counts binary, path string, "
+PARTS = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("grams", pa.binary()), ("counts", pa.binary()), ("occurrences", pa.binary()),
+                   ("length", pa.int32()), ("path", pa.string()), ("sizes", pa.list_(pa.int64())), ("stats", pa.list_(pa.int64()))])
+PARTS_SQL = ("shard int, words binary, grams binary, counts binary, occurrences binary, length int, path string, "
              "sizes array<long>, stats array<long>")
-LISTING = "kind string, shard int, path string, sizes array<long>, stats array<long>"
+LISTED = ["shard", "length", "path", "sizes", "stats"]
+LISTING = "shard int, length int, path string, sizes array<long>, stats array<long>"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -62,20 +67,54 @@ def texts_in_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[
         yield rows, hashes
 
 
-def contexts(hashes: list[np.ndarray]) -> np.ndarray:
-    """The word before each word; START before the first of a text."""
-    return np.concatenate([x for h in hashes for x in ([START], h[:-1])]).astype(np.uint64)
+def n_grams(hashes: list[np.ndarray], order: int) -> list[np.ndarray]:
+    """For each word, the ``order - 1`` words before it, farthest first, and itself; START before a text."""
+    return [np.concatenate([np.append(np.repeat(START, back), h)[:len(h)] for h in hashes]) for back in range(order - 1, -1, -1)]
+
+
+def sequence_hash(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each sequence of words; that of a single word is its own."""
+    total = words[0]
+    for word in words[1:]:
+        total = total * MIX + word
+    return total
+
+
+def home(grams: list[np.ndarray]) -> np.ndarray:
+    """The hash by which n-grams are dealt out: that of their context, or of the word if there is none."""
+    return sequence_hash(grams[:-1] or grams)
 
 
-def summed(keys: tuple[np.ndarray, ...], *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct rows of ``keys`` in sorted order, and each of ``values`` summed over equal rows."""
-    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-    keys = tuple(k[order] for k in keys)
+def summed(grams: list[np.ndarray], *values: np.ndarray) -> tuple[list[np.ndarray], ...]:
+    """Distinct n-grams sorted by ``home`` and last word, and each of ``values`` summed over equal ones."""
+    order = np.lexsort((grams[-1], home(grams)))
+    grams = [g[order] for g in grams]
     new = np.ones(len(order), bool)
     if len(order):
-        new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+        new[1:] = np.any([g[1:] != g[:-1] for g in grams], axis=0)
     starts = np.flatnonzero(new)
-    return *(k[starts] for k in keys), *(np.add.reduceat(v[order], starts) if len(starts) else v[:0] for v in values)
+    return [g[starts] for g in grams], *(np.add.reduceat(v[order], starts) if len(starts) else v[:0] for v in values)
+
+
+def squeezed(array: np.ndarray) -> bytes:
+    """``array`` compressed with equal bytes of its numbers side by side, after its length."""
+    planes = np.ascontiguousarray(array.view(np.uint8).reshape(-1, array.itemsize).T)
+    return len(array).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, kind: str) -> np.ndarray:
+    length, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], length * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, length).T).view(kind).ravel()
+
+
+def packed(grams: list[np.ndarray], counts: np.ndarray, occurrences: np.ndarray) -> dict[str, bytes]:
+    """N-grams as places in a list of their distinct words, which takes far fewer bytes than their hashes."""
+    words, place = np.unique(np.concatenate(grams), return_inverse=True)
+    place = place.astype("<u4").reshape(len(grams), -1)
+    order = np.lexsort(place[::-1])
+    return {"words": words.tobytes(), "grams": squeezed(place[:, order].ravel()),
+            "counts": squeezed(counts[order].astype("<i8")), "occurrences": squeezed(occurrences[order].astype("<i8"))}
 
 
 def shard_bounds(words: np.ndarray, shift: int, shards: int) -> np.ndarray:
@@ -105,13 +144,13 @@ class Model:
     """Listing of the model's files and the totals that probabilities need."""
 
     shards: int
-    followers: list
-    words: list
+    followers: dict[int, dict]
+    words: dict
     tokens: int
     types: int
     texts: int
     bigrams: int
-    bigram_discounts: np.ndarray
+    follower_discounts: dict[int, np.ndarray]
     word_discounts: np.ndarray
     word_rest: float
 
@@ -120,78 +159,87 @@ class Model:
         return 64 - (self.shards.bit_length() - 1)
 
 
-def train(docs: DataFrame, text: str = "text", shard_bytes: int = 16 << 20, block: int = 1_500_000) -> Model:
-    """Count the bigrams of every text of ``docs`` and store the model in the shared folder."""
+def train(docs: DataFrame, text: str = "text", order: int = 3, shard_bytes: int = 16 << 20, block: int = 1_500_000) -> Model:
+    """Count the n-grams of up to ``order`` (2 or more) words of every text of ``docs`` and store the model in the shared folder."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text)).alias("n"), F.count(F.lit(1)).alias("rows")).first()
     shards = 1 << max(0, math.ceil(math.log2(max(1, (size.n or 0) / shard_bytes))))
     shift, folder = 64 - (shards.bit_length() - 1), new_run_dir(spark, "ngram_lm")
 
+    def dealt(grams: list[np.ndarray], counts: np.ndarray, occurrences: np.ndarray) -> list[dict]:
+        grams, counts, occurrences = summed(grams, counts, occurrences)
+        bounds = shard_bounds(home(grams), shift, shards)
+        return [{"shard": shard} | packed([g[a:b] for g in grams], counts[a:b], occurrences[a:b])
+                for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+
+    def gathered(parts: pa.Table, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        column = lambda name: np.concatenate([np.empty(0, "<i8"), *(unsqueezed(x, "<i8") for x in parts[name].to_pylist() if x)])
+        grams = [np.frombuffer(words, "<u8")[unsqueezed(x, "<u4")].reshape(length, -1)
+                 for words, x in zip(parts["words"].to_pylist(), parts["grams"].to_pylist()) if x]
+        return summed(list(np.concatenate([np.empty((length, 0), "<u8"), *grams], axis=1)), column("counts"), column("occurrences"))
+
+    def listed_before(parts: pa.Table) -> list[dict]:
+        """Listings of stored files travel with the n-grams to the last step."""
+        return [r for r in parts.select(LISTED).to_pylist() if r["path"]]
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes in texts_in_blocks(batches, block):
-            before, after = contexts(hashes), np.concatenate(hashes)
-            before, after, counts = summed((before, after), np.ones(len(after), np.int64))
-            bounds = shard_bounds(before, shift, shards)
-            rows = []
-            for shard, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
-                if low < high:
-                    words, runs = np.unique(before[low:high], return_counts=True)
-                    rows.append({"shard": shard, "words": words.tobytes(), "runs": runs.astype("<u4").tobytes(),
-                                 "others": after[low:high].tobytes(), "counts": counts[low:high].astype("<u4").tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, PARTS)
-
-    def store_followers(parts: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.frombuffer(b"".join(parts[name].to_pylist()), kind)
-        before, after, counts = summed((np.repeat(column("words", "<u8"), column("runs", "<u4")), column("others", "<u8")),
-                                       column("counts", "<u4").astype(np.int64))
-        shard = parts["shard"][0].as_py()
-        words, place = np.unique(before, return_inverse=True)
-        short = after.astype(np.uint32)
-        order = np.lexsort((short, place))
-        once = counts[order] == 1
-        ends = lambda chosen: np.cumsum(np.bincount(place[order][chosen], minlength=len(words))).astype("<u4")
-        arrays = [words, np.bincount(place[counts == 2], minlength=len(words)).astype("<u4"), ends(once), ends(~once),
-                  short[order][once], short[order][~once], np.minimum(counts[order][~once], 2**32 - 1).astype("<u4")]
-        path = f"{folder}/followers-{shard}-{xxh64_intdigest(before.tobytes()):x}"
-        write_arrays(path, arrays)
-        after, predecessors, occurrences = summed((after,), np.ones(len(after), np.int64), counts)
-        bounds = shard_bounds(after, shift, shards)
-        rows = [{"shard": to, "words": after[a:b].tobytes(), "runs": predecessors[a:b].astype("<u4").tobytes(),
-                 "others": b"", "counts": occurrences[a:b].astype("<i8").tobytes()}
-                for to, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-        # The listing of the file travels with the words to one of the next shards.
-        rows.append({"shard": shard, "words": b"", "runs": b"", "others": b"", "counts": b"", "path": path,
-                     "sizes": [len(a) for a in arrays], "stats": [shard, *count_of_counts(counts)]})
-        return pa.Table.from_pylist(rows, PARTS)
+            grams = n_grams(hashes, order)
+            ones = np.ones(len(grams[-1]), np.int64)
+            yield pa.RecordBatch.from_pylist(dealt(grams, ones, ones), PARTS)
+
+    def store_followers(length: int):
+        def store(parts: pa.Table) -> pa.Table:
+            grams, counts, occurrences = gathered(parts, length)
+            shard = parts["shard"][0].as_py()
+            contexts, place, followers = np.unique(home(grams), return_inverse=True, return_counts=True)
+            lone = (followers[place] == 1) & (counts == 1)
+            lone_contexts, lone_followers = home(grams)[lone], grams[-1][lone].astype("<u4")
+            contexts, place = np.unique(home(grams)[~lone], return_inverse=True)
+            short, count = grams[-1][~lone].astype("<u4"), counts[~lone]
+            by_hash = np.lexsort((short, place))
+            short, count, place = short[by_hash], count[by_hash], place[by_hash]
+            once = count == 1
+            number = lambda chosen: np.bincount(place[chosen], minlength=len(contexts))
+            arrays = [contexts, np.bincount(place, count, len(contexts)).astype("<u8"), lone_contexts,
+                      number(count == 2).astype("<u4"), np.cumsum(number(once)).astype("<u4"), np.cumsum(number(~once)).astype("<u4"),
+                      short[once], short[~once], np.minimum(count[~once], 2**32 - 1).astype("<u4"), lone_followers]
+            path = f"{folder}/followers-{length}-{shard}-{xxh64_intdigest(home(grams).tobytes()):x}"
+            write_arrays(path, arrays)
+            # A start has nothing before it, so what follows it keeps its count; the rest counts distinct predecessors.
+            rows = dealt(grams[1:], np.where(grams[1] == START, counts, 1), occurrences)
+            listing = {"shard": shard, "length": length, "path": path, "sizes": [len(a) for a in arrays], "stats": count_of_counts(counts)}
+            return pa.Table.from_pylist([*rows, *listed_before(parts), listing], PARTS)
+        return store
 
     def store_words(parts: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.frombuffer(b"".join(parts[name].to_pylist()), kind)
-        words, predecessors, occurrences = summed((column("words", "<u8"),), column("runs", "<u4").astype(np.int64),
-                                                  column("counts", "<i8"))
+        (words,), predecessors, occurrences = gathered(parts, 1)
         shard = parts["shard"][0].as_py()
         path = f"{folder}/words-{shard}-{xxh64_intdigest(words.tobytes()):x}"
         arrays = [words, occurrences, predecessors.astype("<u4")]
         write_arrays(path, arrays)
-        listed = [{"kind": "followers", "shard": r["stats"][0], "path": r["path"], "sizes": r["sizes"], "stats": r["stats"][1:]}
-                  for r in parts.select(["path", "sizes", "stats"]).to_pylist() if r["path"]]
-        listed.append({"kind": "words", "shard": shard, "path": path, "sizes": [len(a) for a in arrays],
-                       "stats": [*count_of_counts(predecessors), int(predecessors.sum()), int(occurrences.sum())]})
-        return pa.Table.from_pylist(listed, pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("path", pa.string()),
-                                                       ("sizes", pa.list_(pa.int64())), ("stats", pa.list_(pa.int64()))]))
-
-    listing = materialise(docs.select(text).mapInArrow(split, PARTS_SQL)
-                          .groupBy("shard").applyInArrow(store_followers, PARTS_SQL)
-                          .groupBy("shard").applyInArrow(store_words, LISTING), "ngram_lm_listing").collect()
-    files = {kind: sorted((r for r in listing if r.kind == kind), key=lambda r: r.shard) for kind in ("followers", "words")}
+        listing = {"shard": shard, "length": 1, "path": path, "sizes": [len(a) for a in arrays],
+                   "stats": [*count_of_counts(predecessors), int(predecessors.sum()), int(occurrences.sum())]}
+        # Listings keep the shard of their file, which need not be the one they arrived in.
+        return pa.Table.from_pylist([*listed_before(parts), listing], pa.schema([PARTS.field(name) for name in LISTED]))
+
+    parts = docs.select(text).mapInArrow(split, PARTS_SQL)
+    for length in range(order, 1, -1):
+        parts = parts.groupBy("shard").applyInArrow(store_followers(length), PARTS_SQL)
+    listing = materialise(parts.groupBy("shard").applyInArrow(store_words, LISTING), "ngram_lm_listing").collect()
+    files = {length: [r for r in listing if r.length == length] for length in range(1, order + 1)}
     add = lambda rows, n: np.sum([r.stats for r in rows], axis=0).tolist() if rows else [0] * n
-    *word_counts, bigrams, tokens = add(files["words"], 6)
-    types = sum(r.sizes[0] for r in files["words"])
+    *word_counts, bigrams, tokens = add(files[1], 6)
+    types = sum(r.sizes[0] for r in files[1])
     word_discounts = discounts(*word_counts)
     frequent = types - word_counts[0] - word_counts[1]
     rest = float(word_discounts[1:] @ [word_counts[0], word_counts[1], frequent]) / bigrams if bigrams else 1.0
-    place = lambda rows: {r.shard: (r.path, list(r.sizes)) for r in rows}
-    return Model(shards, place(files["followers"]), place(files["words"]), tokens, types, size.rows, bigrams,
-                 discounts(*add(files["followers"], 4)), word_discounts, rest)
+    place = {length: {r.shard: (r.path, list(r.sizes)) for r in rows} for length, rows in files.items()}
+    words = place.pop(1)
+    return Model(shards, place, words, tokens, types, size.rows, bigrams,
+                 {length: discounts(*add(files[length], 4)) for length in place}, word_discounts, rest)
 
 
 class Scorer:
@@ -199,7 +247,8 @@ class Scorer:
 
     def __init__(self, model: Model):
         self.model = model
-        self.follower_files = {s: open_arrays(path, FOLLOWERS, sizes) for s, (path, sizes) in model.followers.items()}
+        self.follower_files = {length: {s: open_arrays(path, FOLLOWERS, sizes) for s, (path, sizes) in files.items()}
+                               for length, files in model.followers.items()}
         self.word_files = {s: open_arrays(path, WORDS, sizes) for s, (path, sizes) in model.words.items()}
 
     def word_counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,50 +263,58 @@ class Scorer:
                 found[:, part] = np.where(known, occurrences[at], 0), np.where(known, predecessors[at], 0)
         return found[0], found[1]
 
-    def pair_counts(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each pair, and the discount mass of its first word; ``before`` is sorted."""
-        counts, mass = np.zeros(len(before), np.int64), np.zeros(len(before))
+    def follower_counts(self, length: int, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count of each word after its context, the context's total and its discount mass; ``before`` is sorted."""
+        counts, totals, mass = np.zeros(len(before), np.int64), np.zeros(len(before), np.int64), np.zeros(len(before))
         bounds = shard_bounds(before, self.model.shift, self.model.shards)
-        after, d = after.astype(np.uint32), self.model.bigram_discounts
-        for shard, (keys, twice, once_end, more_end, once, more, more_counts) in self.follower_files.items():
-            part = np.arange(bounds[shard], bounds[shard + 1])
-            if not len(part) or not len(keys):
-                continue
-            at = np.minimum(np.searchsorted(keys, before[part]), len(keys) - 1)
-            known = keys[at] == before[part]
-            part, at = part[known], at[known]
+        after, d = after.astype(np.uint32), self.model.follower_discounts[length]
+        for shard, arrays in self.follower_files[length].items():
+            keys, sums, lone, twice, once_end, more_end, once, more, more_counts, lone_followers = arrays
+            here = np.arange(bounds[shard], bounds[shard + 1])
+            part, at = find_sorted(lone, before, here)
+            totals[part], mass[part], counts[part] = 1, d[1], lone_followers[at] == after[part]
+            part, at = find_sorted(keys, before, here)
             begin = lambda ends: np.where(at > 0, ends[at - 1], 0).astype(np.int64)
             low, high = begin(once_end), once_end[at].astype(np.int64)
             low_more, high_more = begin(more_end), more_end[at].astype(np.int64)
             n_once, n_twice = high - low, twice[at].astype(np.int64)
+            totals[part] = sums[at]
             mass[part] = d[1] * n_once + d[2] * n_twice + d[3] * (high_more - low_more - n_twice)
             single, _ = find_in_ranges(once, low, high, after[part])
             several, where = find_in_ranges(more, low_more, high_more, after[part])
             counts[part] = np.where(single, 1, 0)
             counts[part[several]] = more_counts[where[several]]
-        return counts, mass
+        return counts, totals, mass
 
     def score(self, hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: known tokens, add-0.1 unigram score and model score (both log10)."""
-        m, after, before = self.model, np.concatenate(hashes), contexts(hashes)
+        m = self.model
+        *before, after = n_grams(hashes, max(m.followers))
         distinct, place = np.unique(after, return_inverse=True)
         occurrences, predecessors = (x[place] for x in self.word_counts(distinct))
         starts = np.cumsum([0, *map(len, hashes[:-1])])
-        context_total = np.append(0, occurrences[:-1])
-        context_total[starts] = m.texts
-        order = np.argsort(before, kind="stable")
-        counts, mass = np.empty(len(after), np.int64), np.empty(len(after))
-        counts[order], mass[order] = self.pair_counts(before[order], after[order])
         taken = lambda c, d: np.maximum(c - d[np.minimum(c, 3)], 0)
-        lower = m.word_rest / (m.types + 1) + taken(predecessors, m.word_discounts) / max(1, m.bigrams)
-        seen = (mass > 0) & (context_total > 0)
-        total = np.maximum(context_total, 1)
-        p = np.where(seen, taken(counts, m.bigram_discounts) / total + mass / total * lower, lower)
+        p = m.word_rest / (m.types + 1) + taken(predecessors, m.word_discounts) / max(1, m.bigrams)
+        for length in sorted(m.followers):
+            context = sequence_hash(before[1 - length:])
+            order = np.argsort(context, kind="stable")
+            counts, totals, mass = self.follower_counts(length, context[order], after[order])
+            total = np.maximum(totals, 1)
+            p[order] = np.where(totals > 0, taken(counts, m.follower_discounts[length]) / total + mass / total * p[order], p[order])
         base = np.log10((occurrences + 0.1) / (m.tokens + 0.1 * (m.types + 1)))
         return (np.add.reduceat((occurrences > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
                 np.add.reduceat(np.log10(p), starts))
 
 
+def find_sorted(keys: np.ndarray, wanted: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``part`` whose ``wanted`` is in the sorted ``keys``, and where."""
+    if not len(keys):
+        return part[:0], part[:0]
+    at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
+    known = keys[at] == wanted[part]
+    return part[known], at[known]
+
+
 def find_in_ranges(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Binary search of each ``wanted[i]`` in ``values[low[i]:high[i]]``: found or not, and where."""
     low, end = low.copy(), high
@@ -302,7 +359,7 @@ def held_out(id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % 10 == 0, F.lit(True))
 
 
-def corpus_scores(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def corpus_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Train on all but the held-out documents and score every one; see ``score_texts``."""
-    scores = score_texts(docs, train(docs.filter(~held_out(id)), text), id, text)
+    scores = score_texts(docs, train(docs.filter(~held_out(id)), text, order), id, text)
     return scores.select(id, held_out(id).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

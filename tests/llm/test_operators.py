@@ -277,3 +277,34 @@ def test_language_model_is_a_distribution(spark, docs, texts, empty):
     total += 10 ** (scorer.score([ngram_lm.word_hashes("the")])[2][0] - before)
     assert total == pytest.approx(1, abs=1e-9)
     assert ngram_lm.corpus_scores(empty).count() == 0
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_brute_force(spark, order):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choice("abcdeffff") for _ in range(pick.randint(0, 12))) for _ in range(60)]
+    words = [[*["<"] * (order - 1), *t.split(), ">"] for t in texts]
+    counts = {order: Counter(tuple(w[i:i + order]) for w in words for i in range(len(w) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter()
+        for gram, c in counts[n + 1].items():
+            counts[n][gram[1:]] += c if gram[1] == "<" else 1
+    cut = {n: ngram_lm.discounts(*(list(c.values()).count(k) for k in (1, 2, 3, 4))) for n, c in counts.items()}
+
+    def p(gram):
+        n = len(gram)
+        if not n:
+            return 1 / (len(counts[1]) + 1)
+        after = [c for g, c in counts[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        own = counts[n][gram]
+        return (own - cut[n][min(own, 3)] + sum(cut[n][min(c, 3)] for c in after) * p(gram[1:])) / sum(after)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = ngram_lm.train(df, order=order, shard_bytes=100)
+    unseen = [*texts[:10], "a new b c a", "e d c b a a a"]
+    scored = ngram_lm.score_texts(spark.createDataFrame(list(enumerate(unseen)), "doc_id long, text string"), model)
+    for r in scored.collect():
+        w = [*["<"] * (order - 1), *unseen[r.doc_id].split(), ">"]
+        assert r.score == pytest.approx(sum(np.log10(p(tuple(w[i:i + order]))) for i in range(len(w) - order + 1)))
