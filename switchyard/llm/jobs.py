@@ -21,9 +21,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of ids and bytes."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = byte_bpe.encode_texts(read(spark, data_dir, "documents"), ranks)
-    return byte_bpe.id_digests(byte_bpe.decode_ids(tokens, ranks))
+    return byte_bpe.round_trip_digests(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +62,5 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of every document under a bigram model of the corpus."""
+    """The probability of every document under a trigram model of the corpus."""
     return ngram_lm.corpus_scores(read(spark, data_dir, "documents"))

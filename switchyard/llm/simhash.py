@@ -1,11 +1,10 @@
 """SimHash fingerprints and groups of documents whose fingerprints nearly agree.
 
 Distinct fingerprints are partitioned by their Hamming distances to a few
-vantage fingerprints.  By the triangle inequality two fingerprints that differ
-in ``r`` bits lie at distances to any vantage point that differ by at most
-``r``, so a fingerprint only visits the shards whose distance rings it can
-reach; all others are pruned.  Each shard reports a spanning forest of its
-links, never all pairs, and connected components join the shards.
+vantage fingerprints, measured on a part of the bits on which two near copies
+must agree, and each shard is searched with a vantage-point tree.  Shards
+report a spanning forest of their links, never all pairs, and connected
+components join the shards.
 """
 
 from __future__ import annotations
@@ -57,77 +56,121 @@ def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingl
     return rows.mapInArrow(compute, "key long, bits long").withColumnRenamed("key", id)
 
 
-def local_links(members: np.ndarray, probes: np.ndarray, radius: int, block: int = 256) -> np.ndarray:
-    """Component label of each fingerprint in ``concat(members, probes)``, linking
-    probes to members within ``radius`` bits.
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` (of each point, the smallest point linked to it so far) after adding the links ``a[i]`` - ``b[i]``."""
+    while len(a):
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, label[a], low)
+        np.minimum.at(label, label[b], low)
+        while not np.array_equal(label, label[label]):
+            label = label[label]
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+    return label
 
-    Both sides are ordered by their distance to the first member; a block of
-    probes is compared only with members whose distance the triangle
-    inequality allows.
+
+def tree_links(bits: np.ndarray, radius: int, leaf: int = 128, held: int = 1 << 20) -> np.ndarray:
+    """Component label of each of the distinct fingerprints ``bits``, linking those
+    within ``radius`` bits.
+
+    A vantage-point tree: each node takes one member as its vantage point and
+    parts the others at the median distance to it.  All fingerprints search
+    the tree together; one whose distance to the vantage point differs from
+    the median by more than ``radius`` skips the other half.
     """
-    values, index = np.unique(np.concatenate([members, probes]), return_inverse=True)
-    label = np.arange(len(values))
-    member_at, probe_at = index[:len(members)], index[len(members):]
-    to_vantage = np.bitwise_count(values ^ members[0]).astype(np.int16)
-    member_at = member_at[np.argsort(to_vantage[member_at], kind="stable")]
-    probe_at = probe_at[np.argsort(to_vantage[probe_at], kind="stable")]
-    rings = to_vantage[member_at]
-    for start in range(0, len(probe_at), block):
-        some = probe_at[start:start + block]
-        low, high = np.searchsorted(rings, [to_vantage[some[0]] - radius, to_vantage[some[-1]] + radius + 1])
-        near = member_at[low:high]
-        close = np.bitwise_count(values[some][:, None] ^ values[near]) <= radius
-        close &= some[:, None] != near
-        for row in np.flatnonzero(close.any(axis=1)):
-            joined = np.unique(label[np.append(near[close[row]], some[row])])
-            if len(joined) > 1:
-                label[np.isin(label, joined)] = joined[0]
-    return label[index]
-
-
-def near_links(groups: DataFrame, radius: int = 2, shard_rows: int = 4096, ring: int = 4) -> DataFrame:
+    everything = np.arange(len(bits))
+    label, found = everything, []
+
+    def search(members: np.ndarray, queries: np.ndarray) -> None:
+        nonlocal label
+        if len(members) > leaf:
+            vantage = bits[members[0]]
+            to_member = np.bitwise_count(bits[members] ^ vantage)
+            middle = int(np.partition(to_member, len(members) // 2)[len(members) // 2])
+            near = to_member < middle
+            # Equal distances cannot be parted; the node is then scanned like a leaf.
+            if near.any():
+                to_query = np.bitwise_count(bits[queries] ^ vantage)
+                search(members[near], queries[to_query < middle + radius])
+                search(members[~near], queries[to_query >= max(0, middle - radius)])
+                return
+        for start in range(0, len(members), leaf):
+            some = members[start:start + leaf]
+            for at in range(0, len(queries), 1 << 13):
+                part = queries[at:at + (1 << 13)]
+                query, member = np.nonzero(np.bitwise_count(bits[part][:, None] ^ bits[some]) <= radius)
+                forward = part[query] < some[member]
+                found.append((part[query[forward]], some[member[forward]]))
+                if sum(len(a) for a, _ in found) > held:
+                    label = merge_labels(label.copy(), *map(np.concatenate, zip(*found)))
+                    found.clear()
+
+    search(everything, everything)
+    return merge_labels(label.copy(), *map(np.concatenate, zip(*found))) if found else label
+
+
+def part_masks(mask: int, parts: int) -> list[int]:
+    """The set bits of ``mask`` dealt out evenly to ``parts`` masks."""
+    places = [i for i in range(64) if mask >> i & 1]
+    return [sum(1 << i for i in places[part::parts]) for part in range(parts)]
+
+
+def signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def near_links(groups: DataFrame, radius: int = 2, shard_rows: int = 4096, splits: int = 3) -> DataFrame:
     """``(src, dst)`` links that connect all ``groups (bits, first)`` whose bits
     differ in at most ``radius`` places, directly or through others.
 
-    ``bits`` must be distinct.  Shards with more than ``shard_rows``
-    fingerprints are compared in blocks of that size, so no task holds more
-    than two blocks.
+    ``bits`` must be distinct.  The bits are parted into ``radius + 1`` sets.
+    Two fingerprints within the radius agree on one set at least, so measured
+    on that set they are equally far from every vantage point and fall into
+    the same shard: each row visits ``radius + 1`` shards, whatever the size of
+    the table.  The rows of a shard with over ``shard_rows`` fingerprints are
+    parted again by the bits not yet used, at most ``splits`` times; what is
+    left in one shard then differs in few bits, which bounds its size.
     """
-    if ring < 2 * radius:
-        raise ValueError("a distance ring must be at least twice as wide as the radius")
-    rows = groups.count()
-    levels = max(0, math.ceil(math.log(max(rows, 1) / shard_rows, 3.5)))
-    # A few fingerprints of the data, chosen by hash, serve as vantage points.
-    vantage = [r.bits for r in groups.orderBy(F.xxhash64("bits")).select("bits").limit(levels).collect()]
-    home, homes_and_visits = F.lit(0).cast("long"), groups.withColumn("shard", F.lit(0).cast("long"))
-    for point in vantage:
-        distance = F.bit_count(F.col("bits").bitwiseXOR(F.lit(point)))
-        home = home * 64 + F.floor(distance / ring)
-        reached = F.array_distinct(F.array(F.floor(F.greatest(distance - radius, F.lit(0)) / ring),
-                                           F.floor((distance + radius) / ring)))
-        homes_and_visits = (homes_and_visits.withColumn("_ring", F.explode(reached))
-                            .withColumn("shard", F.col("shard") * 64 + F.col("_ring")).drop("_ring"))
-    # If a can reach the shard of b then b can reach that of a: one direction suffices.
-    visits = homes_and_visits.filter(F.col("shard") >= home)
-    sizes = (groups.groupBy(home.alias("shard")).agg(F.count(F.lit(1)).alias("n"))
-             .select("shard", F.ceil(F.col("n") / shard_rows).alias("blocks")))
-    block = F.pmod(F.xxhash64("bits", "shard"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    visits = visits.withColumn("is_home", F.col("shard") == home).join(sizes, "shard").withColumn("own", block)
-    members = visits.filter("is_home").select("shard", "own", every.alias("other"), "bits", "first", F.lit(True).alias("member"))
-    probes = visits.select("shard", every.alias("own"), F.col("own").alias("other"), "bits", "first", F.lit(False).alias("member"))
+    wanted = max(1, groups.count() / (shard_rows / 2))
+    # The commonest distance on a third of the bits holds about a sixth of all rows.
+    points = [r.bits for r in groups.orderBy(F.xxhash64("bits")).select("bits").limit(math.ceil(math.log(wanted, 6))).collect()]
+    shards = F.lit(math.ceil(wanted * (radius + 1)))
+    finished, todo, masks = None, groups, {0: 0}
+    for level in range(splits + 1):
+        choices, masks_below = [], {}
+        for path, used in masks.items():
+            for number, mask in enumerate(part_masks(~used & (2**64 - 1), radius + 1)):
+                own = path * (radius + 1) + number
+                masks_below[own] = used | mask
+                on_part = lambda other: F.bit_count(F.col("bits").bitwiseXOR(F.lit(other)).bitwiseAND(F.lit(signed(mask))))
+                # Deeper down, only fingerprints that agree on every bit used so far meet again.
+                key = [on_part(p) for p in points] if level == 0 else [F.col("bits").bitwiseAND(F.lit(signed(used | mask)))]
+                choices.append((path, F.struct(F.lit(own).alias("path"), F.xxhash64(F.lit(level), F.lit(own), *key).alias("key"))))
+        masks = masks_below
+        if level == 0:
+            visits = F.array(*[choice for _, choice in choices])
+        else:
+            by_path = {path: F.array(*[c for p, c in choices if p == path]) for path, _ in choices}
+            visits = F.coalesce(*[F.when(F.col("path") == path, array) for path, array in by_path.items()])
+        rows = (todo.withColumn("visit", F.explode(visits))
+                .select("bits", "first", F.col("visit.path").alias("path"),
+                        (F.pmod("visit.key", shards) + level * shards).alias("shard")))
+        if level < splits:
+            rows = materialise(rows, "fingerprint_visits")
+            crowded = rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > shard_rows).select("shard")
+            crowded = materialise(crowded, "crowded_shards")
+            todo, rows = rows.join(crowded, "shard", "left_semi"), rows.join(crowded, "shard", "left_anti")
+        finished = rows if finished is None else finished.unionByName(rows)
+        if level == splits or crowded.isEmpty():
+            break
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("member", ascending=False, kind="stable")
-        bits, n = shard["bits"].to_numpy().view(np.uint64), int(shard["member"].sum())
-        if not n or n == len(bits):
-            return pd.DataFrame({"src": [], "dst": []}, dtype="int64")
-        links = pd.DataFrame({"src": shard["first"].to_numpy(), "label": local_links(bits[:n], bits[n:], radius)})
+        shard = shard.drop_duplicates("bits")
+        links = pd.DataFrame({"src": shard["first"].to_numpy(), "label": tree_links(shard["bits"].to_numpy().view(np.uint64), radius)})
         links["dst"] = links.groupby("label")["src"].transform("min")
-        return links.loc[links["src"] != links["dst"], ["src", "dst"]].drop_duplicates()
+        return links.loc[links["src"] != links["dst"], ["src", "dst"]]
 
-    return (members.unionByName(probes).groupBy("shard", "own", "other")
-            .applyInPandas(link, "src long, dst long"))
+    return finished.select("shard", "bits", "first").groupBy("shard").applyInPandas(link, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,

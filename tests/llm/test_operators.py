@@ -61,13 +61,22 @@ def test_token_counts_equal_the_tokenizer(docs, texts, empty):
 def test_byte_bpe_round_trip(docs, texts, empty):
     path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
     whole: tiktoken.Encoding = byte_bpe.encoding(path)
-    tokens = byte_bpe.encode_texts(docs, path, piece=50)
-    for row in byte_bpe.decode_ids(tokens, path).collect():
-        assert row.ids == whole.encode_ordinary(texts[row.doc_id] or "")
-        assert bytes(row.bytes) == (texts[row.doc_id] or "").encode()
-    digest = {r.doc_id: r for r in byte_bpe.id_digests(byte_bpe.decode_ids(tokens, path)).collect()}
-    assert digest[9].ids_sha256 == hashlib.sha256(np.array(whole.encode_ordinary(texts[9]), "<u4").tobytes()).hexdigest()
-    assert byte_bpe.encode_texts(empty, path).count() == 0
+    ids = {r.doc_id: r.ids for r in byte_bpe.encode_texts(docs, path, piece=50).collect()}
+    raw = {r.doc_id: bytes(r.bytes) for r in byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path).collect()}
+    digests = {r.doc_id: tuple(r)[1:] for r in byte_bpe.round_trip_digests(docs, path, piece=50).collect()}
+    for i, text in enumerate(texts):
+        want = whole.encode_ordinary(text or "")
+        assert ids[i] == want and raw[i] == (text or "").encode()
+        assert digests[i] == (len(want), hashlib.sha256(np.array(want, "<u4").tobytes()).hexdigest(),
+                              hashlib.sha256(raw[i]).hexdigest())
+    assert byte_bpe.encode_texts(empty, path).count() == byte_bpe.round_trip_digests(empty, path).count() == 0
+
+
+def test_ids_leave_a_task_in_bounded_slices():
+    rows = iter([(i, np.zeros(1 if i % 50 else 900)) for i in range(200)])
+    parts = list(byte_bpe.slices(rows, 1000))
+    assert [key for keys, _ in parts for key in keys] == list(range(200))
+    assert max(sum(map(len, values)) for _, values in parts) < 2000
 
 
 def test_packing_places_every_id_once(docs, texts, empty):
@@ -116,29 +125,40 @@ def test_simhash_groups_equal_all_pairs(spark, docs, texts, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
-def test_links_across_many_small_shards(spark):
+@pytest.mark.parametrize("shard_rows", [8, 64])
+def test_links_across_many_small_shards(spark, shard_rows):
     pick = random.Random(1)
-    values = {pick.getrandbits(64) for _ in range(60)}
-    values |= {v ^ (1 << pick.randrange(64)) ^ (1 << pick.randrange(64)) for v in list(values) for _ in range(3)}
-    signed = [v - (1 << 64) if v >> 63 else v for v in sorted(values)]
+    values = {0, 2**64 - 1, *(pick.getrandbits(64) for _ in range(60))}
+    flipped = lambda v, places: v ^ sum(1 << i for i in set(pick.choices(places, k=2)))
+    values |= {flipped(v, range(64)) for v in list(values) for _ in range(3)}
+    # One large group whose members differ in a few bits only.
+    hot = pick.getrandbits(64)
+    for _ in range(6):
+        values |= {flipped(v, range(20, 40)) for v in [hot, *pick.sample(sorted(values), 40)]}
+        values |= {flipped(hot, range(20, 40)) for _ in range(60)}
+    signed = [simhash.signed(v) for v in sorted(values)]
     groups = spark.createDataFrame(list(enumerate(signed)), "first long, bits long")
-    links = simhash.near_links(groups, shard_rows=8).collect()
-    linked = defaultdict(set)
-    for r in links:
-        linked[r.src].add(r.dst)
-        linked[r.dst].add(r.src)
-
-    def reach(start):
-        seen, todo = {start}, [start]
-        while todo:
-            for j in linked[todo.pop()] - seen:
-                seen.add(j)
-                todo.append(j)
-        return seen
-
-    near = lambda i, j: ((signed[i] ^ signed[j]) & (2**64 - 1)).bit_count() <= 2
-    for i in range(len(signed)):
-        assert {j for j in range(len(signed)) if near(i, j)} <= reach(i)
+    root = np.arange(len(signed))
+    links = np.array([(r.src, r.dst) for r in simhash.near_links(groups, shard_rows=shard_rows).collect()])
+    found = simhash.merge_labels(root.copy(), links[:, 0], links[:, 1])
+    bits = np.array(sorted(values), np.uint64)
+    near = np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 2)
+    want = list(range(len(bits)))
+    for a, b in zip(*map(np.ndarray.tolist, near)):
+        if want[a] != want[b]:
+            low, high = sorted((want[a], want[b]))
+            want = [low if w == high else w for w in want]
+    assert found.tolist() == want
+
+
+def test_vantage_point_tree_equals_a_full_scan():
+    pick = np.random.default_rng(2)
+    centres = pick.integers(0, 2**63, 150, dtype=np.uint64)
+    bits = np.unique(np.concatenate([centres, centres ^ np.uint64(5), centres[:50] ^ np.uint64(15), np.arange(200, dtype=np.uint64)]))
+    near = np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 2)
+    want = simhash.merge_labels(np.arange(len(bits)), *near)
+    assert simhash.tree_links(bits, 2, leaf=4, held=50).tolist() == want.tolist()
+    assert len(set(want.tolist())) > 100
 
 
 def one_edit(a, b):
