@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.llm import byte_bpe, line_dedup, ngram_lm, packing, quality_classifier, quality_rules, simhash, topk_search, warc
+from switchyard.llm import (byte_bpe, collocations, line_dedup, ngram_lm, packing, quality_classifier, quality_rules, secret_scan,
+                            simhash, topk_search, warc)
 from switchyard.llm import token_counts as counts
 from switchyard.llm.pretokens import tokenizer_file
 
@@ -64,3 +65,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a trigram model of the corpus."""
     return ngram_lm.corpus_scores(read(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and passwords in every document, by pattern and by a network trained on what the patterns found."""
+    return secret_scan.finding_digests(secret_scan.find_secrets(read(spark, data_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of 2 to 5 words that occur together 100 times or more."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
