@@ -9,11 +9,14 @@ weighted by how often its chunk occurs: copied text costs no more than one copy.
 
 A phrase can only be frequent if its parts are, so each length counts just the
 phrases whose two shorter parts passed; what passed lies in sorted files that
-workers map into memory.
+workers map into memory.  These passes tell phrases apart by a few more bits of
+a hash than the size of the corpus needs, so that now and then a rare phrase
+passes too; the last pass counts the words themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from switchyard.llm.key_sets import KeySet, OpenKeySet, store_keys
+from switchyard.llm.key_sets import COUNTS, KeySet, OpenKeySet, dealt_counts, store_frequent, summed
 from switchyard.llm.pretokens import WordMemory
 from switchyard.llm.storage import materialise
 
@@ -92,7 +95,8 @@ def chunk_dictionary(docs: DataFrame, text: str, lang: str, overlap: int, modulu
 class ChunkBlock:
     """The tokens of several chunks in a row, with the weight of each token's chunk."""
 
-    def __init__(self, batch: pa.RecordBatch, overlap: int):
+    def __init__(self, batch: pa.RecordBatch, overlap: int, bits: int):
+        self.cut = np.uint64(64 - bits)
         self.languages = languages = batch["lang"].to_pylist()
         hashes = [np.frombuffer(h, np.uint64) for h in batch["hashes"].to_pylist()]
         lengths = np.fromiter(map(len, hashes), np.int64, len(hashes))
@@ -108,7 +112,8 @@ class ChunkBlock:
         self.hashes = hashes ^ np.array([seed[name] for name in languages], np.uint64)[self.row]
 
     def keys(self, length: int) -> np.ndarray:
-        return window_hashes(self.hashes, length).view(np.int64)
+        # The upper bits of a product are the well-mixed ones.
+        return (window_hashes(self.hashes, length) * MIX) >> self.cut
 
     def whole(self, length: int) -> np.ndarray:
         """Whether the tokens from each place on are ``length`` words of one piece."""
@@ -129,14 +134,7 @@ def longer(shorter: np.ndarray, block: ChunkBlock, length: int) -> np.ndarray:
     return shorter[:-1] & shorter[1:] & block.whole(length)
 
 
-def summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    return keys[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights[:0]
-
-
-def frequent_keys(chunks: DataFrame, length: int, shorter: KeySet | None, minimum: int, overlap: int,
+def frequent_keys(chunks: DataFrame, length: int, shorter: KeySet | None, minimum: int, overlap: int, bits: int,
                   held: int = 1 << 21) -> KeySet:
     """The keys of all phrases of ``length`` words that occur ``minimum`` times or more, given those
     of one word less."""
@@ -144,12 +142,12 @@ def frequent_keys(chunks: DataFrame, length: int, shorter: KeySet | None, minimu
         passed, keys, weights = shorter and shorter.open(), [], []
 
         def totals() -> pa.RecordBatch:
-            found = summed(np.concatenate([np.empty(0, np.int64), *keys]), np.concatenate([np.empty(0, np.int64), *weights]))
+            counts = dealt_counts(np.concatenate([np.empty(0, np.uint64), *keys]), np.concatenate([np.empty(0, np.int64), *weights]), minimum)
             keys.clear(), weights.clear()
-            return pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["key", "n"])
+            return counts
 
         for batch in batches:
-            block = ChunkBlock(batch, overlap)
+            block = ChunkBlock(batch, overlap, bits)
             places = block.whole(1)
             if passed:
                 places = longer(in_set(block.keys(length - 1), block.whole(length - 1), passed), block, length)
@@ -160,50 +158,55 @@ def frequent_keys(chunks: DataFrame, length: int, shorter: KeySet | None, minimu
                 yield totals()
         yield totals()
 
-    counts = (chunks.select("lang", "continued", "copies", "hashes").mapInArrow(count, "key long, n long")
-              .groupBy("key").agg(F.sum("n").alias("n")))
-    return store_keys(counts.filter(F.col("n") >= minimum), f"frequent_phrases_{length}")
+    counts = chunks.select("lang", "continued", "copies", "hashes").mapInArrow(count, COUNTS)
+    return store_frequent(counts, minimum, f"frequent_phrases_{length}")
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, minimum: int = 100,
-                  modulus: int = 32) -> tuple[DataFrame, DataFrame]:
+                  modulus: int = 128) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n_words, n)`` for every phrase of up to ``longest`` words with at least
     ``minimum`` occurrences, and ``(lang, total)``, the number of words of each language."""
     overlap = longest - 1
     chunks = materialise(chunk_dictionary(docs, text, lang, overlap, modulus), "phrase_chunks")
+    # Four million words for each 2**32 keys: few phrases share one, whatever the size.
+    tokens = chunks.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] or 1
+    bits = 32 + max(0, math.ceil(math.log2(tokens / (1 << 22))))
     passed: list[KeySet] = []
     for length in range(1, longest):
-        passed.append(frequent_keys(chunks, length, passed[-1] if passed else None, minimum, overlap))
+        passed.append(frequent_keys(chunks, length, passed[-1] if passed else None, minimum, overlap, bits))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = [keys.open() for keys in passed]
+        opened, counts = [keys.open() for keys in passed], Counter()
+
+        def rows() -> pa.RecordBatch:
+            columns = list(zip(*counts)) or [(), (), ()]
+            numbers = list(counts.values())
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.binary()),
+                                               pa.array(columns[2], pa.int32()), pa.array(numbers, pa.int64())], ["lang", "phrase", "n_words", "n"])
+
         for batch in batches:
-            block, texts = ChunkBlock(batch, overlap), batch["chunk"]
-            languages, phrases, lengths, counts = [], [], [], []
+            block, texts = ChunkBlock(batch, overlap, bits), {}
             places = block.whole(1)
+            # All words count towards the total, frequent or not.
+            words = np.flatnonzero(places & block.own)
+            for name, n in zip(block.languages, np.bincount(block.row[words], block.weight[words], len(block.languages)).tolist()):
+                counts[name, None, 0] += int(n)
             for length in range(1, longest + 1):
                 places = longer(places, block, length) if length > 1 else places
                 places = in_set(block.keys(length), places, opened[length - 1]) if length < longest else places
                 own = np.flatnonzero(places & block.own[:len(places)])
-                keys = block.keys(length)[own]
-                first = own[np.unique(keys, return_index=True)[1]]
-                counts.append(summed(keys, block.weight[own])[1])
-                lengths.append(np.full(len(first), length, np.int32))
-                rows = block.row[first]
-                for row, at in zip(rows.tolist(), (first - block.starts[rows]).tolist()):
-                    languages.append(block.languages[row])
-                    phrases.append(b" ".join(texts[row].as_py().split(b" ", at + length)[at:at + length]))
-            # All words count towards the total, frequent or not.
-            words = np.flatnonzero(block.whole(1) & block.own)
-            totals = np.bincount(block.row[words], block.weight[words], len(block.languages))
-            by_language = Counter()
-            for name, n in zip(block.languages, totals.tolist()):
-                by_language[name] += int(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(languages + list(by_language), pa.string()), pa.array(phrases + [None] * len(by_language), pa.binary()),
-                 pa.array(np.concatenate([*lengths, np.zeros(len(by_language), np.int32)])),
-                 pa.array(np.concatenate([*counts, np.array(list(by_language.values()), np.int64)]))],
-                ["lang", "phrase", "n_words", "n"])
+                # Phrases are told apart by all bits of their hash here.
+                _, first, which = np.unique(window_hashes(block.hashes, length)[own], return_index=True, return_inverse=True)
+                totals = np.bincount(which, block.weight[own], len(first)).astype(np.int64).tolist()
+                rows_of = block.row[own[first]]
+                for row, at, n in zip(rows_of.tolist(), (own[first] - block.starts[rows_of]).tolist(), totals):
+                    if row not in texts:
+                        texts[row] = batch["chunk"][row].as_py().split(b" ")
+                    counts[block.languages[row], b" ".join(texts[row][at:at + length]), length] += n
+            if len(counts) > 1 << 19:
+                yield rows()
+        yield rows()
 
     counted = (chunks.mapInArrow(spell, "lang string, phrase binary, n_words int, n long")
                .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")))
@@ -214,7 +217,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, minimum: int = 100,
-                 top: int = 2000, modulus: int = 32) -> DataFrame:
+                 top: int = 2000, modulus: int = 128) -> DataFrame:
     """The ``top`` phrases of each language: ``(lang, rank, phrase, a, l, r, n, score)``.
 
     A phrase of 2 to ``longest`` words qualifies with ``a >= minimum``
