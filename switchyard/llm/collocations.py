@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -36,6 +37,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 # A-Z in lower case, every mark that ends a piece as a line feed, tabs as spaces.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9 + b" ")
 
+PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n_words", pa.int32()), ("n", pa.int64())])
+PHRASES_SQL = "lang string, phrase binary, n_words int, n long"
+
 
 def tokens_of(text: str | None) -> list[bytes]:
     """The words of ``text`` with a ``BREAK`` between its pieces."""
@@ -171,6 +175,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     # Four million words for each 2**32 keys: few phrases share one, whatever the size.
     tokens = chunks.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] or 1
     bits = 32 + max(0, math.ceil(math.log2(tokens / (1 << 22))))
+    shards = 1 << (bits - 32)
     passed: list[KeySet] = []
     for length in range(1, longest):
         passed.append(frequent_keys(chunks, length, passed[-1] if passed else None, minimum, overlap, bits))
@@ -179,11 +184,14 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
         opened, counts = [keys.open() for keys in passed], Counter()
 
         def rows() -> pa.RecordBatch:
-            columns = list(zip(*counts)) or [(), (), ()]
-            numbers = list(counts.values())
+            found = sorted(counts, key=lambda f: f[0])
+            shards, starts = np.unique(np.array([f[0] for f in found], np.int64), return_index=True)
+            offsets = pa.array(np.append(starts, len(found)).astype(np.int32))
+            columns = [*list(zip(*found))[1:], [counts[f] for f in found]]
             counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.binary()),
-                                               pa.array(columns[2], pa.int32()), pa.array(numbers, pa.int64())], ["lang", "phrase", "n_words", "n"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(shards), *(pa.ListArray.from_arrays(offsets, pa.array(c, f.type)) for c, f in zip(columns, PHRASES))],
+                ["shard", *PHRASES.names])
 
         for batch in batches:
             block, texts = ChunkBlock(batch, overlap, bits), {}
@@ -191,27 +199,33 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
             # All words count towards the total, frequent or not.
             words = np.flatnonzero(places & block.own)
             for name, n in zip(block.languages, np.bincount(block.row[words], block.weight[words], len(block.languages)).tolist()):
-                counts[name, None, 0] += int(n)
+                counts[0, name, None, 0] += int(n)
             for length in range(1, longest + 1):
                 places = longer(places, block, length) if length > 1 else places
                 places = in_set(block.keys(length), places, opened[length - 1]) if length < longest else places
                 own = np.flatnonzero(places & block.own[:len(places)])
                 # Phrases are told apart by all bits of their hash here.
-                _, first, which = np.unique(window_hashes(block.hashes, length)[own], return_index=True, return_inverse=True)
+                hashes, first, which = np.unique(window_hashes(block.hashes, length)[own], return_index=True, return_inverse=True)
                 totals = np.bincount(which, block.weight[own], len(first)).astype(np.int64).tolist()
                 rows_of = block.row[own[first]]
-                for row, at, n in zip(rows_of.tolist(), (own[first] - block.starts[rows_of]).tolist(), totals):
+                homes = (hashes % np.uint64(shards)).tolist()
+                for home, row, at, n in zip(homes, rows_of.tolist(), (own[first] - block.starts[rows_of]).tolist(), totals):
                     if row not in texts:
                         texts[row] = batch["chunk"][row].as_py().split(b" ")
-                    counts[block.languages[row], b" ".join(texts[row][at:at + length]), length] += n
+                    counts[home, block.languages[row], b" ".join(texts[row][at:at + length]), length] += n
             if len(counts) > 1 << 19:
                 yield rows()
-        yield rows()
+        if counts:
+            yield rows()
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        phrases = pa.table([parts[name].combine_chunks().flatten() for name in PHRASES.names], PHRASES)
+        totals = phrases.group_by(["lang", "phrase", "n_words"]).aggregate([("n", "sum")]).rename_columns(PHRASES.names)
+        return totals.filter((pc.field("n") >= minimum) | pc.field("phrase").is_null())
 
-    counted = (chunks.mapInArrow(spell, "lang string, phrase binary, n_words int, n long")
-               .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")))
-    counted = materialise(counted.filter((F.col("n") >= minimum) | F.col("phrase").isNull())
-                          .withColumn("phrase", F.col("phrase").cast("string")), "phrase_counts")
+    lists = ", ".join(f"{c.split()[0]} array<{c.split()[1]}>" for c in PHRASES_SQL.split(", "))
+    counted = chunks.mapInArrow(spell, f"shard long, {lists}").groupBy("shard").applyInArrow(add_up, PHRASES_SQL)
+    counted = materialise(counted.withColumn("phrase", F.col("phrase").cast("string")), "phrase_counts")
     return (counted.filter(F.col("phrase").isNotNull()),
             counted.filter(F.col("phrase").isNull()).select("lang", F.col("n").alias("total")))
 
