@@ -54,14 +54,18 @@ def score_customers(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def model_summary(model: PipelineModel, features: DataFrame, bins: int = 10000) -> DataFrame:
-    """Fit summary on ``features``: area under the ROC curve, rows, churned rows.
+    """Fit summary of ``model`` on ``features``; see ``ranking_quality``."""
+    return ranking_quality(model.transform(training_frame(features)).select(
+        "label", vector_to_array("probability")[1].alias("churn_probability")), bins)
+
+
+def ranking_quality(scored: DataFrame, bins: int = 10000) -> DataFrame:
+    """Area under the ROC curve of ``churn_probability`` against ``label``, rows and churned rows.
 
     The AUC is computed from a histogram of predicted probabilities
     (``bins`` buckets, pairs within one bucket counted as ties), so only the
     bounded histogram - never the scored rows - is ordered in one place.
     """
-    scored = model.transform(training_frame(features)).select(
-        "label", vector_to_array("probability")[1].alias("churn_probability"))
     histogram = (scored.groupBy(F.least(F.floor(F.col("churn_probability") * bins), F.lit(bins - 1))
                                 .alias("bucket"))
                  .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")))

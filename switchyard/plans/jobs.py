@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import cleaning as C
-from switchyard.plans import accounts, adhoc, bronze, churn, fraud, incremental, profiles, refresh, reports, silver
+from switchyard.plans import (accounts, adhoc, billing_history, bronze, call_patterns, churn, departures, fraud, incremental, profiles, refresh,
+                              reports, silver, subscribers)
 from switchyard.plans.tables import BATCH_DATASETS, STREAM_TABLE, parquet_landing, qualified, read_raw
 from switchyard.session import new_run_dir, resumable_dir
 from switchyard.sources.sinks import ctas_if_absent, ensure_database, point_table, read_table, table_publish
@@ -279,6 +280,25 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_customer_accounts(_silver(spark, data_dir, "customers")["customers"])
 
 
+def caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each number's calls grouped into sessions of calls at most 30 minutes apart."""
+    return call_patterns.caller_sessions(_calls(spark, data_dir))
+
+
+def subscriber_phone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish who holds each phone number, however typed, and its calls."""
+    raw = _raw(spark, data_dir, "customers", "calls")
+    return _publish(subscribers.subscriber_phone_directory(raw["customers"], raw["calls"]), "subscriber_phone_directory",
+                    "Holders and calls of each subscriber phone number")
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one profile per subscriber with true totals from every table."""
+    raw = _raw(spark, data_dir, "calls", "churn_events")
+    s = _silver(spark, data_dir, "customers", "billing", "ratings", "devices")
+    return _publish(subscribers.customer_360(s, raw["calls"], raw["churn_events"]), "customer_360", "Subscriber profiles")
+
+
 # ---- data-quality review ------------------------------------------------
 
 def _review_raw(spark, data_dir):
@@ -375,6 +395,21 @@ def billing_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def billing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every bill in every correction batch changed."""
+    return billing_history.billing_change_log(*_billing_and_increments(spark, data_dir))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money owed per customer at the end of 2024, by days overdue, after all corrections."""
+    return billing_history.receivables_aging(upsert_batches(spark, data_dir))
+
+
+def billing_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers by the month of their first bill, and how many are billed again in each later month."""
+    return billing_history.billing_retention_cohorts(_silver(spark, data_dir, "billing")["billing"])
+
+
 # ---- landing, bronze and batch cleaning ---------------------------------
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,6 +533,27 @@ def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(scores, "churn_risk_scores", "Churn probability per customer")
 
 
+def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what was known about each subscriber on five past dates, and who left soon after."""
+    s = _silver(spark, data_dir, "customers", "billing")
+    rows = departures.churn_training_set(s["customers"], s["billing"], _raw(spark, data_dir, "churn_events")["churn_events"])
+    return _publish(rows, "churn_training_set", "Billing behaviour before past dates and departures after them")
+
+
+def churn_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all snapshots but the last who will leave, score the last one with the saved model and publish the scores.
+
+    The area under the ROC curve on the last snapshot is kept in ``telecom.churn_outcome_quality``.
+    """
+    rows, last = churn_training_set(spark, data_dir), F.lit(departures.SNAPSHOTS[-1]).cast("date")
+    model = departures.train_outcome_model(rows.filter(F.col("snapshot_date") < last), new_run_dir(spark, "churn_outcome_model") + "/model")
+    scores = _publish(departures.score_outcomes(model, rows.filter(F.col("snapshot_date") == last)), "churn_outcome_scores",
+                      "Chance of each subscriber to leave within 90 days of the last snapshot")
+    _publish(churn.ranking_quality(scores.withColumn("label", F.col("churned").cast("double"))), "churn_outcome_quality",
+             "How well the departure model ranks the last snapshot")
+    return scores
+
+
 # ---- whole refreshes ----------------------------------------------------
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

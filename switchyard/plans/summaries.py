@@ -25,9 +25,14 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,6)"
 
 
+# No bill reaches this amount; one that does is a typing error.
+ABSURD_AMOUNT = 1e15
+
+
 def money(c: str | Column) -> Column:
+    """An amount as an exact decimal; NULL from ``ABSURD_AMOUNT`` on, so that one typing error cannot stop or drown a total."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast(MONEY)
+    return F.when(F.abs(col) < ABSURD_AMOUNT, col.try_cast(MONEY))
 
 
 def at_least_one(c: str) -> Column:

@@ -22,8 +22,11 @@ RAW_SCHEMAS = {
              "spam_detection string, fraud_prevention string, ott string, emergency string",
     "calls": "caller_number string, receiver_number string, start_time string, end_time string, "
              "suspected_reason string, location string",
+    "churn_events": "customer_id string, event_date string, event_type string",
 }
 
+# The datasets every landing folder holds; departures are kept apart.
+LANDING_DATASETS = tuple(name for name in RAW_SCHEMAS if name != "churn_events")
 BATCH_DATASETS = ("billing", "customers", "ratings", "devices", "plans")
 
 # Published table names per layer.
@@ -51,7 +54,7 @@ def qualified(table: str, database: str = DATABASE) -> str:
     return f"{database}.{table}"
 
 
-def parquet_landing(data_dir: str, names=tuple(RAW_SCHEMAS)) -> dict[str, Source]:
+def parquet_landing(data_dir: str, names=LANDING_DATASETS) -> dict[str, Source]:
     """Sources for a landing folder holding one ``<dataset>.parquet`` per dataset."""
     base = data_dir.rstrip("/")
     return {name: Source(f"{base}/{name}.parquet", "parquet") for name in names}
@@ -80,6 +83,6 @@ def production_landing(base: str) -> dict[str, Source]:
     }
 
 
-def read_raw(spark: SparkSession, data_dir: str, names=tuple(RAW_SCHEMAS)) -> dict[str, DataFrame]:
+def read_raw(spark: SparkSession, data_dir: str, names=LANDING_DATASETS) -> dict[str, DataFrame]:
     """The raw datasets of a Parquet landing folder, by dataset name."""
     return {name: src.read(spark) for name, src in parquet_landing(data_dir, names).items()}

@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 
-RAW = ("customers", "billing", "billing_increments", "ratings", "devices", "plans", "calls")
+RAW = ("customers", "billing", "billing_increments", "ratings", "devices", "plans", "calls", "churn_events")
 
 
 def data_dir(scale: str) -> str:

@@ -3,7 +3,8 @@ tables and on the odd sample (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from switchyard.plans import adhoc, bronze, fraud, incremental, jobs, profiles, reports, silver
+from switchyard.plans import (adhoc, billing_history, bronze, call_patterns, departures, fraud, incremental, jobs, profiles, reports, silver,
+                              subscribers)
 from switchyard.streaming import calls as streams
 from tests.helpers import data_dir, diff
 
@@ -35,6 +36,13 @@ CASES = {
     "customer_fraud_exposure": (jobs.customer_fraud_exposure, fraud.CUSTOMER_FRAUD_EXPOSURE_SQL),
     "fraud_reason_by_segment": (jobs.fraud_reason_by_segment, fraud.FRAUD_REASON_BY_SEGMENT_SQL),
     "top_callers": (jobs.top_callers, fraud.TOP_CALLERS_SQL),
+    "caller_sessions": (jobs.caller_sessions, call_patterns.CALLER_SESSIONS_SQL),
+    "subscriber_phone_directory": (jobs.subscriber_phone_directory, subscribers.SUBSCRIBER_PHONE_DIRECTORY_SQL),
+    "customer_360": (jobs.customer_360, subscribers.CUSTOMER_360_SQL),
+    "billing_change_log": (jobs.billing_change_log, billing_history.BILLING_CHANGE_LOG_SQL),
+    "receivables_aging": (jobs.receivables_aging, billing_history.RECEIVABLES_AGING_SQL),
+    "billing_retention_cohorts": (jobs.billing_retention_cohorts, billing_history.BILLING_RETENTION_COHORTS_SQL),
+    "churn_training_set": (jobs.churn_training_set, departures.CHURN_TRAINING_SET_SQL),
     "profile_nulls": (jobs.profile_nulls, profiles.PROFILE_NULLS_SQL),
     "profile_duplicates": (jobs.profile_duplicates, profiles.PROFILE_DUPLICATES_SQL),
     "profile_distinct": (jobs.profile_distinct, profiles.PROFILE_DISTINCT_SQL),
@@ -74,7 +82,7 @@ def test_matches_sql_on_sample(spark, name):
 
 # The odd sample repeats bill ids with differing rows inside one batch; a
 # merge must refuse such input rather than pick a row.
-AMBIGUOUS_ON_ODD = {"upsert", "upsert_batches", "billing_consolidate"}
+AMBIGUOUS_ON_ODD = {"upsert", "upsert_batches", "billing_consolidate", "billing_change_log", "receivables_aging"}
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - SAMPLE_ONLY - AMBIGUOUS_ON_ODD))
