@@ -93,7 +93,7 @@ def monthly_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly billing totals (``telecom.monthly_billing_totals``), sorted by month."""
     s = _silver(spark, data_dir, "billing")
     out = _gold(reports.monthly_billing_totals(s["billing"]), "monthly_billing_totals",
-                "Aggregated billing per month")
+                "Revenue of each calendar month")
     return out.orderBy(F.asc_nulls_first("billing_year"), F.asc_nulls_first("billing_month"))
 
 
@@ -101,7 +101,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lifetime value per customer record over its bills."""
     s = _silver(spark, data_dir, "customers", "billing")
     return _gold(reports.customer_lifetime_value(s["customers"], s["billing"]),
-                 "customer_lifetime_value", "Customer lifetime value")
+                 "customer_lifetime_value", "What each subscriber record has brought in so far")
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def brand_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish distinct customers, devices, bills and payment dates per device brand."""
     s = _silver(spark, data_dir, "devices", "billing")
     return _gold(reports.brand_preference(s["devices"], s["billing"]), "brand_preference",
-                 "Customer brand preference")
+                 "Owners, devices and bills behind each handset brand")
 
 
 def approx_brand_preference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,14 +453,15 @@ def fraud_customer_match_stream(spark: SparkSession, data_dir: str) -> DataFrame
                                             qualified(PHONE_INDEX_TABLE))
     feed = streams.call_stream(spark, data_dir, CALL_FILES)
     streams.append_stream(streams.match_stream(feed, customers), f"{state}/pairs", f"{state}/_checkpoint")
-    return spark.read.parquet(f"{state}/pairs")
+    return _streamed(spark, f"{state}/pairs", "fraud_customer_match_stream")
 
 
 def _maintained(spark, data_dir, job, report):
     state = resumable_dir(spark, job, data_dir)
     feed = streams.call_stream(spark, data_dir, CALL_FILES)
-    streams.maintain_report(feed, report, f"{state}/result", f"{state}/_checkpoint")
-    return spark.read.parquet(f"{state}/result")
+    ensure_database(spark, qualified(job))
+    streams.maintain_report(feed, report, f"{state}/versions", f"{state}/_checkpoint", qualified(job))
+    return streams.latest_report(spark, f"{state}/versions")
 
 
 def fraud_calls_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,15 @@ from switchyard.plans.summaries import Summaries
 from switchyard.session import new_run_dir
 from switchyard.plans.tables import BRONZE_TABLES, DATABASE, SILVER_TABLES, STREAM_TABLE, qualified
 from switchyard.sources.readers import Source
-from switchyard.sources.sinks import ensure_database, parquet_multi_sink, point_table, read_table, table_publish
+from switchyard.sources.sinks import ensure_database, parquet_multi_sink, point_table, read_table, table_publish, versions
 from switchyard.streaming import calls as streams
 
 GOLD_COMMENTS = {
-    "monthly_billing_totals": "Aggregated billing per month",
-    "customer_lifetime_value": "Customer lifetime value",
+    "monthly_billing_totals": "Revenue of each calendar month",
+    "customer_lifetime_value": "What each subscriber record has brought in so far",
     "churn_features": "Churn model inputs",
     "customer_satisfaction": "Customer satisfaction inputs",
-    "brand_preference": "Customer brand preference",
+    "brand_preference": "Owners, devices and bills behind each handset brand",
     "customer_device_spend": "Amount billed per customer, OS and brand",
     "tier_ratings": "Mean rating and billed total per service tier",
 }
@@ -152,24 +153,33 @@ def refresh_fraud_stream(spark: SparkSession, landing: str, work_dir: str, custo
     phones = streams.publish_phone_index(customers, qualified("customer_phone_index"))
     streams.append_stream(streams.match_stream(feed, phones), targets["fraud_customer_match"],
                           f"{base}/_checkpoints/match")
-    streams.maintain_report(feed, fraud.call_duration_by_reason, targets["call_duration_by_reason"],
-                            f"{base}/_checkpoints/duration")
-    streams.maintain_report(feed, fraud.fraud_calls_by_location, targets["fraud_calls_by_location"],
-                            f"{base}/_checkpoints/location")
     ensure_database(spark, qualified(STREAM_TABLE))
-    for table, path in [(STREAM_TABLE, raw_path), *((fraud.FRAUD_TABLES[n], p) for n, p in targets.items())]:
+    for name in ("call_duration_by_reason", "fraud_calls_by_location"):
+        streams.maintain_report(feed, getattr(fraud, name), targets[name], f"{base}/_checkpoints/{name}", qualified(fraud.FRAUD_TABLES[name]))
+    published = {STREAM_TABLE: raw_path, fraud.FRAUD_TABLES["fraud_customer_match"]: targets["fraud_customer_match"]}
+    # A run without new calls publishes nothing, and a new session may not know the tables yet.
+    published |= {fraud.FRAUD_TABLES[name]: versions(spark, targets[name])[-1] for name in ("call_duration_by_reason", "fraud_calls_by_location")}
+    for table, path in published.items():
         point_table(spark, qualified(table), path, spark.read.parquet(path).schema)
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit("fraud").alias("layer"), F.lit(fraud.FRAUD_TABLES[n]).alias("table_name"),
-                     "row_count")
-             for n, p in {"raw": raw_path, **targets}.items() if n != "raw"]
-    raw_count = (spark.read.parquet(raw_path).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit("bronze").alias("layer"), F.lit(STREAM_TABLE).alias("table_name"),
-                         "row_count"))
-    out = raw_count
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit("bronze" if table == STREAM_TABLE else "fraud").alias("layer"), F.lit(table).alias("table_name"), "row_count")
+              for table, path in published.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# What a table's control total adds up; other tables count their rows.
+CONTROL_COLUMNS = {"fraud_calls_by_location": "no_of_fraud_calls", "call_duration_by_reason": "avg"}
+
+
+def catch_up_fraud_feed(spark: SparkSession, landing: str, work_dir: str, customers: DataFrame) -> DataFrame:
+    """Take in the call files that arrived since the last run and report the state of
+    the raw call table and the three fraud tables: ``(table_name, row_count, control_total)``."""
+    refresh_fraud_stream(spark, landing, work_dir, customers)
+    totals = {STREAM_TABLE: None} | {table: CONTROL_COLUMNS.get(name) for name, table in fraud.FRAUD_TABLES.items()}
+    return reduce(DataFrame.unionByName, [
+        spark.table(qualified(table)).agg(F.count(F.lit(1)).alias("row_count"),
+                                          F.coalesce(F.sum(column) if column else F.count(F.lit(1)), F.lit(0)).cast("double").alias("control_total"))
+        .select(F.lit(table).alias("table_name"), "row_count", "control_total") for table, column in totals.items()])
 
 
 def batch_clean(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

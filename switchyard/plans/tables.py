@@ -45,6 +45,8 @@ SILVER_TABLES = {
     "devices": "device_information_silver",
 }
 STREAM_TABLE = "customer_stream_raw"
+# Raw copies of all landing datasets, loaded by column name.
+LANDING_TABLES = BRONZE_TABLES | {"billing_increments": "billing_increments_raw", "calls": "calls_raw"}
 
 # The catalog database holding the layer tables.
 DATABASE = "telecom"

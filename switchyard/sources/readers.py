@@ -6,12 +6,16 @@ over CSV/JSON and turns ids and phones such as ``'0201...'`` into numbers.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from functools import reduce
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from switchyard.operators.cleaning import rename_columns
 
@@ -44,6 +48,50 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def csv_headers(spark: SparkSession, files: list[str]) -> dict[str, tuple[str, ...]]:
+    """The header of each CSV file, from one small read of its first bytes."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def header(file: str) -> tuple[str, ...]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = path.getFileSystem(conf).open(path)
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return tuple(next(csv.reader([(lines.readLine() or "").removeprefix("\ufeff")]), []))
+        finally:
+            lines.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(header, files)))
+
+
+FILE = "_source_file"
+
+
+def csv_scan_by_name(spark: SparkSession, path: str, multiline: bool = False, **options: str) -> DataFrame:
+    """Read CSV files whose columns may stand in another order, or be spelled
+    otherwise, in each file.
+
+    Spark takes the columns of one file for all.  Here files with the same
+    header are read together, and the groups are united by normalised name;
+    columns that a file lacks are NULL.  The file's name is kept in ``FILE``.
+    """
+    groups = defaultdict(list)
+    listing = spark.read.options(**{k: v for k, v in options.items() if k == "pathGlobFilter"}).text(path)
+    for file, header in csv_headers(spark, sorted(listing.inputFiles())).items():
+        groups[header].append(file)
+    parts = []
+    for header, files in groups.items():
+        if header:
+            schema = StructType([StructField(name, StringType()) for name in header])
+            rows = spark.read.options(header=True, multiLine=multiline, **options).schema(schema).csv(files)
+            parts.append(rename_columns(rows.select("*", F.col("_metadata.file_name").alias(FILE))))
+    if not parts:
+        return spark.createDataFrame([], f"{FILE} string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def select_by_name(df: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema`` (``name type, ...``), found by normalised
     header name whatever their order.  A column that the files lack and a
@@ -63,7 +111,9 @@ class Source:
     """
 
     path: str
-    format: str = "parquet"          # parquet, csv, json or csv_batches (each CSV file a numbered batch)
+    # parquet, csv, json, csv_batches (each CSV file a batch, in order of names) or csv_numbered (the
+    # first number in a CSV file's name is its batch)
+    format: str = "parquet"
     schema: StructType | str | None = None
     multiline: bool = False
     options: dict[str, str] = field(default_factory=dict)
@@ -74,6 +124,11 @@ class Source:
         return select_by_name(df, self.columns) if self.columns else df
 
     def _read_files(self, spark: SparkSession) -> DataFrame:
+        if self.format == "csv" and self.columns:
+            return csv_scan_by_name(spark, self.path, self.multiline, **self.options)
+        if self.format == "csv_numbered":
+            batch = F.regexp_extract(FILE, "([0-9]+)", 1).try_cast("int")
+            return csv_scan_by_name(spark, self.path, self.multiline, **self.options).withColumn("batch", batch)
         if self.format == "csv":
             return csv_scan(spark, self.path, self.schema, multiline=self.multiline, **self.options)
         if self.format == "json":
@@ -90,15 +145,14 @@ def increment_scan(spark: SparkSession, folder: str, schema: StructType | str |
     """Read every CSV file in ``folder`` as its own batch, in file-name order.
 
     One scan reads all files; the batch number (1, 2, ...) of each row is the
-    position of its file in the sorted file list, resolved from the file
-    index (metadata only, never the rows) and the hidden ``_metadata``
-    column.
+    position of its file in the sorted file list, joined by file name from the
+    file index (metadata only, never the rows).
     """
-    df = csv_scan(spark, folder, schema, pathGlobFilter=glob, **options)
-    files = sorted(urlparse(f).path for f in df.inputFiles())
-    order = F.array(*[F.lit(f) for f in files])
-    # compare paths without scheme and authority ('file:/x' vs 'file:///x')
-    path_only = F.regexp_replace(F.col("_metadata.file_path"), "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    return (df.select("*", path_only.alias("_file"))
-            .withColumn(batch_column, F.array_position(order, F.col("_file")).cast("int"))
-            .drop("_file"))
+    if schema is None:
+        df = csv_scan_by_name(spark, folder, pathGlobFilter=glob, **options)
+    else:
+        df = csv_scan(spark, folder, schema, pathGlobFilter=glob, **options).select("*", F.col("_metadata.file_name").alias(FILE))
+    files = sorted(unquote(urlparse(f).path.rpartition("/")[2]) for f in df.inputFiles())
+    numbers = spark.createDataFrame(list(zip(files, range(1, len(files) + 1))), f"{FILE} string, {batch_column} int")
+    # One row for each file name.
+    return df.join(F.broadcast(numbers), FILE).drop(FILE)

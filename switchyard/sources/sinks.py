@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -36,11 +37,11 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
 
 
-def path_has_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and holds at least one entry."""
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left its files in ``path``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0)
+    return bool(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(jvm_path, "_SUCCESS")))
 
 
 # While a table is pointed at new files it is briefly absent from the catalog.
@@ -52,8 +53,15 @@ def point_table(spark: SparkSession, table: str, folder: str, schema: StructType
     """Make ``table`` read the finished Parquet files of ``folder``.
 
     The files it read before stay, so queries that are still reading them
-    finish undisturbed.
+    finish undisturbed.  A table with the same columns only changes its
+    location, so that no reader in any session finds it missing.
     """
+    if not partition_by and spark.catalog.tableExists(table):
+        kinds = [(f.name.lower(), f.dataType) for f in spark.table(table).schema.fields]
+        if kinds == [(f.name.lower(), f.dataType) for f in schema.fields] and not any(c.isPartition for c in spark.catalog.listColumns(table)):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     with _REPOINTING:
@@ -63,6 +71,21 @@ def point_table(spark: SparkSession, table: str, folder: str, schema: StructType
             spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The finished version folders below ``folder``, oldest first."""
+    parent = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath().toString() for s in fs.listStatus(parent)] if fs.exists(parent) else []
+    return sorted(path for path in found if is_complete(spark, path))
+
+
+def write_version(df: DataFrame, folder: str, number: int) -> str:
+    """Write ``df`` to a new folder below ``folder`` that sorts after those of lower numbers; returns its path."""
+    path = f"{folder.rstrip('/')}/{number:010d}-{time.time_ns():020d}"
+    df.write.parquet(path)
+    return path
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """``table`` as last published, also while another thread is publishing it."""
     with _REPOINTING:
@@ -78,14 +101,13 @@ def typed_table_create(spark: SparkSession, table: str, schema_ddl: str) -> None
 def ctas_if_absent(df: DataFrame, table: str) -> DataFrame:
     """Save a query result as ``table`` once; later runs leave it untouched
     (``CREATE TABLE IF NOT EXISTS ... AS SELECT``).  Files saved by an
-    earlier session are registered again, not rewritten.  Returns the table."""
+    earlier session are registered again, not rewritten; a folder that a stopped
+    run left unfinished is ignored.  Returns the table."""
     spark = df.sparkSession
-    location = table_location(spark, table)
+    folder = f"{table_location(spark, table)}-saved"
     if not spark.catalog.tableExists(table):
-        if path_has_files(spark, location):
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-        else:
-            df.write.mode("ignore").format("parquet").option("path", location).saveAsTable(table)
+        finished = versions(spark, folder) or [write_version(df, folder, 0)]
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{finished[0]}'")
     return spark.table(table)
 
 

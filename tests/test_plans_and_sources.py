@@ -159,3 +159,27 @@ def test_tables_survive_a_forgotten_catalog_entry(spark):
     spark.sql("DROP TABLE forget_test.once")
     again = sinks.ctas_if_absent(spark.createDataFrame([(9,)], "x int"), "forget_test.once")
     assert [r.x for r in again.collect()] == [1]
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Customer Id,Value Segment\nC1,"Go\nld"\n')
+    (tmp_path / "b.csv").write_text("value segment,Extra,CUSTOMER ID\nBasic,x,C2\n")
+    (tmp_path / "c.csv").write_text("")
+    source = readers.Source(str(tmp_path), "csv", columns="customer_id string, value_segment string, dob string", multiline=True)
+    assert {tuple(r) for r in source.read(spark).collect()} == {("C1", "Go\nld", None), ("C2", "Basic", None)}
+
+
+def test_batches_take_their_number_from_the_file_name(spark, tmp_path):
+    (tmp_path / "fix_12.csv").write_text("Id,Amount\na,1\n")
+    (tmp_path / "fix_3.csv").write_text("amount,id\n2,b\n")
+    read = lambda format: {tuple(r) for r in readers.Source(str(tmp_path), format, columns="batch int, id string, amount string").read(spark).collect()}
+    assert read("csv_numbered") == {(12, "a", "1"), (3, "b", "2")}
+    assert read("csv_batches") == {(1, "a", "1"), (2, "b", "2")}
+
+
+def test_a_table_keeps_its_readers_while_it_is_published(spark):
+    versions = [spark.range(n).toDF("n") for n in (3, 5)]
+    sinks.table_publish(versions[0], "publish_test.numbers", "numbers", "gold")
+    before = spark.table("publish_test.numbers")
+    sinks.table_publish(versions[1], "publish_test.numbers", "numbers", "gold")
+    assert (before.count(), spark.table("publish_test.numbers").count()) == (3, 5)

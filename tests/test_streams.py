@@ -60,9 +60,9 @@ def test_maintained_reports_equal_batch_after_restarts(spark):
                              ("hour", fraud.fraud_calls_hourly_by_location)):
             feed = streams.call_stream(spark, landing, max_files_per_trigger=1)
             streams.maintain_report(feed, report, f"{run}/{name}", f"{run}/cp_{name}")
-    assert rows(spark.read.parquet(f"{run}/loc")) == rows(fraud.fraud_calls_by_location(calls))
-    assert rows(spark.read.parquet(f"{run}/dur")) == rows(fraud.call_duration_by_reason(calls))
-    assert rows(spark.read.parquet(f"{run}/hour")) == rows(fraud.fraud_calls_hourly_by_location(calls))
+    assert rows(streams.latest_report(spark, f"{run}/loc")) == rows(fraud.fraud_calls_by_location(calls))
+    assert rows(streams.latest_report(spark, f"{run}/dur")) == rows(fraud.call_duration_by_reason(calls))
+    assert rows(streams.latest_report(spark, f"{run}/hour")) == rows(fraud.fraud_calls_hourly_by_location(calls))
 
 
 def test_match_stream_appends_each_pair_once(spark):
