@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 from switchyard.llm.storage import materialise
 
 
+# Scripts written without spaces, in which each character counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def spaced(line: str) -> Column:
+    """``line`` with a space before each character of an unspaced script, for near copies.
+
+    Such characters take three bytes, so most lines are known to need no change by their size.
+    """
+    return F.when(F.octet_length(line) >= 2 * F.char_length(line), F.regexp_replace(line, UNSPACED, " $1")).otherwise(F.col(line))
+
+
 def _anchors() -> Column:
     """Hashes of the first and last ``m`` words of ``line``, m being a power of two below half its length.
 
@@ -41,11 +53,11 @@ def line_table(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame
     are two independent 64-bit hashes that stand for the line's text.  Lines
     under ``min_words`` words have no anchors, so only exact copies meet them.
     """
-    lines = docs.select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    lines = docs.select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "exact"))
     anchors = F.when(F.col("n_words") >= min_words, _anchors()).otherwise(F.array().cast("array<bigint>"))
-    return (lines.filter(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("n_words", F.size(F.split("line", " ")))
+    return (lines.filter(F.col("exact").rlike(r"[^\s\p{Z}]")).withColumn("line", spaced("exact")).withColumn("n_words", F.size(F.split("line", " ")))
             .select(F.struct("doc", "line_no").alias("at"),
-                    F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("key"),
+                    F.struct(F.xxhash64("exact").alias("a"), F.xxhash64(F.lit(1), "exact").alias("b")).alias("key"),
                     anchors.alias("anchors")))
 
 
@@ -124,6 +136,7 @@ def _near_links(docs: DataFrame, distinct: DataFrame, id: str, text: str) -> Dat
     place = ["doc", "line_no"]
     # An inner join stays behind the filter; a semi join would be moved before it and shuffle every line.
     lines = _mark_likely(every_line, wanted, place, place).filter("_likely").drop("_likely").join(wanted, place)
+    lines = lines.withColumn("line", spaced("line"))
     lines = materialise(lines, "lines_with_partners")
     # Dealt by document, the lines are shuffled as text; their words then stay in place.
     variants = materialise(_variants(lines.repartition("doc")), "line_variants")
@@ -149,8 +162,9 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
 
     Lines are ordered by document id and position.  A line is repeated if an
     earlier line equals it or, where both have at least ``min_words``
-    space-separated words, is one word edit away; the named line is the
-    earliest such one.  Blank lines are never repeated: they only set
+    words, is one word edit away; the named line is the earliest such one, even
+    if it repeats another line itself and is cut as well.  In scripts written
+    without spaces each character is a word.  Blank lines are never repeated: they only set
     paragraphs apart.  Null texts have no lines.  Ids are distinct.
     """
     table = materialise(line_table(docs, id, text, min_words), "lines")
@@ -171,11 +185,15 @@ def deduplicate_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     """``docs`` with every repeated line (see ``repeated_lines``) cut out of ``text``.
 
     Every row stays, with its other columns; two columns are added:
-    ``n_lines`` and ``n_removed``.  A text that only repeats earlier lines
-    becomes empty; a null text stays null.  The numbers of the lines to cut are
+    ``n_lines`` and ``n_removed``, in place of any columns of these names.  A text that only repeats earlier lines
+    becomes empty; a null text stays null, and an empty table stays empty.  The numbers of the lines to cut are
     broadcast if they take at most ``broadcast_bytes``; beyond that, the
     documents that lose lines are shuffled to meet them.
     """
+    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    # Numbered names cannot clash with the columns added on the way.
+    numbered = {name: f"column_{i}" for i, name in enumerate(names)}
+    docs, id, text = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in numbered.items()]), numbered[id], numbered[text]
     removed = (repeated_lines(docs, id, text, min_words).groupBy(F.col(id).alias("_doc"))
                .agg(F.collect_list("line_no").alias("_removed")))
     removed = materialise(removed, "removed_lines")
@@ -193,4 +211,5 @@ def deduplicate_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     return (joined.withColumn("_lines", lines)
             .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(cut))
             .withColumn("n_lines", F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0))
-            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_lines", "_removed"))
+            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
+            .select(*[F.col(n).alias(c) for c, n in numbered.items()], "n_lines", "n_removed"))

@@ -1,7 +1,7 @@
 """Rule-based quality verdicts from how far a text's distributions diverge from its language.
 
 Two histograms describe a text: its characters by class, and its words by
-common word of four languages (all others count together).  A language's
+common word of each language (all others count together).  A language's
 reference is the mean histogram of all documents of that language.  A text
 is kept if, for some language, both Jensen-Shannon distances stay within
 limits that widen for short texts, whose histograms are rough.  Everything is
@@ -10,7 +10,7 @@ a DataFrame expression; a text is read and split once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.llm.storage import materialise
@@ -25,7 +25,23 @@ COMMON_WORDS = {
     "de": "der die und von zu den das mit des ein auf im sich nicht dem als ist eine auch für".split(),
     "es": "de la que el en y a los se del las un por con una para su no al lo".split(),
 }
-VOCABULARY = sorted({word for words in COMMON_WORDS.values() for word in words})
+
+
+def common_words(docs: DataFrame, text: str, lang: str, size: int = 20) -> dict[str, list[str]]:
+    """``COMMON_WORDS``, and the ``size`` most frequent words of every other language in ``lang``, counted over all its documents."""
+    known = F.col(lang).isin(list(COMMON_WORDS))
+    if lang not in docs.columns or docs.filter(~known).select(lang).isEmpty():
+        return COMMON_WORDS
+    words = (docs.filter(~known).select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), SPACE)).alias("word"))
+             .filter("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    found = words.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= size).groupBy("lang").agg(F.collect_list("word").alias("words"))
+    return COMMON_WORDS | {row.lang: row.words for row in found.collect()}
+
+
+def vocabulary(languages: dict[str, list[str]]) -> list[str]:
+    return sorted({word for words in languages.values() for word in words})
+
 
 # Largest Jensen-Shannon distance that passes: a constant, and a part that shrinks with the root of the word count.
 CHARACTER_LIMIT = (0.12, 1.1)
@@ -49,12 +65,14 @@ def _repeated_words(words: str, windows: str) -> tuple[Column, Column]:
     return hashed, F.coalesce(covered, F.lit(0).cast("long"))
 
 
-def text_measures(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def text_measures(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
+                  languages: dict[str, list[str]] = COMMON_WORDS) -> DataFrame:
     """``(id, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, characters, common)``.
 
     ``characters`` and ``common`` are the two histograms.  A null text is empty.
     """
-    known = [form for word in VOCABULARY for form in dict.fromkeys((word, word.capitalize()))]
+    listed = vocabulary(languages)
+    known = [form for word in listed for form in dict.fromkeys((word, word.capitalize()))]
     language = F.col(lang) if lang in docs.columns else F.lit(None).cast("string")
     rows = docs.select(F.col(id).alias("id"), language.alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     without = lambda pattern: F.char_length("text") - F.char_length(F.regexp_replace("text", pattern, ""))
@@ -74,7 +92,7 @@ def text_measures(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
         "id", "lang", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeat_words.alias("n_repeat_words"), "n_chars", "lower", "upper", "digits",
-        F.array(*map(times, VOCABULARY)).alias("common"))
+        F.array(*map(times, listed)).alias("common"))
     spaces = F.col("n_chars") - F.col("word_chars")
     classes = [F.col("lower"), F.col("upper"), F.col("digits"), spaces,
                F.col("word_chars") - F.col("lower") - F.col("upper") - F.col("digits")]
@@ -85,14 +103,15 @@ def text_measures(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
         F.concat("common", F.array(F.col("n_words") - total)).alias("common"))
 
 
-def language_references(measures: DataFrame, min_words: int = 50) -> dict[str, dict[str, list[float]]]:
-    """Per language of ``COMMON_WORDS`` that occurs: the mean of both histograms, as shares, over
+def language_references(measures: DataFrame, min_words: int = 50,
+                        languages: dict[str, list[str]] = COMMON_WORDS) -> dict[str, dict[str, list[float]]]:
+    """Per language of ``languages`` that occurs: the mean of both histograms, as shares, over
     all its documents of at least ``min_words`` words.  Each counts once, whatever its length."""
-    sizes = {"characters": 5, "common": len(VOCABULARY) + 1}
+    sizes = {"characters": 5, "common": len(vocabulary(languages)) + 1}
     totals = {"characters": F.col("word_chars") + F.get("characters", F.lit(3)), "common": F.col("n_words")}
     sums = [F.sum(F.get(name, F.lit(i)) / totals[name]).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
     references = {}
-    for row in measures.filter(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") >= min_words)).groupBy("lang").agg(*sums).collect():
+    for row in measures.filter(F.col("lang").isin(list(languages)) & (F.col("n_words") >= min_words)).groupBy("lang").agg(*sums).collect():
         counts = {name: [row[f"{name}{i}"] for i in range(n)] for name, n in sizes.items()}
         references[row.lang] = {name: [x / sum(xs) for x in xs] for name, xs in counts.items()}
     return references
@@ -116,12 +135,14 @@ def quality_verdicts(docs: DataFrame, id: str = "doc_id", text: str = "text", la
 
     ``base_failed``: under ``min_words`` words, or more than half of the words
     in repeated 3-word windows.  Such texts, null and empty ones among them,
-    are not kept; no histogram is judged on fewer words.  Documents without a
-    known language are judged like others but add to no reference; if no
+    are not kept; no histogram is judged on fewer words.  Repeated rows are
+    judged one by one, and an empty table has no verdicts.  Documents without a
+    language are judged like others but add to no reference; if no
     language has a reference, the base rules decide alone.
     """
-    measures = materialise(text_measures(docs, id, text, lang), "text_measures")
-    references = language_references(measures, max(1, min_words))
+    languages = common_words(docs, text, lang)
+    measures = materialise(text_measures(docs, id, text, lang, languages), "text_measures")
+    references = language_references(measures, max(1, min_words), languages)
     limit = lambda constant, slack: constant + slack / F.sqrt(F.greatest("n_words", F.lit(1)))
     close = F.lit(not references)
     for reference in references.values():

@@ -194,13 +194,44 @@ def test_repeated_lines_equal_brute_force(spark, empty):
 
 
 def test_short_lines_lose_exact_copies_only(spark):
-    # Made-up lines: a short notice, one without spaces, near copies of both, and blank lines of several kinds.
+    # Made-up lines: a short notice, one of a script without spaces, near copies of both, and blank lines of several kinds.
     first = "All rights reserved.\n\n这是一个没有空格的段落。\n \t\n\u3000\nAll rights reserved."
     second = "All rights kept.\n\n这是一个没有空格的段落。\n \t\n\u3000\nAll rights reserved.\n这是一个没有空格的段落！"
     df = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
     result = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.deduplicate_lines(df).collect()}
     assert result == {1: ("All rights reserved.\n\n这是一个没有空格的段落。\n \t\n\u3000", 1),
-                      2: ("All rights kept.\n\n \t\n\u3000\n这是一个没有空格的段落！", 2)}
+                      2: ("All rights kept.\n\n \t\n\u3000", 3)}
+
+
+def test_line_dedup_with_clashing_columns_and_chains(spark):
+    # B is one word from A, and C one from B: both go, although C is two words from A.
+    a = "one two three four five six seven eight nine ten"
+    rows = [(1, a, "x", 7), (2, a.replace("one", "1"), "x", 7), (3, a.replace("one", "1").replace("two", "2"), "x", 7)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _removed string, n_lines int")
+    result = line_dedup.deduplicate_lines(df)
+    assert result.columns == ["doc_id", "text", "_removed", "n_lines", "n_removed"]
+    assert {tuple(r) for r in result.collect()} == {(1, a, "x", 1, 0), (2, "", "x", 1, 1), (3, "", "x", 1, 1)}
+
+
+def test_rules_learn_the_words_of_other_languages(spark):
+    # A made-up fifth language with its own common words, next to English prose.
+    english = [(i, prose(i, 300), "en") for i in range(20)]
+    swap = dict(zip("the of and to in a is that it for on was with be as this by are at from".split(),
+                    "zu ka mi po ne wi ro tau lem sif gor bax nup dil wex hoy juk fam cep vog".split()))
+    other = [(100 + i, " ".join(swap.get(w, w) for w in prose(i, 300).split(" ")), "xx") for i in range(20)]
+    df = spark.createDataFrame([*english, *other, (200, None, None)], "doc_id long, text string, lang string")
+    assert len(quality_rules.common_words(df, "text", "lang")["xx"]) == 20
+    kept = {r.doc_id for r in quality_rules.quality_verdicts(df).filter("kept").collect()}
+    assert kept == {r[0] for r in [*english, *other]}
+
+
+def test_jensen_shannon_equals_its_formula(spark):
+    p, q = np.array([3.0, 0, 5, 2]), np.array([0.1, 0.2, 0.3, 0.4])
+    share, mean = p / p.sum(), (p / p.sum() + q) / 2
+    entropy = lambda x: -sum(v * np.log2(v) for v in x if v)
+    df = spark.createDataFrame([(p.tolist(),)], "counts array<double>")
+    assert df.select(quality_rules.jensen_shannon("counts", q.tolist())).first()[0] == pytest.approx(
+        np.sqrt(entropy(mean) - (entropy(share) + entropy(q)) / 2))
 
 
 def test_quality_measures_equal_brute_force(docs, texts, empty):
