@@ -3,6 +3,10 @@
 Each stage is a function ``(spark, docs, data_dir)``.  All but the last return
 the columns of ``docs``; ``run`` writes every result to the shared checkpoint
 folder and hands it to the next stage.
+
+Null and empty texts are rejected by the quality rules.  Repeated rows are
+near duplicates of each other, of which one stays, and an empty table gives no
+sequences.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from switchyard.llm.storage import materialise
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept``."""
     ids = kept.select(F.col("doc_id").alias("_kept"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
