@@ -1,4 +1,4 @@
-"""Calling behaviour over time: sessions of calls in close succession.
+"""Calling behaviour over time: sessions, simultaneous calls and sudden spikes.
 
 One number can place a large share of all calls.  Its calls are therefore
 worked on in pieces of one day each; what crosses the edge of a piece is
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions import parse_utc_timestamp
-from switchyard.plans.fraud import CALL_COLUMNS, _TS
+from switchyard.plans.fraud import CALL_COLUMNS, FRAUD_CALLS_HOURLY_BY_LOCATION_SQL, _TS
 
 SESSION_GAP = 30 * 60
 
@@ -58,3 +58,106 @@ n AS (SELECT *, sum(new::int) OVER (PARTITION BY caller_number ORDER BY ts RANGE
 SELECT caller_number, min(ts) AS session_start, max(ts) AS last_start, count(*) AS calls,
        count(DISTINCT receiver_number) AS distinct_receivers, count(DISTINCT location) AS locations
 FROM n GROUP BY caller_number, no"""
+
+
+def simultaneous_calls(calls: DataFrame, piece: int = 86400) -> DataFrame:
+    """Numbers that ever had several calls in progress at once, a sign of a cloned SIM or a SIM box.
+
+    Returns ``(caller_number, peak_calls, peak_start, overlapping_calls,
+    calls_elsewhere)``: the most calls at one moment and the first such moment, the
+    calls that overlap another call of the number, and those that overlap one from
+    a different location.  A call that starts as another ends does not overlap it.
+
+    No call is compared with another.  Those that overlap a given call are all
+    that started before its end less those over by its start, so running counts
+    of starts and ends suffice: over the number's calls, over those with a known
+    location, and over those of one location.
+    """
+    second = lambda c: F.unix_seconds(parse_utc_timestamp(c))
+    spans = (calls.select(*CALL_COLUMNS).distinct()
+             .select("caller_number", second("start_time").alias("_from"), second("end_time").alias("_to"), F.lower(F.trim("location")).alias("_place"))
+             .filter("caller_number IS NOT NULL AND _to > _from")
+             .groupBy("caller_number", "_from", "_to", "_place").agg(F.count(F.lit(1)).alias("_n")))
+    group = lambda kind, place: F.struct(F.lit(kind).alias("_kind"), place.alias("_group"))
+    located = F.col("_place").isNotNull()
+    groups = F.array_compact(F.array(group("all", F.lit("")), F.when(located, group("located", F.lit(""))), F.when(located, group("same", F.col("_place")))))
+    edge = lambda at, started, ended: F.struct(F.col(at).alias("_at"), started.alias("_started"), ended.alias("_ended"))
+    none = F.lit(0).cast("long")
+    edges = (spans.withColumn("_g", F.explode(groups)).withColumn("_e", F.explode(F.array(edge("_from", F.col("_n"), none), edge("_to", none, F.col("_n")))))
+             .select("caller_number", "_from", "_to", "_place", "_n", "_g.*", "_e.*").withColumn("_piece", F.floor(F.col("_at") / piece)))
+
+    keys = ["caller_number", "_kind", "_group"]
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (edges.groupBy(*keys, "_piece").agg(F.sum("_started").alias("_s"), F.sum("_ended").alias("_e"))
+               .select(*keys, "_piece", F.coalesce(F.sum("_s").over(earlier), none).alias("_started_earlier"),
+                       F.coalesce(F.sum("_e").over(earlier), none).alias("_ended_earlier")))
+    in_order = Window.partitionBy(*keys, "_piece").orderBy("_at")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    counted = (edges.join(carried, [*keys, "_piece"])
+               .withColumn("_started_by", F.col("_started_earlier") + F.sum("_started").over(so_far))
+               .withColumn("_started_before", F.col("_started_earlier") + F.coalesce(F.sum("_started").over(before), none))
+               .withColumn("_ended_by", F.col("_ended_earlier") + F.sum("_ended").over(so_far)))
+
+    starts = F.col("_started") > 0
+    share = F.when(starts, -F.col("_ended_by")).otherwise(F.col("_started_before"))
+    moment = F.struct((F.col("_started_by") - F.col("_ended_by")).alias("calls"), (-F.col("_at")).alias("at"))
+    met = counted.groupBy("caller_number", "_from", "_to", "_place").agg(
+        F.max("_n").alias("_n"), F.max(F.when(starts & (F.col("_kind") == "all"), moment)).alias("_peak"),
+        *[F.sum(F.when(F.col("_kind") == kind, share)).alias(f"_{kind}") for kind in ("all", "located", "same")])
+    return (met.groupBy("caller_number")
+            .agg(F.max("_peak").alias("_peak"), F.sum(F.when(F.col("_all") > 1, F.col("_n")).otherwise(0)).alias("overlapping_calls"),
+                 F.sum(F.when(F.col("_located") > F.col("_same"), F.col("_n")).otherwise(0)).alias("calls_elsewhere"))
+            .filter("_peak.calls > 1")
+            .select("caller_number", F.col("_peak.calls").alias("peak_calls"), F.timestamp_seconds(-F.col("_peak.at")).alias("peak_start"),
+                    "overlapping_calls", "calls_elsewhere"))
+
+
+WEEK = 168  # hours
+LEAST_CALLS = 10
+
+
+def fraud_spike_alerts(hourly: DataFrame) -> DataFrame:
+    """Hours in which a location had far more calls than in the week before.
+
+    ``hourly`` is the result of ``fraud.fraud_calls_hourly_by_location``.  An
+    hour of at least ten calls is reported if it exceeds the mean of the 168
+    hours before it by more than three standard deviations; hours without calls
+    count as 0, and a location's first week gives no alerts.  The comparison is
+    made in whole numbers, so a tie is never an alert.
+    """
+    whole = lambda c: c.cast("decimal(18,0)")
+    hours = (hourly.filter("location IS NOT NULL").withColumn("_hour", F.floor(F.unix_seconds("window_start") / 3600))
+             .withColumn("_calls", whole(F.col("calls"))))
+    at_location = Window.partitionBy("location").orderBy("_hour")
+    week = at_location.rangeBetween(-WEEK, -1)
+    known = (hours.withColumn("_first", F.first("_hour").over(at_location.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_sum", whole(F.coalesce(F.sum("_calls").over(week), F.lit(0))))
+             .withColumn("_squares", F.coalesce(F.sum(F.col("_calls") * F.col("_calls")).over(week), F.lit(0)))
+             .withColumn("_excess", whole(F.col("_calls") * WEEK - F.col("_sum")))
+             .withColumn("_spread", F.col("_squares") * WEEK - F.col("_sum") * F.col("_sum")))
+    spike = (F.col("_excess") > 0) & (F.col("_excess") * F.col("_excess") > F.col("_spread") * 9)
+    return (known.filter((F.col("calls") >= LEAST_CALLS) & (F.col("_hour") - F.col("_first") >= WEEK) & spike)
+            .select("location", "window_start", "calls", (F.col("_sum").cast("double") / WEEK).alias("expected"),
+                    (F.sqrt(F.col("_spread").cast("double")) / WEEK).alias("deviation")))
+
+
+# DuckDB statements over the raw tables; they compare every call and every hour with each other.
+SIMULTANEOUS_CALLS_SQL = f"""
+WITH c AS MATERIALIZED (SELECT row_number() OVER () AS id, caller_number, {_TS.format(c='start_time')} AS s, {_TS.format(c='end_time')} AS e,
+                               lower(trim(location)) AS place FROM (SELECT DISTINCT * FROM calls) WHERE caller_number IS NOT NULL),
+v AS (SELECT * FROM c WHERE e > s),
+o AS (SELECT a.id, a.caller_number, coalesce(bool_or(a.place <> b.place), false) AS elsewhere
+      FROM v a JOIN v b ON a.caller_number = b.caller_number AND a.id <> b.id AND a.s < b.e AND b.s < a.e GROUP BY ALL),
+n AS (SELECT caller_number, count(*) AS overlapping_calls, count(*) FILTER (elsewhere) AS calls_elsewhere FROM o GROUP BY ALL),
+m AS (SELECT a.caller_number, a.s, count(DISTINCT b.id) AS live FROM v a JOIN v b ON a.caller_number = b.caller_number AND b.s <= a.s AND a.s < b.e GROUP BY ALL),
+p AS (SELECT DISTINCT ON (caller_number) * FROM m ORDER BY caller_number, live DESC, s)
+SELECT caller_number, live AS peak_calls, s AS peak_start, overlapping_calls, calls_elsewhere FROM p JOIN n USING (caller_number)"""
+
+FRAUD_SPIKE_ALERTS_SQL = f"""
+WITH h AS ({FRAUD_CALLS_HOURLY_BY_LOCATION_SQL}),
+w AS (SELECT a.location, a.window_start, a.calls, coalesce(sum(b.calls), 0)::HUGEINT AS s, coalesce(sum(b.calls * b.calls), 0)::HUGEINT AS q
+      FROM h a LEFT JOIN h b ON a.location = b.location AND b.window_start < a.window_start AND b.window_start >= a.window_start - INTERVAL {WEEK} HOUR
+      WHERE a.window_start >= (SELECT min(window_start) FROM h f WHERE f.location = a.location) + INTERVAL {WEEK} HOUR GROUP BY ALL)
+SELECT location, window_start, calls, s / {WEEK} AS expected, sqrt({WEEK} * q - s * s) / {WEEK} AS deviation
+FROM w WHERE calls >= {LEAST_CALLS} AND {WEEK} * calls > s AND ({WEEK} * calls - s) * ({WEEK} * calls - s) > 9 * ({WEEK} * q - s * s)"""

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import cleaning as C
-from switchyard.plans import (accounts, adhoc, billing_history, bronze, call_patterns, churn, departures, fraud, incremental, profiles, refresh,
-                              reports, silver, subscribers)
+from switchyard.plans import (accounts, adhoc, billing_history, bronze, call_patterns, churn, departures, feedback, fraud, incremental, privacy,
+                              profiles, refresh, reports, revenue, silver, subscribers)
 from switchyard.plans.tables import BATCH_DATASETS, STREAM_TABLE, parquet_landing, qualified, read_raw
 from switchyard.session import new_run_dir, resumable_dir
 from switchyard.sources.sinks import ctas_if_absent, ensure_database, point_table, read_table, table_publish
@@ -285,6 +285,17 @@ def caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_patterns.caller_sessions(_calls(spark, data_dir))
 
 
+def simultaneous_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers with several calls in progress at once, and from different locations."""
+    return call_patterns.simultaneous_calls(_calls(spark, data_dir))
+
+
+def fraud_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hours in which a location had far more fraud calls than in the week before."""
+    return _publish(call_patterns.fraud_spike_alerts(fraud_calls_hourly_by_location(spark, data_dir)), "fraud_spike_alerts",
+                    "Hours with unusually many suspected-fraud calls at a location")
+
+
 def subscriber_phone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish who holds each phone number, however typed, and its calls."""
     raw = _raw(spark, data_dir, "customers", "calls")
@@ -299,6 +310,17 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(subscribers.customer_360(s, raw["calls"], raw["churn_events"]), "customer_360", "Subscriber profiles")
 
 
+def feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and two-word phrases of the feedback, with the ratings given alongside."""
+    return feedback.feedback_terms(_silver(spark, data_dir, "ratings")["ratings"])
+
+
+def departed_subscriber_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all raw tables anew without the personal data of subscribers who left long ago; what was removed, per table."""
+    raw = _raw(spark, data_dir, *privacy.PERSONAL, *privacy.ACCOUNTING, "calls")
+    return privacy.purge_departed(raw, new_run_dir(spark, "departed_subscriber_purge"))
+
+
 # ---- data-quality review ------------------------------------------------
 
 def _review_raw(spark, data_dir):
@@ -410,6 +432,17 @@ def billing_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_history.billing_retention_cohorts(_silver(spark, data_dir, "billing")["billing"])
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish bills, customers and monthly revenue together and reconcile the published tables."""
+    revenue.publish_revenue(**_raw(spark, data_dir, "billing", "customers"))
+    return revenue.revenue_reconciliation(**revenue.released_revenue(spark))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each correction batch, publish the monthly revenue again and show what it restated."""
+    return revenue.revenue_restatement(*_billing_and_increments(spark, data_dir), new_run_dir(spark, "revenue_restatement"))
+
+
 # ---- landing, bronze and batch cleaning ---------------------------------
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(jvm_path, "_SUCCESS")))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder that the calling job wrote itself in the same run."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder whose files ``table`` reads at the moment."""
+    with _REPOINTING:
+        return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first().data_type
+
+
 # While a table is pointed at new files it is briefly absent from the catalog.
 _REPOINTING = threading.RLock()
 
@@ -112,8 +124,8 @@ def ctas_if_absent(df: DataFrame, table: str) -> DataFrame:
 
 
 def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None = None,
-                           merge_schema: bool = True, rebalance: bool = True) -> None:
-    """Replace the rows of ``table``, partitioned by one column.
+                           merge_schema: bool = True, rebalance: bool = True) -> str:
+    """Replace the rows of ``table``, partitioned by one column; returns the folder of the new rows.
 
     Every call writes a folder of its own and then points the table at it, so
     jobs that publish or read the same table at once do not disturb each other.
@@ -141,6 +153,7 @@ def partitioned_table_sink(df: DataFrame, table: str, partition_by: str | None =
     w = writer.write.partitionBy(partition_by) if partition_by else writer.write
     w.parquet(folder)
     point_table(spark, table, folder, df.schema, partition_by)
+    return folder
 
 
 def set_table_metadata(spark: SparkSession, table: str, comment: str | None = None,

@@ -3,8 +3,8 @@ tables and on the odd sample (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from switchyard.plans import (adhoc, billing_history, bronze, call_patterns, departures, fraud, incremental, jobs, profiles, reports, silver,
-                              subscribers)
+from switchyard.plans import (adhoc, billing_history, bronze, call_patterns, departures, feedback, fraud, incremental, jobs, privacy, profiles,
+                              reports, revenue, silver, subscribers)
 from switchyard.streaming import calls as streams
 from tests.helpers import data_dir, diff
 
@@ -43,6 +43,12 @@ CASES = {
     "receivables_aging": (jobs.receivables_aging, billing_history.RECEIVABLES_AGING_SQL),
     "billing_retention_cohorts": (jobs.billing_retention_cohorts, billing_history.BILLING_RETENTION_COHORTS_SQL),
     "churn_training_set": (jobs.churn_training_set, departures.CHURN_TRAINING_SET_SQL),
+    "simultaneous_calls": (jobs.simultaneous_calls, call_patterns.SIMULTANEOUS_CALLS_SQL),
+    "fraud_spike_alerts": (jobs.fraud_spike_alerts, call_patterns.FRAUD_SPIKE_ALERTS_SQL),
+    "feedback_terms": (jobs.feedback_terms, feedback.FEEDBACK_TERMS_SQL),
+    "departed_subscriber_purge": (jobs.departed_subscriber_purge, privacy.DEPARTED_SUBSCRIBER_PURGE_SQL),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, revenue.REVENUE_RECONCILIATION_SQL),
+    "revenue_restatement": (jobs.revenue_restatement, revenue.REVENUE_RESTATEMENT_SQL),
     "profile_nulls": (jobs.profile_nulls, profiles.PROFILE_NULLS_SQL),
     "profile_duplicates": (jobs.profile_duplicates, profiles.PROFILE_DUPLICATES_SQL),
     "profile_distinct": (jobs.profile_distinct, profiles.PROFILE_DISTINCT_SQL),
@@ -82,7 +88,7 @@ def test_matches_sql_on_sample(spark, name):
 
 # The odd sample repeats bill ids with differing rows inside one batch; a
 # merge must refuse such input rather than pick a row.
-AMBIGUOUS_ON_ODD = {"upsert", "upsert_batches", "billing_consolidate", "billing_change_log", "receivables_aging"}
+AMBIGUOUS_ON_ODD = {"upsert", "upsert_batches", "billing_consolidate", "billing_change_log", "receivables_aging", "revenue_restatement"}
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - SAMPLE_ONLY - AMBIGUOUS_ON_ODD))
