@@ -1,6 +1,7 @@
 """Interpolated modified Kneser-Ney n-gram model over a whole corpus.
 
-Counting runs in one shuffle per order.  Tasks first merge the n-grams of
+Counting runs in one shuffle per order, in which words travel as numbers.
+Tasks first merge the n-grams of
 their own texts and deal them out by the hash of the context, the words before
 the last; each of those shards then holds all followers of its contexts, and
 deals what it knows about each n-gram without its first word (its count and
@@ -24,6 +25,7 @@ from xxhash import xxh64_intdigest
 
 from switchyard.llm.array_files import open_arrays, write_arrays
 from switchyard.llm.storage import materialise
+from switchyard.llm.word_numbers import OpenWordNumbers, number_words
 from switchyard.session import new_run_dir
 
 # White space is never part of a word, so these two cannot clash with one.
@@ -37,9 +39,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 FOLLOWERS = ("<u8", "<u8", "<u8", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4")
 # Arrays of a word file: words, occurrences, distinct predecessors.
 WORDS = ("<u8", "<i8", "<u4")
-PARTS = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("grams", pa.binary()), ("counts", pa.binary()), ("occurrences", pa.binary()),
+PARTS = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary()), ("occurrences", pa.binary()),
                    ("length", pa.int32()), ("path", pa.string()), ("sizes", pa.list_(pa.int64())), ("stats", pa.list_(pa.int64()))])
-PARTS_SQL = ("shard int, words binary, grams binary, counts binary, occurrences binary, length int, path string, "
+PARTS_SQL = ("shard int, grams binary, counts binary, occurrences binary, length int, path string, "
              "sizes array<long>, stats array<long>")
 LISTED = ["shard", "length", "path", "sizes", "stats"]
 LISTING = "shard int, length int, path string, sizes array<long>, stats array<long>"
@@ -108,12 +110,10 @@ def unsqueezed(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, length).T).view(kind).ravel()
 
 
-def packed(grams: list[np.ndarray], counts: np.ndarray, occurrences: np.ndarray) -> dict[str, bytes]:
-    """N-grams as places in a list of their distinct words, which takes far fewer bytes than their hashes."""
-    words, place = np.unique(np.concatenate(grams), return_inverse=True)
-    place = place.astype("<u4").reshape(len(grams), -1)
-    order = np.lexsort(place[::-1])
-    return {"words": words.tobytes(), "grams": squeezed(place[:, order].ravel()),
+def packed(numbers: np.ndarray, counts: np.ndarray, occurrences: np.ndarray) -> dict[str, bytes]:
+    """N-grams, given by the ``numbers`` of their words, in an order that compresses well."""
+    order = np.lexsort(numbers[::-1])
+    return {"grams": squeezed(numbers[:, order].ravel()),
             "counts": squeezed(counts[order].astype("<i8")), "occurrences": squeezed(occurrences[order].astype("<i8"))}
 
 
@@ -168,31 +168,46 @@ def train(docs: DataFrame, text: str = "text", order: int = 3, shard_bytes: int
     shards = 1 << max(0, math.ceil(math.log2(max(1, (size.n or 0) / shard_bytes))))
     shift, folder = 64 - (shards.bit_length() - 1), new_run_dir(spark, "ngram_lm")
 
-    def dealt(grams: list[np.ndarray], counts: np.ndarray, occurrences: np.ndarray) -> list[dict]:
+    # Every task looks words up in all their files, so these are fewer than the shards.
+    lists = max(1, shards // 16)
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes in texts_in_blocks(batches, block):
+            found = np.unique(np.append(np.concatenate(hashes), START))
+            bounds = shard_bounds(found, 64 - (lists.bit_length() - 1), lists)
+            parts = [(shard, found[a:b].tobytes()) for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())], ["shard", "words"])
+
+    words_of_corpus = number_words(docs.select(text).mapInArrow(distinct_words, "shard int, words binary"))
+
+    def dealt(known: OpenWordNumbers, grams: list[np.ndarray], counts: np.ndarray, occurrences: np.ndarray) -> list[dict]:
         grams, counts, occurrences = summed(grams, counts, occurrences)
+        numbers = known.numbers(np.concatenate(grams)).reshape(len(grams), -1)
         bounds = shard_bounds(home(grams), shift, shards)
-        return [{"shard": shard} | packed([g[a:b] for g in grams], counts[a:b], occurrences[a:b])
+        return [{"shard": shard} | packed(numbers[:, a:b], counts[a:b], occurrences[a:b])
                 for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
 
-    def gathered(parts: pa.Table, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def gathered(known: OpenWordNumbers, parts: pa.Table, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         column = lambda name: np.concatenate([np.empty(0, "<i8"), *(unsqueezed(x, "<i8") for x in parts[name].to_pylist() if x)])
-        grams = [np.frombuffer(words, "<u8")[unsqueezed(x, "<u4")].reshape(length, -1)
-                 for words, x in zip(parts["words"].to_pylist(), parts["grams"].to_pylist()) if x]
-        return summed(list(np.concatenate([np.empty((length, 0), "<u8"), *grams], axis=1)), column("counts"), column("occurrences"))
+        numbers = [unsqueezed(x, "<u4").reshape(length, -1) for x in parts["grams"].to_pylist() if x]
+        numbers = np.concatenate([np.empty((length, 0), "<u4"), *numbers], axis=1)
+        return summed(list(known.hashes(numbers.ravel()).reshape(length, -1)), column("counts"), column("occurrences"))
 
     def listed_before(parts: pa.Table) -> list[dict]:
         """Listings of stored files travel with the n-grams to the last step."""
         return [r for r in parts.select(LISTED).to_pylist() if r["path"]]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = words_of_corpus.open()
         for _, hashes in texts_in_blocks(batches, block):
             grams = n_grams(hashes, order)
             ones = np.ones(len(grams[-1]), np.int64)
-            yield pa.RecordBatch.from_pylist(dealt(grams, ones, ones), PARTS)
+            yield pa.RecordBatch.from_pylist(dealt(known, grams, ones, ones), PARTS)
 
     def store_followers(length: int):
         def store(parts: pa.Table) -> pa.Table:
-            grams, counts, occurrences = gathered(parts, length)
+            known = words_of_corpus.open()
+            grams, counts, occurrences = gathered(known, parts, length)
             shard = parts["shard"][0].as_py()
             contexts, place, followers = np.unique(home(grams), return_inverse=True, return_counts=True)
             lone = (followers[place] == 1) & (counts == 1)
@@ -209,13 +224,13 @@ def train(docs: DataFrame, text: str = "text", order: int = 3, shard_bytes: int
             path = f"{folder}/followers-{length}-{shard}-{xxh64_intdigest(home(grams).tobytes()):x}"
             write_arrays(path, arrays)
             # A start has nothing before it, so what follows it keeps its count; the rest counts distinct predecessors.
-            rows = dealt(grams[1:], np.where(grams[1] == START, counts, 1), occurrences)
+            rows = dealt(known, grams[1:], np.where(grams[1] == START, counts, 1), occurrences)
             listing = {"shard": shard, "length": length, "path": path, "sizes": [len(a) for a in arrays], "stats": count_of_counts(counts)}
             return pa.Table.from_pylist([*rows, *listed_before(parts), listing], PARTS)
         return store
 
     def store_words(parts: pa.Table) -> pa.Table:
-        (words,), predecessors, occurrences = gathered(parts, 1)
+        (words,), predecessors, occurrences = gathered(words_of_corpus.open(), parts, 1)
         shard = parts["shard"][0].as_py()
         path = f"{folder}/words-{shard}-{xxh64_intdigest(words.tobytes()):x}"
         arrays = [words, occurrences, predecessors.astype("<u4")]
