@@ -172,13 +172,24 @@ def train(docs: DataFrame, text: str = "text", order: int = 3, shard_bytes: int
     lists = max(1, shards // 16)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes in texts_in_blocks(batches, block):
-            found = np.unique(np.append(np.concatenate(hashes), START))
+        def rows() -> pa.RecordBatch:
             bounds = shard_bounds(found, 64 - (lists.bit_length() - 1), lists)
-            parts = [(shard, found[a:b].tobytes()) for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())], ["shard", "words"])
+            short = np.minimum(counts, 2**16 - 1).astype("<u2")
+            return pa.RecordBatch.from_pylist([{"shard": shard, "words": found[a:b].tobytes(), "counts": short[a:b].tobytes()}
+                                               for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b], schema)
 
-    words_of_corpus = number_words(docs.select(text).mapInArrow(distinct_words, "shard int, words binary"))
+        schema = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())])
+        found, counts = np.array([START]), np.array([1])
+        for _, hashes in texts_in_blocks(batches, block):
+            new, n = np.unique(np.concatenate(hashes), return_counts=True)
+            found, place = np.unique(np.append(found, new), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, n)).astype(np.int64)
+            if len(found) > 1 << 22:
+                yield rows()
+                found, counts = found[:0], counts[:0]
+        yield rows()
+
+    words_of_corpus = number_words(docs.select(text).mapInArrow(distinct_words, "shard int, words binary, counts binary"))
 
     def dealt(known: OpenWordNumbers, grams: list[np.ndarray], counts: np.ndarray, occurrences: np.ndarray) -> list[dict]:
         grams, counts, occurrences = summed(grams, counts, occurrences)

@@ -1,4 +1,4 @@
-"""Words get numbers in the order of their hashes, and back, also over several files."""
+"""Words get numbers, small ones if they are frequent, and can be told from them, also over several files."""
 
 import numpy as np
 
@@ -8,10 +8,11 @@ from switchyard.llm.word_numbers import number_words
 def test_numbers_and_back(spark):
     words = np.unique(np.random.default_rng(5).integers(0, 2**64, 5000, np.uint64))
     quarter = words >> np.uint64(62)
-    # Every word arrives twice, from different tasks.
-    rows = [(int(q), bytearray(words[(quarter == q)][start::2 - start].tobytes())) for q in range(4) for start in (0, 1, 0)]
-    known = number_words(spark.createDataFrame(rows, "shard int, words binary")).open()
-    assert len(known.arrays) == 4
+    # Some words arrive twice, from different tasks.
+    rows = [(q, *(bytearray(a.tobytes()) for a in (part, np.where(part == words[7], 9, 1).astype("<u2"))))
+            for q in range(4) for part in (words[quarter == q], words[quarter == q][::-3])]
+    known = number_words(spark.createDataFrame(rows, "shard int, words binary, counts binary")).open()
+    assert len(known.files) == 4 and known.numbers(words[7:8]) < 4
     mixed = np.random.default_rng(6).permutation(np.append(words, words[:100]))
-    assert np.array_equal(known.numbers(mixed), np.searchsorted(words, mixed)) and np.array_equal(known.hashes(known.numbers(mixed)), mixed)
+    assert np.array_equal(known.hashes(known.numbers(mixed)), mixed) and len(np.unique(known.numbers(mixed))) == len(words)
     assert len(known.numbers(words[:0])) == len(known.hashes(np.empty(0, np.uint32))) == 0
