@@ -125,10 +125,12 @@ def billing_trend(billing: DataFrame, keep_id: bool = False) -> DataFrame:
              F.asc_nulls_first("bill_amount")]
     # Bills without a date come first, as month 0.
     month = F.coalesce(F.year("billing_date") * 12 + F.month("billing_date"), F.lit(0))
-    bills = billing.select("customer_id", "billing_date", "billing_id", "bill_amount", month.alias("_month"))
+    # Inside a struct NULL ids equal each other, so the join below can use the partitioning of the windows.
+    bills = billing.select("customer_id", "billing_date", "billing_id", "bill_amount", month.alias("_month"),
+                           F.struct("customer_id").alias("_account"))
     amount = F.col("bill_amount").cast(MONEY)
 
-    piece = Window.partitionBy("customer_id", "_month").orderBy(*order)
+    piece = Window.partitionBy("_account", "_month").orderBy(*order)
     before = piece.rowsBetween(Window.unboundedPreceding, -1)
     local = bills.select(
         "*",
@@ -137,18 +139,18 @@ def billing_trend(billing: DataFrame, keep_id: bool = False) -> DataFrame:
         F.lag("bill_amount").over(piece).alias("_prev"),
         F.row_number().over(piece).alias("_pos"))
 
-    totals = bills.groupBy("customer_id", "_month").agg(
+    totals = bills.groupBy("_account", "_month").agg(
         F.sum(amount).alias("_month_sum"), F.count("bill_amount").alias("_month_n"),
         F.max_by("bill_amount", F.struct("billing_date", "billing_id", "bill_amount")).alias("_month_last"))
-    months = Window.partitionBy("customer_id").orderBy("_month")
+    months = Window.partitionBy("_account").orderBy("_month")
     earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        F.col("customer_id").alias("_customer"), F.col("_month").alias("_of"),
+        "_account", "_month",
         F.sum("_month_sum").over(earlier).alias("_c_sum"),
         F.sum("_month_n").over(earlier).alias("_c_n"),
         F.lag("_month_last").over(months).alias("_c_last"))
 
-    j = local.join(carry, F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_month") == F.col("_of")))
+    j = local.join(carry, ["_account", "_month"])
     total = F.coalesce("_c_sum", F.lit(0)) + F.coalesce("_sum", F.lit(0))
     count = F.coalesce("_c_n", F.lit(0)) + F.coalesce("_n", F.lit(0))
     mean = F.when(count > 0, total.cast("double") / count)

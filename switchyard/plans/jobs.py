@@ -11,21 +11,18 @@ the next run over the same landing folder resumes) and returns the job's result
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import cleaning as C
-from switchyard.plans import (accounts, adhoc, billing_history, bronze, call_patterns, churn, departures, feedback, fraud, incremental, privacy,
-                              profiles, refresh, reports, revenue, silver, subscribers)
+from switchyard.plans import (accounts, adhoc, billing_history, bronze, call_patterns, churn, departures, duplicates, feedback, fraud, incremental,
+                              privacy, profiles, refresh, reports, revenue, silver, subscribers)
 from switchyard.plans.tables import BATCH_DATASETS, STREAM_TABLE, parquet_landing, qualified, read_raw
 from switchyard.session import new_run_dir, resumable_dir
-from switchyard.sources.sinks import ctas_if_absent, ensure_database, point_table, read_table, table_publish
+from switchyard.sources.sinks import ctas_if_absent, ensure_database, is_saved, point_table, read_table, set_table_metadata, table_publish
 from switchyard.streaming import calls as streams
 
-log = logging.getLogger(__name__)
 
 
 def _raw(spark, data_dir, *names):
@@ -170,20 +167,26 @@ def _bound(spark, data_dir):
     return s
 
 
+def _saved_once(result: DataFrame, report: str) -> DataFrame:
+    """Save ``result`` unless the report was saved before; returns its rows, computed once."""
+    table = adhoc.ADHOC_TABLES[report]
+    before = is_saved(result.sparkSession, table)
+    saved = ctas_if_absent(result, table)
+    return result if before else saved
+
+
 def multi_device_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the silver views and save ``ad_hoc.customers_with_multiple_devices``
     once; returns the statement's result."""
     _bound(spark, data_dir)
-    ctas_if_absent(adhoc.multi_device_customers(spark), adhoc.ADHOC_TABLES["multi_device_customers"])
-    return adhoc.multi_device_customers(spark)
+    return _saved_once(adhoc.multi_device_customers(spark), "multi_device_customers")
 
 
 def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the silver views and save ``ad_hoc.customer_billing_summary`` once;
     returns the statement's result."""
     _bound(spark, data_dir)
-    ctas_if_absent(adhoc.billing_summary(spark), adhoc.ADHOC_TABLES["billing_summary"])
-    return adhoc.billing_summary(spark)
+    return _saved_once(adhoc.billing_summary(spark), "billing_summary")
 
 
 def brand_os_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +313,11 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(subscribers.customer_360(s, raw["calls"], raw["churn_events"]), "customer_360", "Subscriber profiles")
 
 
+def duplicate_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of subscriber ids with one birth date and nearly the same name."""
+    return duplicates.duplicate_subscribers(_silver(spark, data_dir, "customers")["customers"])
+
+
 def feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and two-word phrases of the feedback, with the ratings given alongside."""
     return feedback.feedback_terms(_silver(spark, data_dir, "ratings")["ratings"])
@@ -408,12 +416,12 @@ def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the increments and then the base into ``merge_db.billing_merge``,
-    count it and export it as CSV; returns the merged table."""
+    count it (table property ``merged_rows``) and export it as CSV; returns the merged table."""
     base, increments = _billing_and_increments(spark, data_dir)
     run = new_run_dir(spark, "billing_consolidate")
     merged, count = incremental.consolidate_billing(spark, base, increments, f"{run}/billing_merge",
                                                      f"{run}/billing_export")
-    log.info("billing_consolidate: the merged table has %d rows", count)
+    set_table_metadata(spark, incremental.MERGE_TABLE, properties={"merged_rows": str(count)})
     return merged
 
 

@@ -136,13 +136,10 @@ def brand_preference(devices: DataFrame, billing: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("imei_tac").alias("device_count"))
     owners = devices.select("brand_name", "customer_id").distinct()
-    bills = billing.select("customer_id", "billing_id").filter(F.col("billing_id").isNotNull()).distinct()
-    paid = billing.select("customer_id", "payment_date").filter(F.col("payment_date").isNotNull()).distinct()
-    tx = (owners.join(bills, "customer_id").groupBy("brand_name")
-          .agg(F.count_distinct("billing_id").alias("total_transactions")))
-    days = (owners.join(paid, "customer_id").groupBy("brand_name")
-            .agg(F.count_distinct("payment_date").alias("days_active")))
-    return (per_brand.join(tx, "brand_name", "left").join(days, "brand_name", "left")
+    bills = billing.select("customer_id", "billing_id", "payment_date").distinct()
+    used = owners.join(bills, "customer_id").groupBy("brand_name").agg(
+        F.count_distinct("billing_id").alias("total_transactions"), F.count_distinct("payment_date").alias("days_active"))
+    return (per_brand.join(used, "brand_name", "left")
             .select("brand_name", "customer_count", "device_count",
                     zero_if_null("total_transactions").cast("bigint").alias("total_transactions"),
                     zero_if_null("days_active").cast("bigint").alias("days_active")))

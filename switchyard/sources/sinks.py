@@ -110,13 +110,22 @@ def typed_table_create(spark: SparkSession, table: str, schema_ddl: str) -> None
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet LOCATION '{location}'")
 
 
+def _saved_folder(spark: SparkSession, table: str) -> str:
+    return f"{table_location(spark, table)}-saved"
+
+
+def is_saved(spark: SparkSession, table: str) -> bool:
+    """Whether ``ctas_if_absent`` would find ``table`` or its finished files."""
+    return spark.catalog.tableExists(table) or bool(versions(spark, _saved_folder(spark, table)))
+
+
 def ctas_if_absent(df: DataFrame, table: str) -> DataFrame:
     """Save a query result as ``table`` once; later runs leave it untouched
     (``CREATE TABLE IF NOT EXISTS ... AS SELECT``).  Files saved by an
     earlier session are registered again, not rewritten; a folder that a stopped
     run left unfinished is ignored.  Returns the table."""
     spark = df.sparkSession
-    folder = f"{table_location(spark, table)}-saved"
+    folder = _saved_folder(spark, table)
     if not spark.catalog.tableExists(table):
         finished = versions(spark, folder) or [write_version(df, folder, 0)]
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{finished[0]}'")
