@@ -2,11 +2,12 @@
 
 Components are integers.  A shard keeps, per dimension, posting segments: the
 vectors whose component lies in one band of values.  For a query each segment
-has an impact, the most that its dimension can add there over the dimension's
-minimum.  Segments are processed by descending impact; after some of them
-every vector has a bound on its score.  Vectors whose bound reaches the k-th
-best exact score so far are possible members and are rescored exactly, so a
-search may stop early but never misses a result.
+has an impact, the most that its dimension can add to a score there or take
+from it.  Segments are processed by descending impact, so a dimension in which
+a vector was not met yet adds at most the impact of the next segment, which
+bounds every score.  Vectors whose bound reaches the k-th best exact score so
+far are possible members.  Once few are left they are rescored exactly: a
+search stops early but never misses a result.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS = 16
+BANDS = 32
+# Shares of the postings after which a search looks whether few possible members are left.
+STOPS = (0.4, 0.5, 0.6, 0.8, 1.0)
 
 
 class ImpactIndex:
@@ -38,38 +41,37 @@ class ImpactIndex:
         edges = low[:, None] + width[:, None] * np.arange(BANDS)
         self.low, self.high = edges, np.minimum(edges + width[:, None] - 1, high[:, None])
 
-    def search(self, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and exact scores of all possible members of the ``k`` best, without row ``skip``."""
+    def search(self, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray, float]:
+        """Rows and exact scores of all possible members of the ``k`` best, without row ``skip``,
+        and the share of the postings it took to find them."""
         rows = len(self.vectors)
-        most = np.maximum(query[:, None] * self.low, query[:, None] * self.high)
-        most = np.where(self.sizes.reshape(self.dims, BANDS) > 0, most, np.iinfo(np.int64).min)
-        least = np.where(self.sizes.reshape(self.dims, BANDS) > 0, most, np.iinfo(np.int64).max).min(axis=1)
-        impact = np.where(most >= least[:, None], most - least[:, None], -1).ravel()
-        order = np.argsort(-impact, kind="stable")
-        order = order[impact[order] >= 0]
-        done = np.zeros(len(impact), bool)
+        ends = query[:, None] * self.low, query[:, None] * self.high
+        most = np.maximum(*ends)
+        impact = np.where(self.sizes.reshape(most.shape) > 0, np.maximum(most, -np.minimum(*ends)), -1)
+        top, most, impact = impact.max(axis=1), most.ravel().astype(float), impact.ravel()
+        order = np.argsort(-impact, kind="stable")[:np.count_nonzero(self.sizes)]
         postings = np.cumsum(self.sizes[order])
-        for share in (0.15, 0.4, 1.0):
+        # Sums of large components are rounded.
+        slack = 4 * self.dims * np.finfo(float).eps * float(top.sum())
+        gained, met, begin = np.zeros(rows), np.zeros(rows), 0
+        for share in STOPS:
             end = int(np.searchsorted(postings, share * postings[-1])) + 1
-            chosen = order[:end]
-            done[chosen] = True
-            # What a dimension adds at most to a vector not yet met in it.
-            rest = np.where(done, 0, np.maximum(impact, 0)).reshape(self.dims, BANDS).max(axis=1)
-            gain = (impact[chosen] - rest[chosen // BANDS]).astype(float)
-            met = np.concatenate([self.ids[self.starts[s]:self.starts[s + 1]] for s in chosen])
-            bound = np.bincount(met, np.repeat(gain, self.sizes[chosen]), rows) + float(least.sum() + rest.sum())
+            chosen = order[begin:end]
+            if len(chosen):
+                ids = np.concatenate([self.ids[self.starts[s]:self.starts[s + 1]] for s in chosen])
+                gained += np.bincount(ids, np.repeat(most[chosen], self.sizes[chosen]), rows)
+                met += np.bincount(ids, minlength=rows)
+            begin = end
+            rest = float(impact[order[end]]) if end < len(order) else 0.0
+            bound = gained - rest * met + float(np.minimum(top, rest).sum()) + slack
             if skip >= 0:
                 bound[skip] = -np.inf
             best = np.argpartition(-bound, min(4 * k, rows - 1))[:4 * k]
-            best = best[best != skip]
-            exact = np.sort(self.vectors[best] @ query)[::-1]
-            if len(exact) < k:
-                possible = np.flatnonzero(bound > -np.inf)
-            else:
-                possible = np.flatnonzero(bound >= exact[k - 1])
+            exact = np.sort(self.vectors[best[best != skip]] @ query)[::-1]
+            possible = np.flatnonzero(bound >= exact[k - 1] if len(exact) >= k else bound > -np.inf)
             if len(possible) <= max(16 * k, rows // 8):
                 break
-        return possible, self.vectors[possible] @ query
+        return possible, self.vectors[possible] @ query, postings[min(end, len(order)) - 1] / postings[-1]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_id", vector: str = "vector",
@@ -102,7 +104,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_id"
             for query_id, query in zip(ids[n:], matrix[n:]):
                 own = int(np.searchsorted(ids[:n], query_id))
                 own = own if own < n and ids[own] == query_id else -1
-                at, scores = index.search(query, k, own)
+                at, scores, _ = index.search(query, k, own)
                 top = np.lexsort((ids[at], -scores))[:k]
                 found.append(pd.DataFrame({"query_id": query_id, "id": ids[at[top]], "score": scores[top]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")

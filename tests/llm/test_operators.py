@@ -292,6 +292,21 @@ def test_top_k_equals_full_products(spark):
     assert topk_search.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_search_stops_early_without_losing_members():
+    pick = np.random.default_rng(8)
+    vectors = pick.normal(size=(4000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    index, shares = topk_search.ImpactIndex(vectors), []
+    for query in range(40):
+        possible, scores, share = index.search(vectors[query], 5, query)
+        whole = vectors @ vectors[query]
+        whole[query] = np.iinfo(np.int64).min
+        assert set(np.flatnonzero(whole >= np.sort(whole)[-5])) <= set(possible.tolist())
+        assert (scores[possible != query] == whole[possible[possible != query]]).all()
+        shares.append(share)
+    assert max(shares) < 1 and np.median(shares) < 0.75
+
+
 def test_warc_round_trip(spark):
     html = ["<p>a</p>", None, "", "ü" * 200_000, "<p>a</p>", "<p>a</p>", "\r\n\r\nWARC/1.1"]
     pages = spark.createDataFrame([(i, "http://example.org/ x" if i else None, h) for i, h in enumerate(html)],
