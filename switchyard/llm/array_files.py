@@ -24,7 +24,7 @@ def open_arrays(path: str, kinds: Sequence[str], lengths: Sequence[int]) -> list
     if not sum(lengths):
         return [np.empty(0, kind) for kind in kinds]
     if url.scheme in ("", "file"):
-        data = np.memmap(url.path, np.uint8, "r")
+        data = np.asarray(np.memmap(url.path, np.uint8, "r"))
     else:
         store, file = fs.FileSystem.from_uri(path)
         with store.open_input_file(file) as source:

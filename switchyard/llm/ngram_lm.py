@@ -33,10 +33,11 @@ START, END = np.uint64(xxh64_intdigest(b" ")), np.uint64(xxh64_intdigest(b"\n"))
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# Arrays of a follower file: contexts, the sums of their counts, and contexts seen only once in all; for the
-# first, how many followers occurred twice and where the lists of followers seen once and more often end; then
-# both lists (32-bit hashes, sorted per context), the counts, and the one follower of each context seen once.
-FOLLOWERS = ("<u8", "<u8", "<u8", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4")
+# Arrays of a follower file: contexts, the sums of their counts, and contexts seen only once in all, each with its
+# follower (see lone_keys); for the first, how many followers occurred twice and where the lists of followers seen once
+# and more often end; then both lists (32-bit hashes, sorted per context) and the counts.
+FOLLOWERS = ("<u8", "<u8", "<u8", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4")
+LOW_BITS = np.uint64(2**24 - 1)
 # Arrays of a word file: words, occurrences, distinct predecessors.
 WORDS = ("<u8", "<i8", "<u4")
 PARTS = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary()), ("occurrences", pa.binary()),
@@ -124,6 +125,14 @@ def shard_bounds(words: np.ndarray, shift: int, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(words, np.arange(shards, dtype=np.uint64) << np.uint64(shift)), len(words))
 
 
+def lone_keys(contexts: np.ndarray, shards: int, followers: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+    """The 40 bits of each context below those that name its shard, and 24 of its follower.
+
+    Shards don't grow with the corpus, so neither does the chance of about one in a million to take an unseen context for one of these.
+    """
+    return ((contexts << np.uint64(shards.bit_length() - 1)) & ~LOW_BITS) | (followers & LOW_BITS)
+
+
 def count_of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == c).sum()) for c in (1, 2, 3, 4)]
 
@@ -220,19 +229,22 @@ def train(docs: DataFrame, text: str = "text", order: int = 3, shard_bytes: int
             known = words_of_corpus.open()
             grams, counts, occurrences = gathered(known, parts, length)
             shard = parts["shard"][0].as_py()
-            contexts, place, followers = np.unique(home(grams), return_inverse=True, return_counts=True)
-            lone = (followers[place] == 1) & (counts == 1)
-            lone_contexts, lone_followers = home(grams)[lone], grams[-1][lone].astype("<u4")
-            contexts, place = np.unique(home(grams)[~lone], return_inverse=True)
+            context = home(grams)
+            # N-grams arrive in order of their contexts.
+            first = np.append(True, context[1:] != context[:-1])[:len(context)]
+            place = np.cumsum(first) - 1
+            lone = (np.bincount(place)[place] == 1) & (counts == 1)
+            lone_contexts = np.sort(lone_keys(context[lone], shards, grams[-1][lone]))
+            contexts, place = context[first & ~lone], np.cumsum((first & ~lone)[~lone]) - 1
             short, count = grams[-1][~lone].astype("<u4"), counts[~lone]
-            by_hash = np.lexsort((short, place))
+            by_hash = np.argsort((place.astype(np.uint64) << np.uint64(32)) | short)
             short, count, place = short[by_hash], count[by_hash], place[by_hash]
             once = count == 1
             number = lambda chosen: np.bincount(place[chosen], minlength=len(contexts))
             arrays = [contexts, np.bincount(place, count, len(contexts)).astype("<u8"), lone_contexts,
                       number(count == 2).astype("<u4"), np.cumsum(number(once)).astype("<u4"), np.cumsum(number(~once)).astype("<u4"),
-                      short[once], short[~once], np.minimum(count[~once], 2**32 - 1).astype("<u4"), lone_followers]
-            path = f"{folder}/followers-{length}-{shard}-{xxh64_intdigest(home(grams).tobytes()):x}"
+                      short[once], short[~once], np.minimum(count[~once], 2**32 - 1).astype("<u4")]
+            path = f"{folder}/followers-{length}-{shard}-{xxh64_intdigest(context.tobytes()):x}"
             write_arrays(path, arrays)
             # A start has nothing before it, so what follows it keeps its count; the rest counts distinct predecessors.
             rows = dealt(known, grams[1:], np.where(grams[1] == START, counts, 1), occurrences)
@@ -295,10 +307,14 @@ class Scorer:
         bounds = shard_bounds(before, self.model.shift, self.model.shards)
         after, d = after.astype(np.uint32), self.model.follower_discounts[length]
         for shard, arrays in self.follower_files[length].items():
-            keys, sums, lone, twice, once_end, more_end, once, more, more_counts, lone_followers = arrays
+            keys, sums, lone, twice, once_end, more_end, once, more, more_counts = arrays
             here = np.arange(bounds[shard], bounds[shard + 1])
-            part, at = find_sorted(lone, before, here)
-            totals[part], mass[part], counts[part] = 1, d[1], lone_followers[at] == after[part]
+            if len(lone) and len(here):
+                wanted = lone_keys(before[here], self.model.shards)
+                near = lone[np.minimum(np.searchsorted(lone, wanted), len(lone) - 1)]
+                known = near & ~LOW_BITS == wanted
+                part = here[known]
+                totals[part], mass[part], counts[part] = 1, d[1], near[known] & LOW_BITS == after[part] & LOW_BITS
             part, at = find_sorted(keys, before, here)
             begin = lambda ends: np.where(at > 0, ends[at - 1], 0).astype(np.int64)
             low, high = begin(once_end), once_end[at].astype(np.int64)
@@ -307,9 +323,10 @@ class Scorer:
             totals[part] = sums[at]
             mass[part] = d[1] * n_once + d[2] * n_twice + d[3] * (high_more - low_more - n_twice)
             single, _ = find_in_ranges(once, low, high, after[part])
-            several, where = find_in_ranges(more, low_more, high_more, after[part])
-            counts[part] = np.where(single, 1, 0)
-            counts[part[several]] = more_counts[where[several]]
+            counts[part] = single
+            other = np.flatnonzero(~single)
+            several, where = find_in_ranges(more, low_more[other], high_more[other], after[part[other]])
+            counts[part[other[several]]] = more_counts[where[several]]
         return counts, totals, mass
 
     def score(self, hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -323,7 +340,7 @@ class Scorer:
         p = m.word_rest / (m.types + 1) + taken(predecessors, m.word_discounts) / max(1, m.bigrams)
         for length in sorted(m.followers):
             context = sequence_hash(before[1 - length:])
-            order = np.argsort(context, kind="stable")
+            order = np.argsort(context)
             counts, totals, mass = self.follower_counts(length, context[order], after[order])
             total = np.maximum(totals, 1)
             p[order] = np.where(totals > 0, taken(counts, m.follower_discounts[length]) / total + mass / total * p[order], p[order])
@@ -343,17 +360,21 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray, part: np.ndarray) -> tuple
 
 def find_in_ranges(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Binary search of each ``wanted[i]`` in ``values[low[i]:high[i]]``: found or not, and where."""
-    low, end = low.copy(), high
-    high, active = high.copy(), np.flatnonzero(low < high)
-    while len(active):
-        middle = (low[active] + high[active]) // 2
-        less = values[middle] < wanted[active]
-        low[active[less]] = middle[less] + 1
-        high[active[~less]] = middle[~less]
-        active = active[low[active] < high[active]]
-    found = low < end
-    found[found] = values[low[found]] == wanted[found]
-    return found, low
+    at = low.copy()
+    # Ranges that take equally many steps are searched together.
+    steps = np.frexp((high - low).astype(float))[1].astype(np.int8)
+    by_steps = np.argsort(steps, kind="stable")
+    bounds = np.cumsum(np.bincount(steps, minlength=1))
+    for bits, (start, end) in enumerate(zip(bounds[:-1], bounds[1:]), 1):
+        part = by_steps[start:end]
+        place, last, want = low[part], high[part] - 1, wanted[part]
+        for step in (1 << b for b in range(bits - 1, -1, -1) if len(part)):
+            ahead = place + (step - 1)
+            place += step * ((ahead <= last) & (values.take(np.minimum(ahead, last)) < want))
+        at[part] = place
+    found = at < high
+    found[found] = values[at[found]] == wanted[found]
+    return found, at
 
 
 def score_texts(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text", block: int = 500_000) -> DataFrame:
