@@ -6,6 +6,9 @@ import datetime
 import random
 from itertools import combinations
 
+import pytest
+
+from switchyard.plans import duplicates
 from switchyard.plans.duplicates import duplicate_subscribers
 
 DAY, OTHER_DAY = datetime.date(1980, 5, 17), datetime.date(1991, 1, 2)
@@ -38,7 +41,9 @@ def edited(name: str, edits: int, rng: random.Random) -> str:
     return name
 
 
-def test_equals_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [duplicates.CROWDED, 20])
+def test_equals_comparison_of_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(duplicates, "CROWDED", crowded)
     # Made-up names, some much longer than real ones, with up to three typing errors.
     rng = random.Random(5)
     names = ["Zoë Ångström", "Li", "A", "Bo Ek", "x" * 39, "ab" * 20, "Maria de la " + "Cruz y " * 12 + "Gómez"]
@@ -53,3 +58,11 @@ def test_equals_comparison_of_all_pairs(spark):
 
 def test_no_customers(spark):
     assert duplicate_subscribers(spark.createDataFrame([], "customer_id string, dob date, full_name string")).isEmpty()
+
+
+def test_keys_are_not_broadcast(spark):
+    # There are many times more keys than names.
+    rows = [("C1", DAY, "Ann Example"), ("C2", DAY, "Anne Example")]
+    found = duplicate_subscribers(spark.createDataFrame(rows, "customer_id string, dob date, full_name string"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [key" in plan
