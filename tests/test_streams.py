@@ -4,10 +4,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from switchyard.plans import fraud, jobs
 from switchyard.plans.silver import silver_customers
+from switchyard.plans.tables import RAW_SCHEMAS
 from switchyard.streaming import calls as streams
 from switchyard.streaming import rescue
 from tests.helpers import data_dir, normalise
@@ -128,3 +130,17 @@ def test_stream_jobs_resume_over_a_growing_landing_folder(spark):
         assert rows(job(spark, landing)) == rows(report(calls))
     customers = silver_customers(spark.read.parquet(f"{landing}/customers.parquet"))
     assert spark.table("telecom.fraudIdentification").count() == fraud.fraud_customer_match(calls, customers).count()
+
+
+@pytest.fixture(scope="module")
+def folders_of_files(spark):
+    """The sample tables, each written as a folder of several files."""
+    landing = tempfile.mkdtemp(prefix="folders-landing-")
+    for name in RAW_SCHEMAS:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    return landing
+
+
+@pytest.mark.parametrize("job", [jobs.call_duration_by_reason_stream])
+def test_calls_in_a_folder_of_files(spark, folders_of_files, job):
+    assert rows(job(spark, folders_of_files)) == rows(job(spark, data_dir("sf0.001")))
