@@ -142,6 +142,7 @@ def folders_of_files(spark):
 
 
 @pytest.mark.parametrize("job", [jobs.call_duration_by_reason_stream, jobs.call_stream_ingest, jobs.fraud_calls_by_location_stream,
-                                 jobs.fraud_calls_hourly_by_location, jobs.fraud_customer_match_stream, jobs.fraud_spike_alerts])
+                                 jobs.fraud_calls_hourly_by_location, jobs.fraud_customer_match_stream, jobs.fraud_spike_alerts,
+                                 jobs.fraud_stream_refresh])
 def test_calls_in_a_folder_of_files(spark, folders_of_files, job):
     assert rows(job(spark, folders_of_files)) == rows(job(spark, data_dir("sf0.001")))
