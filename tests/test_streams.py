@@ -146,3 +146,11 @@ def folders_of_files(spark):
                                  jobs.fraud_stream_refresh])
 def test_calls_in_a_folder_of_files(spark, folders_of_files, job):
     assert rows(job(spark, folders_of_files)) == rows(job(spark, data_dir("sf0.001")))
+
+
+def test_refresh_of_all_layers_reads_calls_in_a_folder_of_files(spark):
+    landing = tempfile.mkdtemp(prefix="layers-landing-")
+    for name in RAW_SCHEMAS:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").limit(12).repartition(2).write.parquet(f"{landing}/{name}.parquet")
+    counts = {r.table_name: r.row_count for r in jobs.medallion_refresh(spark, landing).collect()}
+    assert counts["customer_stream_raw"] == 12
