@@ -26,9 +26,12 @@ def caller_sessions(calls: DataFrame, gap: int = SESSION_GAP, piece: int = 86400
     session_start, last_start, calls, distinct_receivers, locations)``.
     """
     second = F.unix_seconds(parse_utc_timestamp("start_time"))
-    rows = (calls.select(*CALL_COLUMNS).distinct().withColumn("_at", second)
-            .filter(F.col("_at").isNotNull() & F.col("caller_number").isNotNull())
-            .select("caller_number", "receiver_number", "location", "_at", F.floor(F.col("_at") / piece).alias("_piece")))
+    # Dealt once by number and piece: copies of a call meet there too, so neither they nor the windows need another shuffle.
+    # The join below asks for known pieces; as that is settled here, both of its sides read the same shuffle.
+    rows = (calls.select(*CALL_COLUMNS, second.alias("_at"), F.floor(second / piece).alias("_piece"))
+            .filter(F.col("_at").isNotNull() & F.col("_piece").isNotNull() & F.col("caller_number").isNotNull())
+            .repartition("caller_number", "_piece").distinct()
+            .select("caller_number", "receiver_number", "location", "_at", "_piece"))
     in_piece = Window.partitionBy("caller_number", "_piece").orderBy("_at")
     starts = F.coalesce(F.col("_at") - F.lag("_at").over(in_piece) > gap, F.lit(True))
     numbered = (rows.withColumn("_starts", starts.cast("int"))

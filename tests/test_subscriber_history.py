@@ -1,6 +1,7 @@
 """Sessions, correction history, snapshots, directory and cohorts on hand-made rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def test_calls_of_one_caller_spread_over_pieces(spark):
     assert "hashpartitioning(caller_number" in plan and "_piece" in plan
 
 
+def test_copies_of_a_call_need_no_shuffle_of_their_own(spark):
+    plan = call_patterns.caller_sessions(calls_at(spark, [0, 1]))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*suspected_reason", plan)
+
+
 BILL = "billing_id string, customer_id string, billing_date string, due_date string, payment_date string, bill_amount string"
 
 
