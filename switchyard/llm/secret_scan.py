@@ -35,6 +35,8 @@ OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{12,}")
 PLAIN = re.compile(r"(?:[A-Za-z]*[0-9]*[+/_=.-]+)*[A-Za-z]*[0-9]*")
 
 BEFORE, INSIDE = 24, 40
+# There is nothing to learn from fewer findings of a kind.
+LEAST = 8
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64()), ("window", pa.string()), ("secret", pa.bool_())])
 FINDING_SQL = "array<struct<kind:string,start:long,end:long,score:double,window:string,secret:boolean>>"
 
@@ -88,19 +90,21 @@ class Network:
     def logits(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([np.empty(0), *(self.respond(codes[i:i + 1024])[0] for i in range(0, len(codes), 1024))])
 
-    def gradients(self, codes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, codes: np.ndarray, labels: np.ndarray, weights_of: np.ndarray | float = 1.0) -> list[np.ndarray]:
         kernel, offset, weights, _ = self.parameters
         logits, pooled, where = self.respond(codes)
-        error = (1 / (1 + np.exp(-logits)) - labels) / len(labels)
+        error = (1 / (1 + np.exp(-logits)) - labels) * weights_of / len(labels)
         back = error[:, None] * weights * (pooled > 0)
         of_kernel, filters = np.zeros_like(kernel), np.tile(np.arange(len(offset)), 2)
         for i in range(self.width):
             np.add.at(of_kernel[i], (np.take_along_axis(codes, where + i, axis=1), filters[None, :]), back)
         return [of_kernel, back.sum(0).reshape(2, -1).sum(0), error @ pooled, error.sum(keepdims=True)]
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 15, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
-        """Adam over shuffled batches; half of the examples borrow the context of another one."""
+    def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 15, batch: int = 64, rate: float = 0.01, seed: int = 7,
+            weights_of: np.ndarray | None = None) -> Network:
+        """Adam over shuffled batches; half of the examples borrow the context of another one.  ``weights_of`` says how much each counts."""
         random, step = np.random.default_rng(seed), 0
+        weights_of = np.ones(len(labels)) if weights_of is None else weights_of
         moments = [[np.zeros_like(p), np.zeros_like(p)] for p in self.parameters]
         for _ in range(epochs):
             mixed, lend = codes.copy(), random.permutation(len(codes))
@@ -109,7 +113,7 @@ class Network:
             order = random.permutation(len(codes))
             for start in range(0, len(order), batch):
                 some, step = order[start:start + batch], step + 1
-                for p, (mean, square), g in zip(self.parameters, moments, self.gradients(mixed[some], labels[some])):
+                for p, (mean, square), g in zip(self.parameters, moments, self.gradients(mixed[some], labels[some], weights_of[some])):
                     mean += 0.1 * (g - mean)
                     square += 0.001 * (g * g - square)
                     p -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -127,30 +131,44 @@ class Scanner:
 
     def scores(self, windows: list[str]) -> np.ndarray:
         """How likely each candidate is a secret, from 0 to 1."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.network.logits(characters(windows)) + self.shift, -50, 50)))
+        return self.probabilities(self.network.logits(characters(windows)))
 
+    def probabilities(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * logits + self.shift, -50, 50)))
 
-def calibration(logits: np.ndarray, labels: np.ndarray, steps: int = 20) -> tuple[float, float]:
+
+def calibration(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 20) -> tuple[float, float]:
     """Slope and shift that turn logits into probabilities: a logistic fit with softened labels."""
-    positive = labels.sum()
-    target = np.where(labels > 0, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
+    positive = (labels * counts).sum()
+    target = np.where(labels > 0, (positive + 1) / (positive + 2), 1 / (counts.sum() - positive + 2))
     x, fit = np.stack([logits, np.ones_like(logits)], axis=1), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -50, 50)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        fit -= np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * fit)
+        curve = (x * (p * (1 - p) * counts)[:, None]).T @ x + 1e-3 * np.eye(2)
+        fit -= np.linalg.solve(curve, x.T @ ((p - target) * counts) + 1e-3 * fit)
     return max(float(fit[0]), 1e-3), float(fit[1])
 
 
+def calibrated(network: Network, logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, recall: float) -> Scanner:
+    """The scanner of a trained network, from the logits of findings kept out of training and how often each occurs."""
+    scanner = Scanner(network, *calibration(logits, labels, counts), 0.5)
+    secrets = np.flatnonzero(labels > 0)
+    secrets = secrets[np.argsort(logits[secrets])]
+    up_to = np.cumsum(counts[secrets])
+    lowest = secrets[np.searchsorted(up_to, int((1 - recall) * up_to[-1]), side="right")]
+    scanner.threshold = max(0.5, float(scanner.probabilities(logits[lowest])))
+    return scanner
+
+
 def train_scanner(windows: list[str], labels: list[bool], recall: float = 0.98) -> Scanner | None:
     """Learn from labelled findings (see ``window``), every fourth of which is kept for calibration.
 
     The threshold is the highest that recalls the share ``recall`` of the kept
-    secrets, and at least one half.  Without eight findings of either kind
+    secrets, and at least one half.  Without ``LEAST`` findings of either kind
     there is nothing to learn, and the result is None.
     """
     labels = np.array(labels, float)
-    if min(labels.sum(), (1 - labels).sum()) < 8:
+    if min(labels.sum(), (1 - labels).sum()) < LEAST:
         return None
     # Every fourth of each kind, so that both are there to calibrate on.
     kept = np.zeros(len(labels), bool)
@@ -158,11 +176,52 @@ def train_scanner(windows: list[str], labels: list[bool], recall: float = 0.98)
         kept[np.flatnonzero(labels == kind)[::4]] = True
     codes = characters(windows)
     network = Network().fit(codes[~kept], labels[~kept])
-    logits = network.logits(codes[kept])
-    scanner = Scanner(network, *calibration(logits, labels[kept]), 0.5)
-    secrets = np.sort(scanner.scores([w for w, k, label in zip(windows, kept, labels) if k and label]))
-    scanner.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))]))
-    return scanner
+    return calibrated(network, network.logits(codes[kept]), labels[kept], np.ones(kept.sum()), recall)
+
+
+# Logits are counted in steps of this size.
+STEP = 1 / 1024
+
+
+def train_scanner_in_tasks(labelled: DataFrame, secrets: int, plain: int, recall: float = 0.98, rounds: int = 15) -> Scanner:
+    """As ``train_scanner``, from all rows ``(window, secret, pick)`` of a table of any size.
+
+    In each round every task goes on learning from its own findings, and the
+    networks are averaged, each by its number of findings.  Secrets and plain
+    strings count the same in all, however many there are of each.
+    """
+    share = lambda labels: np.where(labels > 0, (secrets + plain) / (2 * secrets), (secrets + plain) / (2 * plain))
+    columns = lambda batch: (characters(batch.column(0).to_pylist()), np.array(batch.column(1).to_pylist(), float))
+    # Every fourth finding by hash is kept for calibration.
+    kept = F.pmod("pick", F.lit(4)) == 0
+    network = Network()
+    for number in range(rounds):
+        def learn(batches: Iterator[pa.RecordBatch], network: Network = network, seed: int = number) -> Iterator[pa.RecordBatch]:
+            seen = 0
+            for batch in batches:
+                if batch.num_rows:
+                    codes, labels = columns(batch)
+                    # A task with few findings goes through them several times, or a round would teach it nothing.
+                    network.fit(codes, labels, epochs=min(max(4096 // len(labels), 1), 16), seed=seed, weights_of=share(labels))
+                    seen += len(labels)
+            if seen:
+                yield pa.RecordBatch.from_pydict({"seen": [seen], "parameters": [np.concatenate([p.ravel() for p in network.parameters])]})
+
+        learnt = labelled.filter(~kept).select("window", "secret").mapInArrow(learn, "seen long, parameters array<double>").collect()
+        mean = np.average([r.parameters for r in learnt], axis=0, weights=[r.seen for r in learnt])
+        ends = np.cumsum([p.size for p in network.parameters])
+        network = Network()
+        network.parameters = [part.reshape(p.shape) for part, p in zip(np.split(mean, ends[:-1]), network.parameters)]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.floor(network.logits(characters(batch.column(0).to_pylist())) / STEP).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), batch.column(1)], ["step", "secret"])
+
+    counted = (labelled.filter(kept).select("window", "secret").mapInArrow(judge, "step long, secret boolean")
+               .groupBy("step", "secret").count().orderBy("step", "secret").collect())
+    labels = np.array([r.secret for r in counted], float)
+    return calibrated(network, np.array([r.step for r in counted]) * STEP, labels, np.array([r["count"] for r in counted]) * share(labels), recall)
 
 
 def find_candidates(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -175,23 +234,27 @@ def find_candidates(docs: DataFrame, id: str, text: str) -> DataFrame:
     return rows.mapInArrow(find, f"key {rows.schema['key'].dataType.simpleString()}, found {FINDING_SQL}")
 
 
-def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 4000, recall: float = 0.98) -> DataFrame:
+def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", at_once: int = 4000, recall: float = 0.98) -> DataFrame:
     """``(id, findings array<struct<kind, start, end, score>>)`` for every row of ``docs``.
 
     Places count characters from 0, the end is exclusive.  Matches of the
     patterns (``assign``, ``access``, ``hex``) always stay; ``other`` findings are
-    those the network scores at or above its threshold.  It learns from at most
-    ``sample`` labelled findings of each kind, picked from the whole table by
-    hash; without enough of them there are no ``other`` findings and no scores.
+    those the network scores at or above its threshold.  It learns from all
+    different labelled findings: in one place if there are at most ``at_once`` of
+    each kind, else in the tasks that hold them.  Without enough of them there
+    are no ``other`` findings and no scores.
 
     Null and empty texts hold no findings; repeated rows get a row each.
     """
     found = materialise(find_candidates(docs, id, text), "secret_candidates")
-    labelled = (found.select(F.explode("found").alias("f")).filter("f.secret IS NOT NULL")
-                .select("f.window", "f.secret").distinct().withColumn("pick", F.xxhash64("window")))
-    rows = [r for secret in (True, False) for r in labelled.filter(F.col("secret") == secret).orderBy("pick", "window").limit(sample).collect()]
-    rows.sort(key=lambda r: (r.pick, r.window))
-    scanner = train_scanner([r.window for r in rows], [r.secret for r in rows], recall)
+    labelled = materialise(found.select(F.explode("found").alias("f")).filter("f.secret IS NOT NULL").select("f.window", "f.secret").distinct()
+                           .withColumn("pick", F.xxhash64("window")).repartitionByRange("pick").sortWithinPartitions("pick", "window"), "labelled_findings")
+    secrets, plain = labelled.agg(F.count_if("secret"), F.count_if(~F.col("secret"))).first()
+    if max(secrets, plain) > at_once and min(secrets, plain) >= LEAST:
+        scanner = train_scanner_in_tasks(labelled, secrets, plain, recall)
+    else:
+        rows = labelled.orderBy("pick", "window").collect() if min(secrets, plain) >= LEAST else []
+        scanner = train_scanner([r.window for r in rows], [r.secret for r in rows], recall)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
