@@ -6,7 +6,9 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from switchyard.operators import graph
 from switchyard.operators.graph import connected_components, with_component_size
 from switchyard.operators.upsert import upsert, upsert_batches
 from switchyard.plans import accounts, fraud, incremental
@@ -173,3 +175,19 @@ def test_consolidation_from_landing_files(spark, tmp_path):
         spark, str(folder), str(tmp_path / "base.csv"), str(tmp_path / "snap2"), str(tmp_path / "out2"),
         table="merge_files_test.billing_merge", base_last=False)
     assert {r.billing_id: r.bill_amount for r in corrections_last.collect() if r.billing_id}["B1"] == "12"
+
+
+def test_hub_edges_stay_spread(spark, monkeypatch):
+    """Vertices with very many edges: the same components, and no task is given all edges of one of them."""
+    monkeypatch.setattr(graph, "HUB", 50)
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 100)
+    star = [(0, i) for i in range(1, 400)] + [(1000 + i, 2000) for i in range(300)]
+    chain = [(5000 + i, 5001 + i) for i in range(40)]
+    edges = spark.createDataFrame(star + chain + [(None, 7), (9000, 9000), (9001, None)], "src long, dst long")
+    got = {r.vertex: (r.component, r["size"]) for r in with_component_size(connected_components(edges)).collect()}
+    want = {i: (0, 400) for i in range(400)} | {i: (1000, 301) for i in [*range(1000, 1300), 2000]}
+    assert got == want | {5000 + i: (5000, 41) for i in range(41)} | {9000: (9000, 1), 9001: (9001, 1)}
+
+    rows = spark.range(10_000).selectExpr("id AS v", "0L AS u").repartition(8)
+    met = graph._meet(rows, spark.createDataFrame([(0, 5, 10_000)], "u long, m long, _n long"), "u")
+    assert met.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
