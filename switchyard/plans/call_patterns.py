@@ -8,7 +8,7 @@ a few dozen a day however often it calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions import parse_utc_timestamp
@@ -63,7 +63,11 @@ SELECT caller_number, min(ts) AS session_start, max(ts) AS last_start, count(*)
 FROM n GROUP BY caller_number, no"""
 
 
-def simultaneous_calls(calls: DataFrame, piece: int = 86400) -> DataFrame:
+# A number with more calls than this is worked on in pieces; all calls of any other number fit one task.
+BUSY = 100_000
+
+
+def simultaneous_calls(calls: DataFrame, piece: int = 86400, busy: int = BUSY) -> DataFrame:
     """Numbers that ever had several calls in progress at once, a sign of a cloned SIM or a SIM box.
 
     Returns ``(caller_number, peak_calls, peak_start, overlapping_calls,
@@ -71,46 +75,72 @@ def simultaneous_calls(calls: DataFrame, piece: int = 86400) -> DataFrame:
     calls that overlap another call of the number, and those that overlap one from
     a different location.  A call that starts as another ends does not overlap it.
 
+    The calls of a number are shuffled once and stay together.  Only numbers with more
+    than ``busy`` calls are cut into pieces of ``piece`` seconds, which takes further shuffles.
+    """
+    second = lambda c: F.unix_seconds(parse_utc_timestamp(c))
+    # A time is read from one spelling only, so calls that differ as text still differ.
+    timed = (calls.select("caller_number", "receiver_number", "suspected_reason", "location",
+                          second("start_time").alias("_from"), second("end_time").alias("_to"))
+             .filter("caller_number IS NOT NULL AND _to > _from"))
+    # One row for each ``busy`` calls at most.
+    many = F.broadcast(calls.groupBy("caller_number").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > busy).select("caller_number"))
+    return (_overlaps(timed.join(many, "caller_number", "left_anti").repartition("caller_number"))
+            .unionByName(_overlaps(timed.join(many, "caller_number", "left_semi"), piece)))
+
+
+def _overlaps(calls: DataFrame, piece: int | None = None) -> DataFrame:
+    """``simultaneous_calls`` for calls with their times in seconds, ``_from`` and ``_to``.
+
     No call is compared with another.  Those that overlap a given call are all
     that started before its end less those over by its start, so running counts
     of starts and ends suffice: over the number's calls, over those with a known
     location, and over those of one location.
     """
-    second = lambda c: F.unix_seconds(parse_utc_timestamp(c))
-    spans = (calls.select(*CALL_COLUMNS).distinct()
-             .select("caller_number", second("start_time").alias("_from"), second("end_time").alias("_to"), F.lower(F.trim("location")).alias("_place"))
-             .filter("caller_number IS NOT NULL AND _to > _from")
-             .groupBy("caller_number", "_from", "_to", "_place").agg(F.count(F.lit(1)).alias("_n")))
-    group = lambda kind, place: F.struct(F.lit(kind).alias("_kind"), place.alias("_group"))
-    located = F.col("_place").isNotNull()
-    groups = F.array_compact(F.array(group("all", F.lit("")), F.when(located, group("located", F.lit(""))), F.when(located, group("same", F.col("_place")))))
-    edge = lambda at, started, ended: F.struct(F.col(at).alias("_at"), started.alias("_started"), ended.alias("_ended"))
+    spans = (calls.distinct().groupBy("caller_number", "_from", "_to", F.lower(F.trim("location")).alias("_place"))
+             .agg(F.count(F.lit(1)).alias("_n")))
     none = F.lit(0).cast("long")
-    edges = (spans.withColumn("_g", F.explode(groups)).withColumn("_e", F.explode(F.array(edge("_from", F.col("_n"), none), edge("_to", none, F.col("_n")))))
-             .select("caller_number", "_from", "_to", "_place", "_n", "_g.*", "_e.*").withColumn("_piece", F.floor(F.col("_at") / piece)))
-
-    keys = ["caller_number", "_kind", "_group"]
-    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (edges.groupBy(*keys, "_piece").agg(F.sum("_started").alias("_s"), F.sum("_ended").alias("_e"))
-               .select(*keys, "_piece", F.coalesce(F.sum("_s").over(earlier), none).alias("_started_earlier"),
-                       F.coalesce(F.sum("_e").over(earlier), none).alias("_ended_earlier")))
-    in_order = Window.partitionBy(*keys, "_piece").orderBy("_at")
-    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    counted = (edges.join(carried, [*keys, "_piece"])
-               .withColumn("_started_by", F.col("_started_earlier") + F.sum("_started").over(so_far))
-               .withColumn("_started_before", F.col("_started_earlier") + F.coalesce(F.sum("_started").over(before), none))
-               .withColumn("_ended_by", F.col("_ended_earlier") + F.sum("_ended").over(so_far)))
-
+    edge = lambda at, started, ended: F.struct(F.col(at).alias("_at"), started.alias("_started"), ended.alias("_ended"))
+    edges = (spans.withColumn("_e", F.explode(F.array(edge("_from", F.col("_n"), none), edge("_to", none, F.col("_n")))))
+             .select("caller_number", "_from", "_to", "_place", "_n", "_e.*"))
+    number, place = ["caller_number"], ["caller_number", "_place"]
+    located = lambda c: F.when(F.col("_place").isNotNull(), F.col(c)).otherwise(0)
+    # What is counted, and among which calls.
+    kinds = {"all": (number, F.col), "located": (number, located), "same": (place, F.col)}
+
+    pieces = []
+    if piece:
+        pieces = ["_piece"]
+        edges = edges.withColumn("_piece", F.floor(F.col("_at") / piece))
+        sums = edges.groupBy(*place, "_piece").agg(F.sum("_started").alias("_started"), F.sum("_ended").alias("_ended"))
+        earlier = lambda keys: Window.partitionBy(*keys).orderBy("_piece").rangeBetween(Window.unboundedPreceding, -1)
+        carried = sums.select(
+            F.col("caller_number").alias("_number"), F.col("_piece").alias("_in"), F.col("_place").alias("_at_place"),
+            *[F.coalesce(F.sum(of(c)).over(earlier(keys)), none).alias(f"{c}_earlier_{kind}")
+              for kind, (keys, of) in kinds.items() for c in ("_started", "_ended")])
+        edges = edges.join(carried, (F.col("caller_number") == F.col("_number")) & (F.col("_piece") == F.col("_in"))
+                           & F.col("_place").eqNullSafe(F.col("_at_place")))
+
+    def running(c: str, kind: str, last: int) -> Column:
+        """The sum of ``c`` up to this moment (``last`` 0) or before it (-1)."""
+        keys, of = kinds[kind]
+        so_far = Window.partitionBy(*keys, *pieces).orderBy("_at").rangeBetween(Window.unboundedPreceding, last)
+        total = F.coalesce(F.sum(of(c)).over(so_far), none)
+        return total + F.col(f"{c}_earlier_{kind}") if piece else total
+
+    counted = edges.select(
+        "caller_number", "_from", "_to", "_place", "_n", "_at", "_started", running("_started", "all", 0).alias("_started_by"),
+        *[running("_ended", kind, 0).alias(f"_ended_by_{kind}") for kind in kinds],
+        *[running("_started", kind, -1).alias(f"_started_before_{kind}") for kind in kinds])
     starts = F.col("_started") > 0
-    share = F.when(starts, -F.col("_ended_by")).otherwise(F.col("_started_before"))
-    moment = F.struct((F.col("_started_by") - F.col("_ended_by")).alias("calls"), (-F.col("_at")).alias("at"))
+    moment = F.struct((F.col("_started_by") - F.col("_ended_by_all")).alias("calls"), (-F.col("_at")).alias("at"))
     met = counted.groupBy("caller_number", "_from", "_to", "_place").agg(
-        F.max("_n").alias("_n"), F.max(F.when(starts & (F.col("_kind") == "all"), moment)).alias("_peak"),
-        *[F.sum(F.when(F.col("_kind") == kind, share)).alias(f"_{kind}") for kind in ("all", "located", "same")])
+        F.max("_n").alias("_n"), F.max(F.when(starts, moment)).alias("_peak"),
+        *[F.sum(F.when(starts, -F.col(f"_ended_by_{kind}")).otherwise(F.col(f"_started_before_{kind}"))).alias(f"_{kind}") for kind in kinds])
+    elsewhere = F.col("_place").isNotNull() & (F.col("_located") > F.col("_same"))
     return (met.groupBy("caller_number")
             .agg(F.max("_peak").alias("_peak"), F.sum(F.when(F.col("_all") > 1, F.col("_n")).otherwise(0)).alias("overlapping_calls"),
-                 F.sum(F.when(F.col("_located") > F.col("_same"), F.col("_n")).otherwise(0)).alias("calls_elsewhere"))
+                 F.sum(F.when(elsewhere, F.col("_n")).otherwise(0)).alias("calls_elsewhere"))
             .filter("_peak.calls > 1")
             .select("caller_number", F.col("_peak.calls").alias("peak_calls"), F.timestamp_seconds(-F.col("_peak.at")).alias("peak_start"),
                     "overlapping_calls", "calls_elsewhere"))

@@ -72,3 +72,30 @@ def diff(spark_df, sql: str, folder: str, digits: int = 6, ordered: bool = False
     only_d = list((b - a).elements())[:5]
     return (f"rows differ: spark {len(s_rows)} duckdb {len(d_rows)}; "
             f"only spark {only_s}; only duckdb {only_d}")
+
+
+def plan_nodes(df) -> list:
+    """The operators of the plan that ran for ``df``, after collecting it."""
+    df.collect()
+    nodes, open_nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while open_nodes:
+        node = open_nodes.pop()
+        nodes.append(node)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            open_nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            open_nodes.append(node.plan())
+        else:
+            children = node.children()
+            open_nodes += [children.apply(i) for i in range(children.size())]
+    return nodes
+
+
+def shuffled_rows(df) -> int:
+    """The rows that ``df`` writes to shuffles."""
+    return sum(n.metrics().apply("shuffleRecordsWritten").value() for n in plan_nodes(df) if n.nodeName() == "Exchange")
+
+
+def sorted_columns(df) -> str:
+    """The columns of all rows that ``df`` sorts, as text."""
+    return " ".join(n.output().mkString(" ") for n in plan_nodes(df) if n.nodeName() == "Sort")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from switchyard.plans import call_patterns, feedback, privacy, revenue
 from switchyard.plans.tables import RAW_SCHEMAS
-from tests.helpers import normalise
+from tests.helpers import normalise, shuffled_rows
 
 BILL = RAW_SCHEMAS["billing"]
 
@@ -59,11 +59,23 @@ def test_calls_across_many_pieces_count_as_simultaneous(spark):
              ("1", "r", at(600), at(610), "x", "Rome"), ("1", "r", at(605), at(605), "x", "Rome"), ("2", "r", at(0), at(5), "x", "a"), ("2", "r", at(5), at(9), "x", "b"),
              ("3", "r", at(0), at(5), "x", "a"), ("3", "s", at(0), at(5), "x", "b"), ("3", "s", at(0), at(5), "x", "b")]
     calls = spark.createDataFrame(spans, RAW_SCHEMAS["calls"])
-    for piece in (60, 86400):
-        rows = {r.caller_number: (r.peak_calls, str(r.peak_start), r.overlapping_calls, r.calls_elsewhere) for r in call_patterns.simultaneous_calls(calls, piece).collect()}
+    # All numbers in pieces, number 1 alone, and none.
+    for piece, busy in [(60, 0), (86400, 0), (60, 3), (86400, 3), (60, 99)]:
+        rows = {r.caller_number: (r.peak_calls, str(r.peak_start), r.overlapping_calls, r.calls_elsewhere)
+                for r in call_patterns.simultaneous_calls(calls, piece, busy).collect()}
         assert rows == {"1": (3, at(505), 3, 0), "3": (2, at(0), 2, 2)}
 
 
+def test_simultaneous_calls_shuffle_little_more_than_the_calls(spark):
+    # Made-up calls of many numbers, two of each at a time.
+    calls = spark.range(20000).selectExpr(
+        "cast(id % 5000 AS string) AS caller_number", "cast(id AS string) AS receiver_number", "'2024-10-01 10:00:00' AS start_time",
+        "concat('2024-10-01 10:01:', 10 + id % 50) AS end_time", "'x' AS suspected_reason", "cast(id % 7 AS string) AS location")
+    found = call_patterns.simultaneous_calls(calls)
+    assert found.count() == 5000
+    assert shuffled_rows(found) < 2 * 20000
+
+
 def test_only_hours_above_the_week_before_are_alerts(spark):
     start = dt.datetime(2024, 10, 1)
     hours = [("a", start + dt.timedelta(hours=h), n) for h, n in [(0, 20), (167, 50), *[(h, 10) for h in range(200, 368)], (368, 10), (369, 11), (370, 11)]]
