@@ -26,13 +26,15 @@ def join_any_of(left: DataFrame, columns: Sequence[str], right: DataFrame, right
     Spark plans such an OR condition as a nested-loop join; exploding the
     distinct candidate values turns it into a hash/sort-merge equi-join with
     identical rows.  Values in ``exclude`` (placeholders such as
-    'Not Available') never match.  Output: left columns, then right columns.
+    'Not Available') never match.  ``right`` is taken to be the smaller side.
+    Output: left columns, then right columns.
     """
     probe = "_match_value"
     exploded = explode_distinct(left, columns, probe, exclude)
     filtered = right.filter(F.col(right_key).isNotNull())
     if exclude:
         filtered = filtered.filter(~F.col(right_key).isin(*exclude))
-    joined = exploded.join(filtered, exploded[probe] == filtered[right_key], "inner")
+    # Only the smaller side is held in memory; a sort would hold the left rows, with all their columns.
+    joined = exploded.join(filtered.hint("shuffle_hash"), exploded[probe] == filtered[right_key], "inner")
     return joined.select(*[exploded[f"`{c}`"] for c in left.columns],
                          *[filtered[f"`{c}`"] for c in right.columns])

@@ -4,7 +4,7 @@ import pytest
 
 from switchyard.plans import fraud, jobs, reports
 from switchyard.plans.silver import silver_customers
-from tests.helpers import data_dir, diff
+from tests.helpers import data_dir, diff, sorted_columns
 
 CALLS = ",".join(f"{c} string" for c in fraud.CALL_COLUMNS)
 CUSTOMERS = ("customer_id string, full_name string, customer_email string, customer_phone string, dob string, "
@@ -40,6 +40,13 @@ def test_self_call_two_party_call_and_unmatched_numbers(spark):
     assert segments == {("Gold", "r"): 2, ("Silver", "r"): 1}
 
 
+def test_calls_are_not_sorted_to_find_their_subscribers(spark, large_tables):
+    calls = spark.range(100).selectExpr("cast(2000000000 + id AS string) AS caller_number", *[f"'x' AS {c}" for c in fraud.CALL_COLUMNS[1:]])
+    found = fraud.fraud_customer_match(calls, customers(spark))
+    assert found.count() == 2
+    assert "caller_number" not in sorted_columns(found)
+
+
 def test_location_counts_with_null_and_late_rows(spark):
     calls = spark.createDataFrame([("1", "2", None, None, None, "X"), ("1", "2", None, None, None, None),
                                    ("1", "2", None, None, None, "X")], CALLS)
