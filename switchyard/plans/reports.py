@@ -131,13 +131,14 @@ def brand_preference(devices: DataFrame, billing: DataFrame) -> DataFrame:
 
     The owners' bills are reached through distinct (brand, customer) pairs,
     so a bill is paired once per brand its owner uses, never once per device.
+    Bills stream past the owners: they are neither sorted nor kept for the join.
     """
     per_brand = devices.groupBy("brand_name").agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("imei_tac").alias("device_count"))
     owners = devices.select("brand_name", "customer_id").distinct()
-    bills = billing.select("customer_id", "billing_id", "payment_date").distinct()
-    used = owners.join(bills, "customer_id").groupBy("brand_name").agg(
+    bills = billing.select("customer_id", "billing_id", "payment_date")
+    used = bills.join(owners.hint("shuffle_hash"), "customer_id").groupBy("brand_name").agg(
         F.count_distinct("billing_id").alias("total_transactions"), F.count_distinct("payment_date").alias("days_active"))
     return (per_brand.join(used, "brand_name", "left")
             .select("brand_name", "customer_count", "device_count",

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from switchyard.plans import adhoc, reports
-from tests.helpers import normalise
+from tests.helpers import normalise, sorted_columns
 
 CUST = "customer_id string, full_name string, customer_email string, customer_phone string, dob date, " \
        "system_status string, connection_type string, value_segment string"
@@ -204,3 +204,11 @@ def test_billing_trend_equals_running_over_each_account(spark, reuse):
         assert [tuple(r) for r in adhoc.billing_trend(spark.createDataFrame(rows, BILL)).collect()] == expected
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_bills_are_not_sorted_to_find_their_owners(spark, large_tables):
+    devices = spark.createDataFrame([("a", "1", "X"), ("a", "2", "X"), ("b", "3", "Y")], "customer_id string, imei_tac string, brand_name string")
+    bills = spark.createDataFrame([("a", "b1", "2024-01-01"), ("a", "b1", "2024-01-01"), ("a", "b2", None)], "customer_id string, billing_id string, payment_date string")
+    found = reports.brand_preference(devices, bills)
+    assert normalise(found.collect()) == normalise([("X", 1, 2, 2, 1), ("Y", 1, 1, 0, 0)])
+    assert "billing_id" not in sorted_columns(found)
