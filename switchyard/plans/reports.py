@@ -79,9 +79,7 @@ def churn_features(customers: DataFrame, ratings: DataFrame, billing: DataFrame,
     g = customer_groups(customers, ["customer_id", "value_segment", "system_status"])
     sm = summaries or Summaries(ratings_by_customer(ratings), bills_by_customer(billing),
                                 devices_by_customer(devices), None)
-    j = (g.join(sm.ratings, "customer_id", "left")
-         .join(sm.bills, "customer_id", "left")
-         .join(sm.devices, "customer_id", "left"))
+    j = sm.join_children(g)
     r1, b1, d1 = at_least_one("r_rows"), at_least_one("b_rows"), at_least_one("d_rows")
     c = F.col("c_rows")
     return j.select(
@@ -103,10 +101,7 @@ def customer_satisfaction(customers: DataFrame, ratings: DataFrame, billing: Dat
     shares of joined rows, a missing rating counting as not qualifying."""
     g = customer_groups(customers, ["customer_id", "full_name", "value_segment"])
     sm = summaries or Summaries.of(ratings, billing, devices, plans)
-    j = (g.join(sm.ratings, "customer_id", "left")
-         .join(sm.bills, "customer_id", "left")
-         .join(sm.devices, "customer_id", "left")
-         .join(sm.plans, F.col("value_segment") == F.col("tier"), "left"))
+    j = sm.join_children(g).join(sm.plans, F.col("value_segment") == F.col("tier"), "left")
     r1, b1, d1, p1 = (at_least_one(c) for c in ("r_rows", "b_rows", "d_rows", "p_rows"))
     c = F.col("c_rows")
     return j.select(
@@ -199,8 +194,10 @@ def tier_ratings(customers: DataFrame, ratings: DataFrame, billing: DataFrame,
     average rating (each rating weighted by its customer's bill and customer
     rows) and total billed (each bill weighted by rating and customer rows)."""
     g = customer_groups(customers, ["customer_id", "value_segment"])
-    j = (g.join(summaries.ratings if summaries else ratings_by_customer(ratings), "customer_id")
-         .join(summaries.bills if summaries else bills_by_customer(billing), "customer_id"))
+    if summaries:
+        j = summaries.join_children(g).filter(F.col("r_rows").isNotNull() & F.col("b_rows").isNotNull())
+    else:
+        j = g.join(ratings_by_customer(ratings), "customer_id").join(bills_by_customer(billing), "customer_id")
     c = F.col("c_rows")
     return (j.groupBy(F.col("value_segment").alias("tier"))
             .agg(F.try_divide(F.sum(product(c, F.col("b_rows"), F.col("r_sum"))).cast("double"),

@@ -105,16 +105,32 @@ class Summaries:
     A whole gold refresh reads each child table once instead of once per
     report; ``materialise`` (for example, a write to the checkpoint folder
     and a read back) fixes each summary so later reports reuse it.
+
+    ``children`` then holds the first three side by side, one row per
+    ``customer_id``: a report that needs them all sorts one table, not three.
     """
 
     ratings: DataFrame
     bills: DataFrame
     devices: DataFrame
     plans: DataFrame | None
+    children: DataFrame | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame, billing: DataFrame, devices: DataFrame, plans: DataFrame,
            materialise: Callable[[DataFrame, str], DataFrame] | None = None) -> "Summaries":
         keep = materialise or (lambda df, name: df)
-        return cls(keep(ratings_by_customer(ratings), "ratings"), keep(bills_by_customer(billing), "bills"),
-                   keep(devices_by_customer(devices), "devices"), keep(plans_by_tier(plans), "plans"))
+        sm = cls(keep(ratings_by_customer(ratings), "ratings"), keep(bills_by_customer(billing), "bills"),
+                 keep(devices_by_customer(devices), "devices"), keep(plans_by_tier(plans), "plans"))
+        if materialise:
+            rows = sm.ratings.unionByName(sm.bills, allowMissingColumns=True).unionByName(sm.devices, allowMissingColumns=True)
+            # Each column has a value in one row of an id at most.
+            sm.children = keep(rows.groupBy("customer_id").agg(*[F.max(c).alias(c) for c in rows.columns if c != "customer_id"]), "children")
+        return sm
+
+    def join_children(self, groups: DataFrame) -> DataFrame:
+        """``groups`` left-joined to the ratings, bills and devices of their ``customer_id``."""
+        if self.children is not None:
+            return groups.join(self.children, "customer_id", "left")
+        return (groups.join(self.ratings, "customer_id", "left").join(self.bills, "customer_id", "left")
+                .join(self.devices, "customer_id", "left"))

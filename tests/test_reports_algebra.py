@@ -11,7 +11,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from switchyard.plans import adhoc, reports
+from switchyard.plans import adhoc, refresh, reports
+from switchyard.plans.summaries import Summaries
 from tests.helpers import normalise, sorted_columns
 
 CUST = "customer_id string, full_name string, customer_email string, customer_phone string, dob date, " \
@@ -212,3 +213,14 @@ def test_bills_are_not_sorted_to_find_their_owners(spark, large_tables):
     found = reports.brand_preference(devices, bills)
     assert normalise(found.collect()) == normalise([("X", 1, 2, 2, 1), ("Y", 1, 1, 0, 0)])
     assert "billing_id" not in sorted_columns(found)
+
+
+def test_shared_summaries_give_the_same_reports_with_one_join_of_the_children(spark, large_tables):
+    customers, bills, ratings, devices, plans = make_tables(spark, 7)
+    tables = {"customers": customers, "billing": bills, "ratings": ratings, "devices": devices, "plans": plans}
+    shared = Summaries.of(ratings, bills, devices, plans, lambda df, name: spark.createDataFrame(df.collect(), df.schema))
+    alone, together = refresh.gold_frames(tables), refresh.gold_frames(tables, shared)
+    for name in alone:
+        assert normalise(together[name].collect()) == normalise(alone[name].collect()), name
+    joins = {name: together[name]._jdf.queryExecution().optimizedPlan().toString().count("Join ") for name in together}
+    assert (joins["churn_features"], joins["customer_satisfaction"], joins["tier_ratings"]) == (1, 2, 1)
